@@ -6,11 +6,15 @@ whole cleaning is two statistics passes plus one fill pass over the data.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import q
-from .quantiles import exact_quantiles
+from ..functions.columns import as_text, clean_numeric, col, family, q, to_long, utrim
+from ..session import reliable_checkpoint
+from .quantiles import exact_quantiles, quantiles_from_counts
 
 
 def iqr_fences(df: DataFrame, value: str, k: float = 1.5, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -31,3 +35,233 @@ def iqr_fences(df: DataFrame, value: str, k: float = 1.5, by: list[str] | tuple[
 def clip(c: Column, lo: Column, hi: Column) -> Column:
     """Clip to ``[lo, hi]`` keeping NULL as NULL (``least/greatest`` would not)."""
     return F.when(c.isNull(), c).when(c < lo, lo).when(c > hi, hi).otherwise(c)
+
+
+def fill_forward(df: DataFrame, cols: list[str], order: list[str]) -> DataFrame:
+    """Forward-fill ``cols`` in ``order``; leading nulls take the first non-null value.
+
+    The rows are range-partitioned on ``order`` (plus a per-row tiebreak, so even a
+    key repeated on a third of the rows is split across slices).  Each slice fills
+    itself; a table of one row per slice carries the last value of earlier slices
+    forward and supplies the first value overall.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    ordering = [col(o) for o in order] + [F.col("_tie")]
+    ranged = keyed.repartitionByRange(parts, *ordering).withColumn("_pid", F.spark_partition_id())
+    upto = Window.partitionBy("_pid").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select("*", *[F.last(col(c), ignorenulls=True).over(upto).alias(f"_ff{i}") for i, c in enumerate(cols)])
+    # The slices are used twice; checkpointing them keeps both uses on the same cut.
+    local = reliable_checkpoint(local)
+    pos = F.struct(*ordering)
+    slices = local.groupBy("_pid").agg(
+        *[F.max_by(col(c), F.when(col(c).isNotNull(), pos)).alias(f"_last{i}") for i, c in enumerate(cols)],
+        *[F.min_by(col(c), F.when(col(c).isNotNull(), pos)).alias(f"_first{i}") for i, c in enumerate(cols)],
+    )
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One row per slice: the global windows and the broadcast below are bounded by the
+    # number of shuffle partitions.
+    carry = slices.select(
+        F.col("_pid").alias("_cpid"),
+        *[F.last(f"_last{i}", ignorenulls=True).over(before).alias(f"_carry{i}") for i in range(len(cols))],
+        *[F.first(f"_first{i}", ignorenulls=True).over(everything).alias(f"_lead{i}") for i in range(len(cols))],
+    )
+    joined = local.join(F.broadcast(carry), F.col("_pid") == F.col("_cpid"))
+    out = []
+    for c in df.columns:
+        if c in cols:
+            i = cols.index(c)
+            out.append(F.coalesce(col(c), F.col(f"_ff{i}"), F.col(f"_carry{i}"), F.col(f"_lead{i}")).alias(c))
+        else:
+            out.append(col(c))
+    return joined.select(*out)
+
+
+@dataclass
+class CleaningStats:
+    """What cleaning learned from a table; applying it to any table is one projection."""
+
+    key: str | None
+    target: str | None
+    numeric: list[str]
+    strings: list[str]
+    booleans: list[str]
+    timestamps: list[str]
+    medians: dict[str, float | None] = field(default_factory=dict)
+    modes: dict[str, str] = field(default_factory=dict)
+    fences: dict[str, tuple[float, float] | None] = field(default_factory=dict)
+    order: list[str] = field(default_factory=list)
+
+
+def _split_columns(df: DataFrame, key: str | None, target: str | None):
+    skip = {c for c in (key, target) if c}
+    fams = {f.name: family(f.dataType) for f in df.schema.fields}
+    numeric = [c for c in df.columns if fams[c] == "numeric" and c not in skip]
+    strings = [c for c in df.columns if fams[c] == "string" and c not in skip]
+    booleans = [c for c in df.columns if fams[c] == "boolean" and c not in skip]
+    timestamps = [c for c in df.columns if fams[c] == "timestamp" and c not in skip]
+    return numeric, strings, booleans, timestamps
+
+
+def fit_cleaning(deduped: DataFrame, key: str | None, target: str | None, order: list[str], k: float = 1.5) -> CleaningStats:
+    """Medians, modes and IQR fences of a deduplicated table.
+
+    Fences are those of the imputed column: its distribution is the original values
+    plus the median repeated once per null, so both statistics come from one table of
+    value counts without a second pass over the rows.
+    """
+    numeric, strings, booleans, timestamps = _split_columns(deduped, key, target)
+    stats = CleaningStats(key, target, numeric, strings, booleans, timestamps, order=list(order))
+    if numeric:
+        counts = to_long(deduped, {c: clean_numeric(deduped, c) for c in numeric}).groupBy("column_name", "value").agg(
+            F.count(F.lit(1)).alias("_c"))
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        present = counts.where(F.col("value").isNotNull())
+        med = quantiles_from_counts(present, "value", {"median": 0.5}, ["column_name"]).collect()
+        stats.medians = {c: None for c in numeric}
+        stats.medians.update({r["column_name"]: r["median"] for r in med})
+        nulls = counts.where(F.col("value").isNull()).select("column_name", "_c")
+        fills = deduped.sparkSession.createDataFrame(
+            [(c, m) for c, m in stats.medians.items() if m is not None], "column_name string, _m double")
+        added = nulls.join(fills, "column_name").select("column_name", F.col("_m").alias("value"), "_c")
+        imputed = present.unionByName(added).groupBy("column_name", "value").agg(F.sum("_c").alias("_c"))
+        fen = quantiles_from_counts(imputed, "value", {"q1": 0.25, "q3": 0.75}, ["column_name"]).collect()
+        stats.fences = {c: None for c in numeric}
+        for r in fen:
+            iqr = r["q3"] - r["q1"]
+            if iqr != 0:
+                stats.fences[r["column_name"]] = (r["q1"] - k * iqr, r["q3"] + k * iqr)
+        counts.unpersist()
+    cats = strings + booleans
+    if cats:
+        texts = to_long(deduped, {c: as_text(col(c), deduped.schema[c].dataType) for c in cats}).where(
+            F.col("value").isNotNull())
+        modes = texts.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c")).groupBy("column_name").agg(
+            F.min_by("value", F.struct((-F.col("_c")).alias("a"), F.col("value").alias("b"))).alias("mode")).collect()
+        stats.modes = {c: "Unknown" for c in cats}
+        stats.modes.update({r["column_name"]: r["mode"] for r in modes})
+    return stats
+
+
+def apply_cleaning(df: DataFrame, stats: CleaningStats, fill_timestamps: bool = True) -> DataFrame:
+    """Impute, cap and trim in one projection, then fill timestamps in key order.
+
+    Key and target pass through untouched; numeric columns become double and
+    booleans the text ``True``/``False``.
+    """
+    out = []
+    for c in df.columns:
+        if c in stats.numeric:
+            v = clean_numeric(df, c)
+            m = stats.medians.get(c)
+            if m is not None:
+                v = F.coalesce(v, F.lit(float(m)))
+            fence = stats.fences.get(c)
+            if fence is not None:
+                v = clip(v, F.lit(float(fence[0])), F.lit(float(fence[1])))
+            out.append(v.alias(c))
+        elif c in stats.strings or c in stats.booleans:
+            v = as_text(col(c), df.schema[c].dataType)
+            v = F.coalesce(v, F.lit(stats.modes.get(c, "Unknown")))
+            out.append(utrim(v).alias(c))
+        else:
+            out.append(col(c))
+    cleaned = df.select(*out)
+    if fill_timestamps and stats.timestamps:
+        cleaned = fill_forward(cleaned, stats.timestamps, stats.order)
+    return cleaned
+
+
+def clean_table(df: DataFrame, key: str | None, target: str | None, order: list[str]) -> tuple[DataFrame, CleaningStats]:
+    """Deduplicate, then impute medians and modes, fill timestamps, cap at the IQR
+    fences (unless IQR is 0) and trim strings.  Returns the cleaned rows and the fitted
+    statistics."""
+    deduped = df.dropDuplicates()
+    stats = fit_cleaning(deduped, key, target, order)
+    return apply_cleaning(deduped, stats), stats
+
+
+def cleaning_metrics(df: DataFrame, stats: CleaningStats) -> DataFrame:
+    """One row of counts: rows in and kept, repeats removed, cells really filled, cells
+    changed by capping, and string and boolean columns trimmed."""
+    deduped = df.dropDuplicates()
+    kept = deduped.agg(F.count(F.lit(1)).alias("rows_kept"), *_filled_and_capped(deduped, stats))
+    rows_in = df.agg(F.count(F.lit(1)).alias("rows_in"))
+    return rows_in.crossJoin(kept).select(
+        F.col("rows_in").cast("long"),
+        F.col("rows_kept").cast("long"),
+        (F.col("rows_in") - F.col("rows_kept")).cast("long").alias("duplicates_removed"),
+        F.col("cells_filled").cast("long"),
+        F.col("cells_capped").cast("long"),
+        F.lit(len(stats.strings) + len(stats.booleans)).cast("int").alias("strings_normalised"),
+    )
+
+
+def _filled_and_capped(deduped: DataFrame, stats: CleaningStats) -> list[Column]:
+    filled = F.lit(0).cast("long")
+    capped = F.lit(0).cast("long")
+    for c in stats.numeric:
+        v = clean_numeric(deduped, c)
+        m = stats.medians.get(c)
+        if m is not None:
+            filled = filled + F.count_if(v.isNull())
+            v = F.coalesce(v, F.lit(float(m)))
+        fence = stats.fences.get(c)
+        if fence is not None:
+            capped = capped + F.count_if((v < F.lit(float(fence[0]))) | (v > F.lit(float(fence[1]))))
+    for c in stats.strings + stats.booleans:
+        filled = filled + F.count_if(col(c).isNull())
+    for c in stats.timestamps:
+        # A column with no value at all stays null and counts nothing.
+        filled = filled + F.when(F.count(col(c)) > 0, F.count_if(col(c).isNull())).otherwise(F.lit(0))
+    return [filled.alias("cells_filled"), capped.alias("cells_capped")]
+
+
+def coerce_text_columns(df: DataFrame, cols: list[str], order: list[str], date_formats: list[str],
+                        probe: int = 50, threshold: float = 0.8) -> DataFrame:
+    """Type string columns that mostly hold dates or numbers.
+
+    The first ``probe`` non-null values of each column (in ``order``) decide: more than
+    ``threshold`` parsing as a date in one of ``date_formats`` makes a timestamp column;
+    else more than ``threshold`` parsing as a number makes a double column.  Values that
+    do not parse become null; other columns stay unchanged.
+    """
+    if not cols:
+        return df
+    ordering = [F.col(f"_o{i}") for i in range(len(order))]
+    base = df.select(*[col(o).alias(f"_o{i}") for i, o in enumerate(order)], *[col(c).alias(f"_v{j}") for j, c in enumerate(cols)])
+    long = to_long(base, {c: F.col(f"_v{j}") for j, c in enumerate(cols)}, keep=[f"_o{i}" for i in range(len(order))]).where(
+        F.col("value").isNotNull())
+    w = Window.partitionBy("column_name").orderBy(*ordering)
+    first = long.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= probe)
+    v = F.col("value")
+    rates = first.groupBy("column_name").agg(
+        F.avg(F.when(parse_timestamp(v, date_formats).isNotNull(), 1.0).otherwise(0.0)).alias("dates"),
+        F.avg(F.when(parse_number(v).isNotNull(), 1.0).otherwise(0.0)).alias("numbers"),
+    ).collect()
+    kind = {}
+    for r in rates:
+        if r["dates"] > threshold:
+            kind[r["column_name"]] = "timestamp"
+        elif r["numbers"] > threshold:
+            kind[r["column_name"]] = "double"
+    out = []
+    for c in df.columns:
+        if kind.get(c) == "timestamp":
+            out.append(parse_timestamp(col(c), date_formats).alias(c))
+        elif kind.get(c) == "double":
+            out.append(parse_number(col(c)).alias(c))
+        else:
+            out.append(col(c))
+    return df.select(*out)
+
+
+def parse_timestamp(c: Column, formats: list[str]) -> Column:
+    """The first format that parses the whole text, as a zone-less timestamp."""
+    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats])
+
+
+def parse_number(c: Column) -> Column:
+    """A number with surrounding whitespace allowed; anything else is null."""
+    return utrim(c).try_cast("double")

@@ -179,11 +179,12 @@ def top_categories(df: DataFrame, k: int = 15, max_distinct: int = 15) -> DataFr
     spark = df.sparkSession
     cands = [f for f in df.schema.fields if family(f.dataType) in ("string", "boolean")]
     # A sketch rules out clearly wide columns in one pass; the rest are counted exactly.
-    approx = df.agg(*[F.approx_count_distinct(col(f.name), 0.01).alias(f"_a{i}") for i, f in enumerate(cands)]).first()
+    approx = df.agg(*[F.approx_count_distinct(col(f.name)).alias(f"_a{i}") for i, f in enumerate(cands)]).first()
     narrow = [f for i, f in enumerate(cands) if approx[f"_a{i}"] <= 4 * max_distinct]
     chosen = None
     if narrow:
-        ex = df.agg(*[F.count_distinct(col(f.name)).alias(f"_e{i}") for i, f in enumerate(narrow)]).first()
+        # Sets of a few dozen values at most: bounded, and one pass without row expansion.
+        ex = df.agg(*[F.size(F.collect_set(col(f.name))).alias(f"_e{i}") for i, f in enumerate(narrow)]).first()
         for i, f in enumerate(narrow):
             if ex[f"_e{i}"] <= max_distinct:
                 chosen = f

@@ -8,8 +8,8 @@ work is spread out instead:
    value that holds a third of the rows becomes one row.
 2. The distinct values are range-partitioned on ``(group, value)``; a running
    count inside each range slice needs only that slice.
-3. The per-slice totals form a table of at most ``partitions + groups`` rows whose
-   running sum gives every slice its offset.
+3. The slices are checkpointed once; their totals form a table of at most
+   ``partitions + groups`` rows whose running sum gives every slice its offset.
 4. Only the rows holding the ranks that a quantile needs survive the final filter.
 
 The result equals NumPy's ``percentile(..., method='linear')`` and DuckDB's
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import q
+from ..session import reliable_checkpoint
 
 
 def value_counts(df: DataFrame, value: str, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -46,6 +47,10 @@ def value_ranks(counts: DataFrame, value: str, by: list[str] | tuple[str, ...] =
     local = ranged.withColumn(
         "_cum", F.sum("_c").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
+    # Range bounds come from a sample; the slices are read twice below, so they are
+    # written once to the shared checkpoint folder rather than recomputed (a second
+    # sample could cut the slices differently).
+    local = reliable_checkpoint(local)
     slices = local.groupBy("_pid", *[q(b) for b in by]).agg(F.sum("_c").alias("_slice"))
     group_order = Window.partitionBy(*[q(b) for b in by]).orderBy("_pid")
     side = [f"_s{i}" for i in range(len(by))]

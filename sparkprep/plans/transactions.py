@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import columns_of, nan_to_null
-from ..operators import explore, features, profile
+from ..functions.columns import columns_of, nan_to_null, to_long
+from ..operators import clean, explore, features, profile, split
 from ..operators.clean import clip, iqr_fences
+from ..session import output_path, reliable_checkpoint
+from ..sources import sinks
 from ..sources.tables import read_named
 
 TABLE = "card_txns"
@@ -339,3 +341,118 @@ FROM v WHERE variance > 0 QUALIFY rank <= 50
 def engineered_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns the automatic feature-engineering preset adds, with source and transform."""
     return features.auto_feature_plan(load(spark, data_dir), exclude=(KEY, TARGET))
+
+
+# ---------------------------------------------------------------------------
+# Cleaning
+
+# Date layouts that uploaded text columns use, in the order they are tried.
+DATE_FORMATS = ["yyyy-MM-dd", "MM/dd/yyyy", "dd MMM yyyy", "yyyy-MM-dd'T'HH:mm:ss"]
+
+
+def cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, clean.CleaningStats]:
+    """The cleaned transaction table (not yet written) and its fitted statistics."""
+    return clean.clean_table(load(spark, data_dir), KEY, TARGET, list(ORDER))
+
+
+def clean_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Deduplicate and repair the transaction table, write it, and return the written table."""
+    table, _ = cleaned(spark, data_dir)
+    return sinks.write_parquet(table, out or output_path(spark, "clean_table"))
+
+
+def cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning changed: rows in and kept, repeats, cells filled and capped, strings trimmed."""
+    txns = load(spark, data_dir)
+    stats = clean.fit_cleaning(txns.dropDuplicates(), KEY, TARGET, list(ORDER))
+    return clean.cleaning_metrics(txns, stats)
+
+
+def fill_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing transaction times forward in key order, backward for leading gaps."""
+    txns = load(spark, data_dir).select(KEY, "ingested_at", "txn_ts", F.col("txn_ts").isNull().alias("filled"))
+    return clean.fill_forward(txns, ["txn_ts"], list(ORDER)).select(KEY, "ingested_at", "txn_ts", "filled")
+
+
+def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of the raw and the cleaned table."""
+    raw = profile.quality_score(load(spark, data_dir)).select(F.lit("raw").alias("stage"), "*")
+    table, _ = cleaned(spark, data_dir)
+    tidy = profile.quality_score(table).select(F.lit("cleaned").alias("stage"), "*")
+    return raw.unionByName(tidy)
+
+
+def coerce_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """String columns that mostly hold dates or numbers, typed."""
+    txns = load(spark, data_dir)
+    strings = columns_of(txns, "string")
+    typed = clean.coerce_text_columns(txns, strings, list(ORDER), DATE_FORMATS)
+    return typed.select(KEY, *strings)
+
+
+def one_hot_levels(spark: SparkSession, data_dir: str, drop_first: bool = True) -> DataFrame:
+    """Indicator columns of the one-hot encoding of the cleaned table's text columns."""
+    table, _ = cleaned(spark, data_dir)
+    return features.one_hot_levels(table, columns_of(table, "string"), 100, drop_first)
+
+
+# ---------------------------------------------------------------------------
+# Splits
+
+
+def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows with a known label."""
+    table, _ = cleaned(spark, data_dir)
+    return table.where(F.col(TARGET).isNotNull())
+
+
+def split_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Cleaned, labelled rows with a stratified 70/15/15 ``split`` column."""
+    return split.three_way(labelled(spark, data_dir), [TARGET], seed)
+
+
+def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Train, validation or test for each labelled row, 70/15/15 within each class."""
+    return split_rows(spark, data_dir, seed).select(KEY, TARGET, split.SPLIT_COL)
+
+
+def holdout_split(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Train or test for each labelled row, 20% test within each class."""
+    return split.two_way(labelled(spark, data_dir), [TARGET], test_size, seed).select(KEY, TARGET, split.SPLIT_COL)
+
+
+def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share per split, and class percentages within each split."""
+    return split.split_summary(stratified_split(spark, data_dir), TARGET)
+
+
+def balance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes whose train and validation shares differ by more than five points."""
+    return split.balance_drift(split_class_balance(spark, data_dir), TARGET)
+
+
+def oversampled_train(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Oversampled train rows, and the class shares before and after."""
+    train = split_rows(spark, data_dir, seed).where(F.col(split.SPLIT_COL) == "train").drop(split.SPLIT_COL)
+    train = reliable_checkpoint(train)
+    balanced = split.oversample(train, TARGET, seed)
+    shares = split.class_shares(train, TARGET, "before").unionByName(split.class_shares(balanced, TARGET, "after"))
+    return balanced, shares
+
+
+def oversample_train(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Train rows after drawing minority classes up to the majority size."""
+    balanced, _ = oversampled_train(spark, data_dir, seed)
+    return balanced.select(KEY, TARGET)
+
+
+SCALED_COLUMNS = ("amount", "installments", "account_age_days", "prior_disputes")
+
+
+def standard_scale_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """z-scores of numeric features with the train split's mean and population deviation."""
+    rows = split_rows(spark, data_dir)
+    stats = features.fit_scaler(rows.where(F.col(split.SPLIT_COL) == "train"), list(SCALED_COLUMNS))
+    scaled = features.apply_scaler(rows, stats)
+    return to_long(scaled, {c: F.col(c) for c in SCALED_COLUMNS}, keep=[KEY, split.SPLIT_COL],
+                   value_col="scaled")

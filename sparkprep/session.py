@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,8 +67,11 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path below the checkpoint folder for intermediate tables of one run."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, "tables", name)
-    return path
+def output_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's written tables.
+
+    Below ``sparkprep.output.dir`` when the session names one, else below the shared
+    checkpoint folder.  Every call gets a new folder, so runs never overwrite each other.
+    """
+    base = spark.conf.get("sparkprep.output.dir", None) or os.path.join(checkpoint_dir(spark), "outputs")
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
