@@ -165,3 +165,16 @@ def tfidf_weights(docs: DataFrame, text: str, row_id: str, idf: DataFrame, keep:
     # One document per window partition: bounded by the document's length.
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy("_d")))
     return raw.select("_d", *keep, "term", (F.col("_w") / norm).alias("weight"))
+
+
+def tfidf_vectors(docs: DataFrame, text: str, vocab_terms: list[str], idf_values: list[float], out: str = "features") -> DataFrame:
+    """Sparse TF-IDF vectors over a fitted vocabulary, all in MLlib's JVM transformers:
+    term counts, times idf, L2-normalised.  The vocabulary is at most ``max_features``
+    terms, so the fitted model is small."""
+    from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+    from pyspark.ml.linalg import Vectors
+
+    staged = docs.withColumn("_terms", ngram_terms(col(text)))
+    counts = CountVectorizerModel.from_vocabulary(vocab_terms, inputCol="_terms", outputCol="_tf").transform(staged)
+    weighted = ElementwiseProduct(scalingVec=Vectors.dense(idf_values), inputCol="_tf", outputCol="_tfidf").transform(counts)
+    return Normalizer(p=2.0, inputCol="_tfidf", outputCol=out).transform(weighted).drop("_terms", "_tf", "_tfidf")

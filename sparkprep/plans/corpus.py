@@ -160,3 +160,103 @@ def corpus_tfidf_features(spark: SparkSession, data_dir: str, out: str | None =
     matrix = sinks.write_parquet(weights.select(F.col("_d").alias("row"), "complaint_id", "term", "weight"),
                                  os.path.join(path, "matrix"))
     return _summary(matrix, n_docs, saved_idf.count())
+
+
+# ---------------------------------------------------------------------------
+# Text classifiers
+
+CLASSIFIER_SCHEMA = ("status string, train_rows bigint, test_rows bigint, accuracy double, precision double, "
+                     "recall double, f1 double")
+
+
+def text_classifier(spark: SparkSession, data_dir: str, kind: str = "logistic_regression", out: str | None = None,
+                    test_size: float = 0.2, seed: int = 42, max_features: int = 5000) -> DataFrame:
+    """Topic classifier on TF-IDF features with a stratified 80/20 split: fit the
+    vocabulary and model on train, report test metrics, save the model and the test
+    confusion matrix.  A status replaces the metrics when there are too few labels or rows."""
+    from ..operators import metrics, models, split
+    from ..operators.models import FEATURES, LABEL
+
+    docs = preprocessed(spark, data_dir).where(F.col("topic").isNotNull() & (F.col("topic") != ""))
+    labelled = split.two_way(docs.select(ROW_ID, "complaint_id", "topic", "body_cleaned"), ["topic"], test_size, seed)
+    from ..session import reliable_checkpoint
+
+    labelled = reliable_checkpoint(labelled)
+    classes = sorted(r[0] for r in labelled.select("topic").distinct().collect())
+    train = labelled.where(F.col("split") == "train")
+    test = labelled.where(F.col("split") == "test")
+    n_train, n_test = train.count(), test.count()
+    if len(classes) < 2:
+        return spark.createDataFrame([("too_few_labels", n_train, n_test, None, None, None, None)], CLASSIFIER_SCHEMA)
+    if n_train < 2 or n_test == 0:
+        return spark.createDataFrame([("too_few_rows", n_train, n_test, None, None, None, None)], CLASSIFIER_SCHEMA)
+    vocab = text.ngram_vocabulary(train, "body_cleaned", ROW_ID, max_features)
+    idf = text.idf_table(vocab, n_train).orderBy("index").collect()
+    terms, weights = [r["term"] for r in idf], [float(r["idf"]) for r in idf]
+    index = F.create_map(*[F.lit(v) for i, c in enumerate(classes) for v in (c, float(i))])
+
+    def features(df: DataFrame) -> DataFrame:
+        return text.tfidf_vectors(df.withColumn(LABEL, F.element_at(index, F.col("topic"))), "body_cleaned", terms, weights, FEATURES)
+
+    train_x = models.persist(features(train))
+    if kind == "logistic_regression":
+        from pyspark.ml.classification import LogisticRegression
+
+        est = LogisticRegression(maxIter=200, regParam=1.0 / n_train, elasticNetParam=0.0, standardization=False,
+                                 featuresCol=FEATURES, labelCol=LABEL)
+    elif kind == "linear_svm":
+        est = models.classifier("linear_svm", n_train, len(classes))
+    else:
+        est = models.mlp(len(terms), len(classes))
+    model = est.fit(train_x)
+    train_x.unpersist()
+    pred = model.transform(features(test))
+    labels = F.array(*[F.lit(c) for c in classes])
+    named = pred.select(F.col("topic").alias("actual"),
+                        F.element_at(labels, F.col("prediction").cast("int") + 1).alias("predicted"))
+    path = out or output_path(spark, f"text_{kind}")
+    model.write().save(os.path.join(path, "model"))
+    sinks.write_parquet(idf_frame(spark, terms, weights), os.path.join(path, "vectoriser"))
+    sinks.write_parquet(metrics.confusion_matrix(named.withColumn("run", F.lit(0)), ["run"]).drop("run"),
+                        os.path.join(path, "confusion_matrix"))
+    m = metrics.classification_metrics(named, []).first()
+    return spark.createDataFrame([("ok", n_train, n_test, m["accuracy"], m["precision"], m["recall"], m["f1"])],
+                                 CLASSIFIER_SCHEMA)
+
+
+def idf_frame(spark: SparkSession, terms: list[str], weights: list[float]) -> DataFrame:
+    return spark.createDataFrame([(t, i, w) for i, (t, w) in enumerate(zip(terms, weights))], "term string, index int, idf double")
+
+
+def text_quick_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic-regression topic classifier (C = 1, 200 iterations) on TF-IDF features."""
+    return text_classifier(spark, data_dir, "logistic_regression")
+
+
+def text_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear SVM topic classifier, one class against the rest."""
+    return text_classifier(spark, data_dir, "linear_svm")
+
+
+def text_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed-forward topic classifier: one hidden layer of 128 units, 10 epochs."""
+    return text_classifier(spark, data_dir, "mlp")
+
+
+def analyze_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-call text workflow: clean, profile, vectorise and train; one summary table of
+    ``section, metric, value``."""
+    docs = preprocessed(spark, data_dir)
+    stats = text.corpus_stats(docs, "body_cleaned").first().asDict()
+    buckets = {r["bucket"]: r["documents"] for r in text.length_buckets(docs, "body_cleaned").collect()}
+    n_docs = stats["documents"]
+    vocab = text.ngram_vocabulary(docs, "body_cleaned", ROW_ID)
+    idf = text.idf_table(vocab, n_docs)
+    weights = text.tfidf_weights(docs, "body_cleaned", ROW_ID, idf)
+    shape = _summary(weights, n_docs, idf.count()).first().asDict()
+    clf = text_quick_classifier(spark, data_dir).first().asDict()
+    rows = [("profile", k, str(v)) for k, v in stats.items()]
+    rows += [("length", k, str(v)) for k, v in buckets.items()]
+    rows += [("tfidf", k, str(v)) for k, v in shape.items()]
+    rows += [("classifier", k, None if v is None else str(v)) for k, v in clf.items()]
+    return spark.createDataFrame(rows, "section string, metric string, value string")
