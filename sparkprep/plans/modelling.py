@@ -135,13 +135,14 @@ def refit_and_score(spark: SparkSession, data_dir: str, out: str | None = None,
     auc = models.auc_of(pred) if len(classes) == 2 else None
     report = spark.createDataFrame([(win, res["accuracy"], res["precision"], res["recall"], res["f1"], auc)],
                                    "model string, accuracy double, precision double, recall double, f1 double, auc double")
+    sinks.write_json(report, os.path.join(path, "test_metrics"))
     return written, report, os.path.join(path, "model")
 
 
 def refit_and_score_test(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Per-row test predictions of the refitted winner."""
-    written, report, _ = refit_and_score(spark, data_dir, out)
-    sinks.write_json(report, os.path.join(os.path.dirname(os.path.dirname(written.inputFiles()[0])), "test_metrics"))
+    """Per-row test predictions of the refitted winner; the test accuracy, precision,
+    recall, F1 and AUC are written beside them."""
+    written, _, _ = refit_and_score(spark, data_dir, out)
     return written
 
 

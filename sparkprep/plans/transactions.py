@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import columns_of, nan_to_null, to_long
 from ..operators import clean, explore, features, profile, split
 from ..operators.clean import clip, iqr_fences
+from ..operators.quantiles import exact_quantiles
 from ..session import output_path, reliable_checkpoint
 from ..sources import sinks
 from ..sources.tables import read_named
@@ -456,3 +457,48 @@ def standard_scale_train(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = features.apply_scaler(rows, stats)
     return to_long(scaled, {c: F.col(c) for c in SCALED_COLUMNS}, keep=[KEY, split.SPLIT_COL],
                    value_col="scaled")
+
+
+# ---------------------------------------------------------------------------
+# Corrections and late arrivals
+
+
+def latest_transaction_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ``txn_id``: the most recently ingested version (re-sent corrections
+    replace earlier ones), with the number of versions seen.
+
+    ``max_by`` aggregates partially before the shuffle, so a transaction re-sent on a
+    third of all rows still reduces map-side."""
+    txns = load(spark, data_dir)
+    others = [c for c in txns.columns if c != KEY]
+    # Ties in ingested_at are broken by the row content, so the choice never depends on order.
+    order = F.struct(F.col("ingested_at"), F.xxhash64(*[F.col(c) for c in txns.columns]))
+    latest = txns.groupBy(KEY).agg(F.max_by(F.struct(*others), order).alias("_r"),
+                                   F.count(F.lit(1)).alias("versions"))
+    return latest.select(KEY, *[F.col(f"_r.{c}").alias(c) for c in others], F.col("versions").cast("long"))
+
+
+LATEST_TRANSACTION_VERSION_SQL = """
+SELECT txn_id, count(*)::BIGINT AS versions, max(ingested_at) AS ingested_at FROM card_txns GROUP BY txn_id
+"""
+
+
+def ingest_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel (as stored): rows with both times, the median, 90th and 99th
+    percentile of the delay from use to ingestion in hours, and the share over a day."""
+    txns = load(spark, data_dir).where(F.col("txn_ts").isNotNull())
+    delay = txns.select("channel", ((F.unix_micros(F.col("ingested_at").cast("timestamp"))
+                                     - F.unix_micros(F.col("txn_ts").cast("timestamp"))) / 3.6e9).alias("hours"))
+    qs = exact_quantiles(delay, "hours", {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}, ["channel"])
+    late = delay.groupBy("channel").agg(F.avg(F.when(F.col("hours") > 24, 1.0).otherwise(0.0)).alias("late_share"))
+    return qs.join(late, qs["channel"].eqNullSafe(late["channel"])).select(
+        qs["channel"], F.col("n").cast("long").alias("rows"), "p50_hours", "p90_hours", "p99_hours", "late_share")
+
+
+INGEST_LATENESS_PROFILE_SQL = """
+WITH d AS (SELECT channel, (epoch_us(ingested_at) - epoch_us(txn_ts)) / 3.6e9 AS hours FROM card_txns
+           WHERE txn_ts IS NOT NULL)
+SELECT channel, count(*)::BIGINT AS rows, quantile_cont(hours, 0.5) AS p50_hours, quantile_cont(hours, 0.9) AS p90_hours,
+       quantile_cont(hours, 0.99) AS p99_hours, avg(CASE WHEN hours > 24 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM d GROUP BY channel
+"""

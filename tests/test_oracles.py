@@ -27,6 +27,7 @@ CASES = [
     (scores.confusion_matrix, scores.CONFUSION_MATRIX_SQL),
     (scores.misclassified_examples, scores.MISCLASSIFIED_EXAMPLES_SQL),
     (corpus.normalize_text, corpus.NORMALIZE_TEXT_SQL),
+    (transactions.ingest_lateness_profile, transactions.INGEST_LATENESS_PROFILE_SQL),
 ]
 
 
@@ -43,3 +44,10 @@ def test_latest_page_per_url(spark, data_root):
     got = web.latest_page_per_url(spark, data_dir).drop("title").toPandas()
     want = duck(data_dir).execute(web.LATEST_PAGE_PER_URL_SQL).df()
     assert_same(got, want[list(got.columns)])
+
+
+def test_latest_transaction_version(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = transactions.latest_transaction_version(spark, data_dir).select("txn_id", "versions", "ingested_at").toPandas()
+    want = duck(data_dir).execute(transactions.LATEST_TRANSACTION_VERSION_SQL).df()
+    assert_same(got, want[list(got.columns)])
