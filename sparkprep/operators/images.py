@@ -105,12 +105,14 @@ def _area_weights(src: int, dst: int) -> np.ndarray:
 
 
 def resize_area(img: np.ndarray, width: int, height: int) -> np.ndarray:
-    """Area-average resample (each output pixel the mean of the input area it covers)."""
+    """Area-average resample (each output pixel the mean of the input area it covers),
+    as two matrix products."""
     h, w, _ = img.shape
     if (w, h) == (width, height):
         return img.copy()
     wy, wx = _area_weights(h, height), _area_weights(w, width)
-    out = np.einsum("yh,hwc,xw->yxc", wy, img.astype(np.float64), wx)
+    rows = np.tensordot(wy, img.astype(np.float64), axes=(1, 0))          # height x w x c
+    out = np.tensordot(rows, wx, axes=(1, 1)).transpose(0, 2, 1)          # height x width x c
     return np.clip(np.rint(out), 0, 255).astype(np.uint8)
 
 
@@ -131,18 +133,31 @@ def _convolve(img: np.ndarray, kernel: np.ndarray) -> np.ndarray:
 
 
 def _gaussian(img: np.ndarray, size: int) -> np.ndarray:
+    """Separable Gaussian blur (sigma from the kernel size), reflected borders."""
     sigma = 0.3 * ((size - 1) * 0.5 - 1) + 0.8
     x = np.arange(size) - size // 2
     g = np.exp(-(x ** 2) / (2 * sigma ** 2))
     g /= g.sum()
-    return _convolve(img, np.outer(g, g))
+    k = size // 2
+    mode = "reflect" if min(img.shape[:2]) > k else "edge"
+    pad = np.pad(img.astype(np.float64), ((k, k), (0, 0), (0, 0)), mode=mode)
+    tmp = sum(g[i] * pad[i:i + img.shape[0]] for i in range(size))
+    pad = np.pad(tmp, ((0, 0), (k, k), (0, 0)), mode=mode)
+    return sum(g[i] * pad[:, i:i + img.shape[1]] for i in range(size))
 
 
 def _median(img: np.ndarray, size: int) -> np.ndarray:
+    """Median filter with replicated borders, computed a band of rows at a time so the
+    window stack stays small."""
     k = size // 2
     pad = np.pad(img, ((k, k), (k, k), (0, 0)), mode="edge")
-    windows = np.lib.stride_tricks.sliding_window_view(pad, (size, size), axis=(0, 1))
-    return np.median(windows.reshape(img.shape[0], img.shape[1], 3, -1), axis=3)
+    out = np.empty(img.shape, dtype=np.float64)
+    band = max(1, 2_000_000 // max(1, img.shape[1] * 3 * size * size))
+    for y0 in range(0, img.shape[0], band):
+        y1 = min(img.shape[0], y0 + band)
+        win = np.lib.stride_tricks.sliding_window_view(pad[y0:y1 + 2 * k], (size, size), axis=(0, 1))
+        out[y0:y1] = np.median(win.reshape(y1 - y0, img.shape[1], 3, size * size), axis=3)
+    return out
 
 
 def _odd(n: int, lo: int = 1, hi: int = 49) -> int:
@@ -151,7 +166,7 @@ def _odd(n: int, lo: int = 1, hi: int = 49) -> int:
 
 
 def _rgb_to_hsv(bgr: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rgb = bgr[:, :, ::-1].astype(np.float64) / 255.0
+    rgb = bgr[:, :, ::-1].astype(np.float32) / np.float32(255.0)
     mx, mn = rgb.max(axis=2), rgb.min(axis=2)
     d = mx - mn
     r, g, b = rgb[:, :, 0], rgb[:, :, 1], rgb[:, :, 2]
@@ -168,20 +183,24 @@ def _rgb_to_hsv(bgr: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _hsv_to_bgr(h: np.ndarray, s: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Inverse of ``_rgb_to_hsv`` (branch-free form: c = v - v s max(0, min(k, 4 - k, 1)))."""
     h6 = (h / 30.0) % 6
-    s1, v1 = s / 255.0, v / 255.0
-    c = v1 * s1
-    x = c * (1 - np.abs(h6 % 2 - 1))
-    m = v1 - c
-    z = np.zeros_like(h6)
-    sector = np.floor(h6).astype(int) % 6
-    table = [(c, x, z), (x, c, z), (z, c, x), (z, x, c), (x, z, c), (c, z, x)]
-    rgb = np.zeros(h.shape + (3,))
-    for i, (r, g, b) in enumerate(table):
-        sel = sector == i
-        rgb[sel, 0], rgb[sel, 1], rgb[sel, 2] = r[sel], g[sel], b[sel]
-    rgb = (rgb + m[:, :, None]) * 255.0
-    return np.clip(np.rint(rgb[:, :, ::-1]), 0, 255).astype(np.uint8)
+    vs = v * (s / 255.0)
+    out = np.empty(h.shape + (3,), dtype=np.float32)
+    for channel, n in ((2, 5.0), (1, 3.0), (0, 1.0)):  # R, G, B written into BGR order
+        k = (n + h6) % 6
+        out[:, :, channel] = v - vs * np.clip(np.minimum(k, 4 - k), 0, 1)
+    return np.clip(np.rint(out), 0, 255).astype(np.uint8)
+
+
+def hsv_adjust(img: np.ndarray, hue_shift: float = 0.0, saturation: float = 0.0) -> np.ndarray:
+    """Shift hue (mod 180) and add to saturation (clipped to 0..255) in one round trip."""
+    h, s, v = _rgb_to_hsv(img)
+    if hue_shift:
+        h = (h + hue_shift) % 180
+    if saturation:
+        s = np.clip(s + saturation, 0, 255)
+    return _hsv_to_bgr(h, s, v)
 
 
 def luma(bgr: np.ndarray) -> np.ndarray:
@@ -254,13 +273,10 @@ def apply_step(img: np.ndarray, name: str, p: dict, seed: int) -> np.ndarray:
     if name == "contrast":
         f = min(5.0, max(0.1, 1 + float(p.get("value", 0) or 0) / 100))
         return np.clip(np.rint(img * f), 0, 255).astype(np.uint8)
-    if name in ("saturation", "hue"):
-        h, s, v = _rgb_to_hsv(img)
-        if name == "saturation":
-            s = np.clip(s + float(p.get("value", 0) or 0), 0, 255)
-        else:
-            h = (h + float(p.get("shift", p.get("value", 0)) or 0)) % 180
-        return _hsv_to_bgr(h, s, v)
+    if name == "saturation":
+        return hsv_adjust(img, saturation=float(p.get("value", 0) or 0))
+    if name == "hue":
+        return hsv_adjust(img, hue_shift=float(p.get("shift", p.get("value", 0)) or 0))
     if name == "gamma":
         g = min(5.0, max(0.1, float(p.get("value", 1) or 1)))
         return np.floor(255 * (img / 255.0) ** (1 / g)).astype(np.uint8)
@@ -434,32 +450,53 @@ PROBABILITIES = {"crop": 0.85, "flip": 0.5, "rotate": 0.6, "tone": 0.6, "hsv": 0
                  "clahe": 0.2, "motion": 0.2, "perspective": 0.4, "jitter": 0.4}
 
 
+def _rotate_same(img: np.ndarray, angle: float) -> np.ndarray:
+    """Rotate about the centre keeping the canvas, borders reflected (nearest sample)."""
+    h, w, _ = img.shape
+    t = math.radians(angle)
+    ys, xs = np.mgrid[0:h, 0:w]
+    cx, cy = (w - 1) / 2, (h - 1) / 2
+    sx = math.cos(t) * (xs - cx) - math.sin(t) * (ys - cy) + cx
+    sy = math.sin(t) * (xs - cx) + math.cos(t) * (ys - cy) + cy
+
+    def reflect(v: np.ndarray, n: int) -> np.ndarray:
+        if n == 1:
+            return np.zeros_like(v, dtype=int)
+        period = 2 * (n - 1)
+        v = np.abs(np.rint(v).astype(int)) % period
+        return np.where(v >= n, period - v, v)
+
+    return img[reflect(sy, h), reflect(sx, w)]
+
+
 def augment_one(img: np.ndarray, width: int, height: int, preset: str, seed: int) -> np.ndarray:
-    """A random variant of ``img`` drawn from the preset, always ``width`` x ``height``."""
+    """A random variant of ``img`` drawn from the preset, always ``width`` x ``height``:
+    an optional random resized crop comes first, so every later step runs at the
+    output size."""
     rng = np.random.default_rng(seed)
     h, w, _ = img.shape
     steps = PRESETS.get(preset or "balanced", PRESETS["balanced"])
     out = img
-    for step in steps:
+    if rng.random() < PROBABILITIES["crop"]:
+        area = rng.uniform(0.6, 1.0) * h * w
+        ratio = math.exp(rng.uniform(math.log(0.75), math.log(1.33)))
+        cw = max(1, min(w, int(round(math.sqrt(area * ratio)))))
+        ch = max(1, min(h, int(round(math.sqrt(area / ratio)))))
+        y0, x0 = int(rng.integers(0, h - ch + 1)), int(rng.integers(0, w - cw + 1))
+        out = out[y0:y0 + ch, x0:x0 + cw]
+    out = resize_area(np.ascontiguousarray(out), width, height)
+    for step in steps[1:]:
         if rng.random() >= PROBABILITIES[step]:
             continue
-        if step == "crop":
-            area = rng.uniform(0.6, 1.0) * h * w
-            ratio = math.exp(rng.uniform(math.log(0.75), math.log(1.33)))
-            cw = max(1, min(w, int(round(math.sqrt(area * ratio)))))
-            ch = max(1, min(h, int(round(math.sqrt(area / ratio)))))
-            y0, x0 = int(rng.integers(0, h - ch + 1)), int(rng.integers(0, w - cw + 1))
-            out = out[y0:y0 + ch, x0:x0 + cw]
-        elif step == "flip":
+        if step == "flip":
             out = out[:, ::-1]
         elif step == "rotate":
-            out = _rotate(out, float(rng.uniform(-35, 35)))
+            out = _rotate_same(out, float(rng.uniform(-35, 35)))
         elif step == "tone":
             out = apply_step(out, "brightness", {"value": int(rng.integers(-40, 41))}, 0)
             out = apply_step(out, "contrast", {"value": int(rng.integers(-30, 31))}, 0)
         elif step == "hsv":
-            out = apply_step(out, "hue", {"shift": int(rng.integers(-10, 11))}, 0)
-            out = apply_step(out, "saturation", {"value": int(rng.integers(-30, 31))}, 0)
+            out = hsv_adjust(out, int(rng.integers(-10, 11)), int(rng.integers(-30, 31)))
         elif step == "blur":
             out = apply_step(out, "blur", {"strength": int(rng.choice([3, 5, 7])), "mode": "gaussian"}, 0)
         elif step == "clahe":
@@ -470,10 +507,10 @@ def augment_one(img: np.ndarray, width: int, height: int, preset: str, seed: int
             kernel[k // 2] = 1.0 / k
             out = np.clip(np.rint(_convolve(out, kernel)), 0, 255).astype(np.uint8)
         elif step == "perspective":
-            out = _rotate(out, float(rng.uniform(-4, 4)))
+            out = _rotate_same(out, float(rng.uniform(-4, 4)))
         elif step == "jitter":
             out = apply_step(out, "saturation", {"value": int(rng.integers(-40, 41))}, 0)
-    return resize_area(np.ascontiguousarray(out), width, height)
+    return np.ascontiguousarray(out)
 
 
 def _augment(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
