@@ -177,9 +177,15 @@ def clean_table(df: DataFrame, key: str | None, target: str | None, order: list[
     """Deduplicate, then impute medians and modes, fill timestamps, cap at the IQR
     fences (unless IQR is 0) and trim strings.  Returns the cleaned rows and the fitted
     statistics."""
-    deduped = df.dropDuplicates()
+    # The deduplicated rows feed three statistics passes and the final projection; keep
+    # them instead of repeating the shuffle.
+    deduped = df.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
     stats = fit_cleaning(deduped, key, target, order)
-    return apply_cleaning(deduped, stats), stats
+    cleaned = apply_cleaning(deduped, stats)
+    if stats.timestamps:
+        # The fill checkpointed its slices, so the result no longer reads the cached rows.
+        deduped.unpersist()
+    return cleaned, stats
 
 
 def cleaning_metrics(df: DataFrame, stats: CleaningStats) -> DataFrame:

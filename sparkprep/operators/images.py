@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import bound_arrow_batches, spread
 from ..sources import images as codec
 from ..sources.uploads import extension
 from .split import ranked_within
@@ -59,7 +60,8 @@ def allowed(blobs: DataFrame) -> DataFrame:
 def image_catalog(blobs: DataFrame) -> DataFrame:
     """``path, filename, size_bytes, decodable, width, height, mode`` for every file with
     an image extension."""
-    cat = allowed(blobs).select("path", "length", "content").mapInPandas(
+    bound_arrow_batches(blobs.sparkSession)
+    cat = spread(allowed(blobs).select("path", "length", "content"), "path").mapInPandas(
         _catalog, "path string, size_bytes bigint, decodable boolean, width int, height int, mode string")
     return cat.select("path", F.substring_index("path", "/", -1).alias("filename"), "size_bytes", "decodable",
                       "width", "height", "mode")
@@ -80,7 +82,8 @@ def _decoded(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def decoded_images(blobs: DataFrame) -> DataFrame:
     """Decodable images with an image extension as ``path, width, height, data`` (BGR)."""
-    return allowed(blobs).select("path", "content").mapInPandas(_decoded, IMAGE_SCHEMA)
+    bound_arrow_batches(blobs.sparkSession)
+    return spread(allowed(blobs).select("path", "content"), "path").mapInPandas(_decoded, IMAGE_SCHEMA)
 
 
 def _array(width: int, height: int, data: bytes) -> np.ndarray:
@@ -347,7 +350,7 @@ def transform_images(images: DataFrame, recipes: DataFrame) -> DataFrame:
     """Every image under every recipe's enabled steps (fixed order):
     ``recipe_id, path, width, height, data``.  Recipes are a small table; each output
     row is produced in the task of its image."""
-    pairs = images.crossJoin(F.broadcast(recipes.select("recipe_id", "steps")))
+    pairs = spread(images.crossJoin(F.broadcast(recipes.select("recipe_id", "steps"))), "path", "recipe_id")
     return pairs.mapInPandas(_transform, "recipe_id int, path string, width int, height int, data binary")
 
 
@@ -432,7 +435,7 @@ def image_quality(original: DataFrame, processed: DataFrame) -> DataFrame:
     a = original.select("path", F.col("width").alias("w1"), F.col("height").alias("h1"), F.col("data").alias("d1"))
     b = processed.select(F.col("path").alias("_p"), F.col("width").alias("w2"), F.col("height").alias("h2"),
                          F.col("data").alias("d2"))
-    pairs = a.join(b, F.col("path") == F.col("_p")).drop("_p")
+    pairs = spread(a.join(b, F.col("path") == F.col("_p")).drop("_p"), "path")
     return pairs.mapInPandas(_quality, "path string, psnr double, ssim double")
 
 
@@ -549,5 +552,5 @@ def augment_images(draws: DataFrame, images: DataFrame, seed: int = 42) -> DataF
     """Render every draw: its source image under a random preset recipe at the output size."""
     src = images.select(F.col("path").alias("source_path"), F.col("width").alias("src_width"),
                         F.col("height").alias("src_height"), "data")
-    pairs = draws.join(src, "source_path").withColumn("seed", F.lit(seed))
+    pairs = spread(draws.join(src, "source_path").withColumn("seed", F.lit(seed)), "recipe_id", "output_index")
     return pairs.mapInPandas(_augment, "recipe_id int, output_index int, source_path string, width int, height int, data binary")

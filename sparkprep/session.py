@@ -70,8 +70,36 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 def output_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's written tables.
 
-    Below ``sparkprep.output.dir`` when the session names one, else below the shared
+    Below ``spark.sparkprep.output.dir`` when the session names one, else below the shared
     checkpoint folder.  Every call gets a new folder, so runs never overwrite each other.
     """
-    base = spark.conf.get("sparkprep.output.dir", None) or os.path.join(checkpoint_dir(spark), "outputs")
+    base = spark.conf.get("spark.sparkprep.output.dir", None) or os.path.join(checkpoint_dir(spark), "outputs")
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession, max_bytes: int = 64 * 1024 * 1024) -> None:
+    """Keep Arrow batches sent to Python workers under ``max_bytes``.
+
+    Jobs that pass whole files (images, uploads) through ``mapInPandas`` would otherwise
+    send up to 10,000 files per batch.  A smaller limit already set by the session is kept.
+    """
+    current = spark.conf.get(ARROW_BATCH_BYTES, None)
+    try:
+        value = int(str(current).lower().rstrip("b")) if current else None
+    except ValueError:
+        value = None
+    if value is None or value > max_bytes:
+        spark.conf.set(ARROW_BATCH_BYTES, str(max_bytes))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows ahead of CPU-heavy per-row Python work (image steps, file
+    parsing) so every core gets a share.  A scan of a few large files has only a few
+    splits, and adaptive execution would merge small shuffle outputs back together;
+    an explicit partition count keeps the work spread."""
+    spark = df.sparkSession
+    n = 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys)
