@@ -6,6 +6,7 @@ whole cleaning is two statistics passes plus one fill pass over the data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import as_text, clean_numeric, col, family, q, to_long, utrim
 from ..session import reliable_checkpoint
-from .quantiles import exact_quantiles, quantiles_from_counts
+from .quantiles import exact_quantiles, quantiles_after_insert, quantiles_from_ranks, value_ranks
 
 
 def iqr_fences(df: DataFrame, value: str, k: float = 1.5, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -107,43 +108,48 @@ def _split_columns(df: DataFrame, key: str | None, target: str | None):
 def fit_cleaning(deduped: DataFrame, key: str | None, target: str | None, order: list[str], k: float = 1.5) -> CleaningStats:
     """Medians, modes and IQR fences of a deduplicated table.
 
-    Fences are those of the imputed column: its distribution is the original values
-    plus the median repeated once per null, so both statistics come from one table of
-    value counts without a second pass over the rows.
+    Fences are those of the imputed column, whose distribution is the original values
+    plus the median repeated once per null; both come from one ranked table of value
+    counts (``quantiles_after_insert``), without a second pass over the rows.  The
+    modes are counted on a second driver thread while the quantiles run.
     """
     numeric, strings, booleans, timestamps = _split_columns(deduped, key, target)
     stats = CleaningStats(key, target, numeric, strings, booleans, timestamps, order=list(order))
-    if numeric:
-        counts = to_long(deduped, {c: clean_numeric(deduped, c) for c in numeric}).groupBy("column_name", "value").agg(
-            F.count(F.lit(1)).alias("_c"))
-        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-        present = counts.where(F.col("value").isNotNull())
-        med = quantiles_from_counts(present, "value", {"median": 0.5}, ["column_name"]).collect()
-        stats.medians = {c: None for c in numeric}
-        stats.medians.update({r["column_name"]: r["median"] for r in med})
-        nulls = counts.where(F.col("value").isNull()).select("column_name", "_c")
-        fills = deduped.sparkSession.createDataFrame(
-            [(c, m) for c, m in stats.medians.items() if m is not None], "column_name string, _m double")
-        added = nulls.join(fills, "column_name").select("column_name", F.col("_m").alias("value"), "_c")
-        imputed = present.unionByName(added).groupBy("column_name", "value").agg(F.sum("_c").alias("_c"))
-        fen = quantiles_from_counts(imputed, "value", {"q1": 0.25, "q3": 0.75}, ["column_name"]).collect()
-        stats.fences = {c: None for c in numeric}
-        for r in fen:
-            iqr = r["q3"] - r["q1"]
-            if iqr != 0:
-                stats.fences[r["column_name"]] = (r["q1"] - k * iqr, r["q3"] + k * iqr)
-        counts.unpersist()
     cats = strings + booleans
-    if cats:
-        texts = to_long(deduped, {c: as_text(col(c), deduped.schema[c].dataType) for c in cats}).where(
-            F.col("value").isNotNull())
-        modes = texts.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c")).groupBy("column_name").agg(
-            F.min_by("value", F.struct((-F.col("_c")).alias("a"), F.col("value").alias("b"))).alias("mode")).collect()
-        stats.modes = {c: "Unknown" for c in cats}
-        stats.modes.update({r["column_name"]: r["mode"] for r in modes})
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        modes_job = pool.submit(_modes, deduped, cats) if cats else None
+        if numeric:
+            counts = to_long(deduped, {c: clean_numeric(deduped, c) for c in numeric}).groupBy(
+                "column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
+            counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+            nulls = {r["column_name"]: r["_c"] for r in counts.where(F.col("value").isNull()).collect()}
+            ranks = value_ranks(counts.where(F.col("value").isNotNull()), "value", ["column_name"])
+            med = quantiles_from_ranks(ranks, "value", {"median": 0.5}, ["column_name"]).collect()
+            stats.medians = {c: None for c in numeric}
+            stats.medians.update({r["column_name"]: r["median"] for r in med})
+            inserts = {c: (m, nulls.get(c, 0)) for c, m in stats.medians.items() if m is not None}
+            fen = quantiles_after_insert(ranks, "value", {"q1": 0.25, "q3": 0.75}, "column_name", inserts)
+            stats.fences = {c: None for c in numeric}
+            for c, qs in fen.items():
+                iqr = qs["q3"] - qs["q1"]
+                if iqr != 0:
+                    stats.fences[c] = (qs["q1"] - k * iqr, qs["q3"] + k * iqr)
+            counts.unpersist()
+        if modes_job is not None:
+            stats.modes = {c: "Unknown" for c in cats}
+            stats.modes.update(modes_job.result())
     return stats
 
 
+def _modes(deduped: DataFrame, cats: list[str]) -> dict[str, str]:
+    """Most frequent untrimmed text of each column, smallest on ties."""
+    texts = to_long(deduped, {c: as_text(col(c), deduped.schema[c].dataType) for c in cats}).where(
+        F.col("value").isNotNull())
+    rows = texts.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c")).groupBy("column_name").agg(
+        F.min_by("value", F.struct((-F.col("_c")).alias("a"), F.col("value").alias("b"))).alias("mode")).collect()
+    return {r["column_name"]: r["mode"] for r in rows}
+
+
 def apply_cleaning(df: DataFrame, stats: CleaningStats, fill_timestamps: bool = True) -> DataFrame:
     """Impute, cap and trim in one projection, then fill timestamps in key order.
 

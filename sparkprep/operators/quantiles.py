@@ -18,6 +18,8 @@ The result equals NumPy's ``percentile(..., method='linear')`` and DuckDB's
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,8 +92,73 @@ def quantiles_from_counts(
     counts: DataFrame, value: str, probs: dict[str, float], by: list[str] | tuple[str, ...] = ()
 ) -> DataFrame:
     """As ``exact_quantiles`` but from a table of ``(by, value, _c)`` counts."""
+    return quantiles_from_ranks(value_ranks(counts, value, by), value, probs, by)
+
+
+def quantiles_after_insert(
+    ranks: DataFrame, value: str, probs: dict[str, float], by: str, inserts: dict
+) -> dict:
+    """Quantiles of each group after inserting ``k`` copies of a value ``m``
+    (``inserts = {group: (m, k)}``), read from the rank table of the original values.
+
+    In the merged order the copies sit right after the ``L`` values below ``m``, so
+    merged rank ``t`` is original rank ``t`` below ``L``, the value ``m`` up to
+    ``L + k``, and original rank ``t - k`` above.  Two small aggregations over the rank
+    table replace a second ranking pass.  Returns ``{group: {name: quantile}}`` for
+    groups with values.
+    """
+    spark = ranks.sparkSession
+    rows = [(g, float(m), int(k)) for g, (m, k) in inserts.items() if m is not None]
+    ins = spark.createDataFrame(rows, f"_g string, _m double, _k long") if rows else None
+    base = ranks.select(F.col(q(by)).cast("string").alias("_g"), F.col(q(value)).alias("_v"), "_c", "_start", "_n")
+    if ins is not None:
+        # One row per group: a bounded broadcast.
+        base = base.join(F.broadcast(ins), "_g", "left")
+    else:
+        base = base.select("*", F.lit(None).cast("double").alias("_m"), F.lit(0).cast("long").alias("_k"))
+    below = {r["_g"]: (r["_n"], r["_L"]) for r in base.groupBy("_g").agg(
+        F.first("_n").alias("_n"), F.sum(F.when(F.col("_v") < F.col("_m"), F.col("_c")).otherwise(0)).alias("_L")).collect()}
+    want: dict = {}
+    plan: dict = {}
+    for g, (n, low) in below.items():
+        m, k = inserts.get(g, (None, 0))
+        k = k if m is not None else 0
+        total = n + k
+        for name, p in probs.items():
+            h = (total - 1) * p
+            picks = []
+            for t in (int(math.floor(h)), int(math.ceil(h))):
+                if t < low:
+                    picks.append(("rank", t))
+                elif t < low + k:
+                    picks.append(("value", m))
+                else:
+                    picks.append(("rank", t - k))
+            plan[(g, name)] = (picks, h - math.floor(h))
+            for kind, r in picks:
+                if kind == "rank":
+                    want.setdefault(g, set()).add(r)
+    lookups = [(g, r) for g, rs in want.items() for r in rs]
+    found: dict = {}
+    if lookups:
+        need = spark.createDataFrame(lookups, "_g string, _r long")
+        # At most four ranks per group: a bounded broadcast.
+        hit = base.join(F.broadcast(need), (base["_g"] == need["_g"]) & (need["_r"] >= base["_start"])
+                        & (need["_r"] < base["_start"] + base["_c"]))
+        found = {(r[0], r[1]): r[2] for r in hit.select(need["_g"], need["_r"], base["_v"]).collect()}
+    out: dict = {}
+    for (g, name), (picks, frac) in plan.items():
+        vals = [found[(g, r)] if kind == "rank" else r for kind, r in picks]
+        lo, hi = vals
+        out.setdefault(g, {})[name] = lo if lo == hi else lo + frac * (hi - lo)
+    return out
+
+
+def quantiles_from_ranks(
+    ranks: DataFrame, value: str, probs: dict[str, float], by: list[str] | tuple[str, ...] = ()
+) -> DataFrame:
+    """Quantiles from a rank table made by ``value_ranks``."""
     by = list(by)
-    ranks = value_ranks(counts, value, by)
     v = F.col(q(value))
     n = F.col("_n")
     start = F.col("_start")

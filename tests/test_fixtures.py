@@ -231,3 +231,22 @@ def test_correlation_laws(spark, n, m):
     df = spark.createDataFrame(rows, "a double, b double, c double")
     r = {(x["x"], x["y"]): x["r"] for x in explore.correlation_matrix(df, ["a", "b", "c"]).collect()}
     assert r[("a", "b")] == r[("b", "a")] and r[("a", "a")] == 1.0 and r[("c", "c")] == 0.0 and r[("a", "c")] == 0.0
+
+
+def test_quantiles_after_insert_match_numpy(spark):
+    from sparkprep.operators.quantiles import quantiles_after_insert, value_counts, value_ranks
+
+    rng = np.random.default_rng(11)
+    rows, inserts, data = [], {}, {}
+    for g, (n, k) in {"a": (101, 7), "b": (40, 0), "c": (5, 30), "d": (1, 3)}.items():
+        vals = list(np.round(rng.normal(0, 3, n), 1))
+        rows += [(g, float(v)) for v in vals]
+        m = float(np.median(vals))
+        inserts[g] = (m, k)
+        data[g] = np.array(vals + [m] * k)
+    df = spark.createDataFrame(rows, "g string, v double")
+    ranks = value_ranks(value_counts(df, "v", ["g"]), "v", ["g"])
+    got = quantiles_after_insert(ranks, "v", {"q1": 0.25, "q3": 0.75}, "g", inserts)
+    for g, arr in data.items():
+        assert math.isclose(got[g]["q1"], float(np.percentile(arr, 25)), abs_tol=1e-9)
+        assert math.isclose(got[g]["q3"], float(np.percentile(arr, 75)), abs_tol=1e-9)
