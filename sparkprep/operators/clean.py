@@ -277,3 +277,29 @@ def parse_timestamp(c: Column, formats: list[str]) -> Column:
 def parse_number(c: Column) -> Column:
     """A number with surrounding whitespace allowed; anything else is null."""
     return utrim(c).try_cast("double")
+
+
+def strip_timezones(df: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Zoned timestamps become zone-less wall-clock times in ``tz``; other columns pass
+    through.  Spark keeps no zone per column, so the zone is a parameter."""
+    from pyspark.sql import types as T
+
+    session_tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    out = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.TimestampType):
+            wall = F.to_utc_timestamp(F.from_utc_timestamp(col(f.name), tz), session_tz).cast("timestamp_ntz")
+            out.append(wall.alias(f.name))
+        else:
+            out.append(col(f.name))
+    return df.select(*out)
+
+
+def drop_unlabeled(df: DataFrame, target: str) -> DataFrame:
+    """Rows with a known target; for text targets the empty string counts as unknown."""
+    from pyspark.sql import types as T
+
+    keep = col(target).isNotNull()
+    if isinstance(df.schema[target].dataType, T.StringType):
+        keep = keep & (col(target) != "")
+    return df.where(keep)

@@ -175,3 +175,13 @@ def apply_scaler(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFr
         else:
             out.append(col(c))
     return df.select(*out)
+
+
+def select_columns(df: DataFrame, chosen: list[str], target: str | None = None) -> DataFrame:
+    """Keep the named columns that exist, once each and in the given order, plus the target."""
+    seen, keep = set(), []
+    for c in list(chosen) + ([target] if target else []):
+        if c in df.columns and c not in seen:
+            seen.add(c)
+            keep.append(c)
+    return df.select(*[col(c) for c in keep])

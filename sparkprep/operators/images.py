@@ -527,22 +527,43 @@ def _augment(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["recipe_id", "output_index", "source_path", "width", "height", "data"])
 
 
-def augment_draws(images: DataFrame, recipes: DataFrame, seed: int = 42, lo: int = 64, hi: int = 2048) -> DataFrame:
+def augment_draws(images: DataFrame, recipes: DataFrame, seed: int = 42, lo: int = 64, hi: int = 2048,
+                  max_recipes: int = 10000) -> DataFrame:
     """One row per (recipe, output index 1..count): a source image drawn with replacement
-    by a seeded hash of (seed, recipe, index), and the clamped output size."""
+    by a seeded hash of (seed, recipe, index), and the clamped output size.
+
+    Output indexes come from a distributed ``spark.range`` per recipe, so even a very
+    large count is generated by many tasks; the recipe table itself is a small settings
+    table (its size is checked)."""
+    spark = images.sparkSession
     n = images.count()
-    wanted = recipes.agg(F.coalesce(F.sum(F.greatest(F.col("augment_count"), F.lit(0))), F.lit(0))).first()[0]
+    settings = recipes.select("recipe_id", "preset", "augment_count", "out_width", "out_height")
+    if settings.count() > max_recipes:
+        raise ValueError(f"more than {max_recipes} recipes")
+    rows = settings.collect()
+    wanted = sum(max(0, r["augment_count"] or 0) for r in rows)
     if n == 0 and wanted > 0:
         raise ValueError("no decodable source image to augment")
     # Sources are ranked by a seeded hash of their path in bucketed slices, never in one task.
     ranked = ranked_within(images.select("path"), [], seed, n)
-    draws = recipes.select(
-        F.col("recipe_id"), "preset",
-        F.least(F.greatest(F.col("out_width"), F.lit(lo)), F.lit(hi)).alias("width"),
-        F.least(F.greatest(F.col("out_height"), F.lit(lo)), F.lit(hi)).alias("height"),
-        F.explode(F.sequence(F.lit(1), F.greatest(F.col("augment_count"), F.lit(0)))).alias("output_index"),
-    ).where(F.col("output_index") >= 1)
-    draws = draws.withColumn("_want", F.pmod(F.xxhash64(F.lit(f"augment:{seed}"), "recipe_id", "output_index"), F.lit(max(n, 1))))
+    parts = []
+    for r in rows:
+        count = max(0, r["augment_count"] or 0)
+        if count == 0:
+            continue
+        width = min(max(r["out_width"], lo), hi)
+        height = min(max(r["out_height"], lo), hi)
+        parts.append(spark.range(1, count + 1).select(
+            F.lit(r["recipe_id"]).cast("int").alias("recipe_id"), F.lit(r["preset"]).cast("string").alias("preset"),
+            F.lit(width).alias("width"), F.lit(height).alias("height"), F.col("id").alias("output_index")))
+    if not parts:
+        return spark.createDataFrame([], "recipe_id int, output_index int, source_path string, width int, height int, "
+                                         "preset string")
+    draws = parts[0]
+    for part in parts[1:]:
+        draws = draws.unionByName(part)
+    draws = draws.withColumn("_want", F.pmod(F.xxhash64(F.lit(f"augment:{seed}"), F.col("recipe_id"),
+                                                        F.col("output_index").cast("int")), F.lit(max(n, 1))))
     return draws.join(ranked, F.col("_want") == F.col("_rank")).select(
         F.col("recipe_id").cast("int"), F.col("output_index").cast("int"), F.col("path").alias("source_path"),
         F.col("width").cast("int"), F.col("height").cast("int"), "preset")
@@ -554,3 +575,12 @@ def augment_images(draws: DataFrame, images: DataFrame, seed: int = 42) -> DataF
                         F.col("height").alias("src_height"), "data")
     pairs = spread(draws.join(src, "source_path").withColumn("seed", F.lit(seed)), "recipe_id", "output_index")
     return pairs.mapInPandas(_augment, "recipe_id int, output_index int, source_path string, width int, height int, data binary")
+
+
+def write_images(images: DataFrame, ids: DataFrame, path: str, key: str = "path") -> DataFrame:
+    """Export the images whose ``key`` appears in ``ids`` as a sharded Parquet dataset
+    (a semi join, so the id list is never collected) and return the written table."""
+    from ..sources import sinks
+
+    chosen = images.join(ids.select(key).distinct(), key, "left_semi")
+    return sinks.write_parquet(chosen, path)

@@ -36,6 +36,12 @@ from .features import encode_one_hot, fit_scaler
 FEATURES = "features"
 LABEL = "label"
 TREE_DEPTH = 10
+# Convergence tolerance of the linear solvers (the usual default of the original's
+# library); the iteration counts stay upper bounds.
+SOLVER_TOL = 1e-4
+# Forest training knobs that change speed, not the model: more tree nodes split per
+# pass over the data, and node ids cached between passes.
+FOREST_TUNING = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 
 
 @dataclass
@@ -111,17 +117,19 @@ def classifier(name: str, n_train: int, n_classes: int, trees: int = 200, seed:
     """An MLlib estimator for a candidate name, with the workflow's settings."""
     if name == "logistic_regression":
         # C = 1 in the penalised-likelihood form equals regParam = 1 / n in MLlib's mean-loss form.
-        return LogisticRegression(maxIter=1000, regParam=1.0 / max(1, n_train), elasticNetParam=0.0,
+        return LogisticRegression(maxIter=1000, tol=SOLVER_TOL, regParam=1.0 / max(1, n_train), elasticNetParam=0.0,
                                   standardization=False, featuresCol=FEATURES, labelCol=LABEL)
     if name == "random_forest":
         return RandomForestClassifier(numTrees=trees, maxDepth=TREE_DEPTH, seed=seed, featureSubsetStrategy="sqrt",
-                                      featuresCol=FEATURES, labelCol=LABEL)
+                                      featuresCol=FEATURES, labelCol=LABEL, **FOREST_TUNING)
     if name == "gradient_boosting":
         gbt = GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, seed=seed, featuresCol=FEATURES, labelCol=LABEL)
-        return gbt if n_classes <= 2 else OneVsRest(classifier=gbt, featuresCol=FEATURES, labelCol=LABEL)
+        return gbt if n_classes <= 2 else OneVsRest(classifier=gbt, featuresCol=FEATURES, labelCol=LABEL,
+                                                    parallelism=min(8, n_classes))
     if name == "linear_svm":
-        svm = LinearSVC(maxIter=200, regParam=1.0 / max(1, n_train), featuresCol=FEATURES, labelCol=LABEL)
-        return svm if n_classes <= 2 else OneVsRest(classifier=svm, featuresCol=FEATURES, labelCol=LABEL)
+        svm = LinearSVC(maxIter=200, tol=SOLVER_TOL, regParam=1.0 / max(1, n_train), featuresCol=FEATURES, labelCol=LABEL)
+        return svm if n_classes <= 2 else OneVsRest(classifier=svm, featuresCol=FEATURES, labelCol=LABEL,
+                                                    parallelism=min(8, n_classes))
     raise ValueError(f"unknown candidate {name}")
 
 
@@ -219,7 +227,7 @@ def fit_linear(train: DataFrame):
 
 def fit_forest_regressor(train: DataFrame, trees: int = 300, seed: int = 42):
     return RandomForestRegressor(numTrees=trees, maxDepth=TREE_DEPTH, seed=seed, featureSubsetStrategy="all",
-                                 featuresCol=FEATURES, labelCol=LABEL).fit(train)
+                                 featuresCol=FEATURES, labelCol=LABEL, **FOREST_TUNING).fit(train)
 
 
 def fit_boosted_regressor(train: DataFrame, seed: int = 42):

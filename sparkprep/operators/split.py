@@ -88,10 +88,14 @@ def two_way(df: DataFrame, groups: list[str], test_size: float = 0.2, seed: int
     return ranked.select(*[col(c) for c in df.columns], split.alias(SPLIT_COL))
 
 
-def split_summary(split: DataFrame, target: str) -> DataFrame:
+def split_summary(split: DataFrame, target: str, max_classes: int | None = 15) -> DataFrame:
     """Per (split, class): rows and share of the split, and the class percentage within
-    the split (both to 1 decimal, half-even)."""
+    the split (both to 1 decimal, half-even).  Above ``max_classes`` classes nothing is
+    reported."""
     cells = split.groupBy(SPLIT_COL, col(target)).agg(F.count(F.lit(1)).alias("class_rows"))
+    if max_classes is not None:
+        classes = F.size(F.collect_set(col(target)).over(Window.partitionBy()))
+        cells = cells.where(classes <= max_classes)
     # One row per (split, class): the windows are bounded by that small table.
     per_split = Window.partitionBy(SPLIT_COL)
     everything = Window.partitionBy()

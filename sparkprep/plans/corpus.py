@@ -202,8 +202,8 @@ def text_classifier(spark: SparkSession, data_dir: str, kind: str = "logistic_re
     if kind == "logistic_regression":
         from pyspark.ml.classification import LogisticRegression
 
-        est = LogisticRegression(maxIter=200, regParam=1.0 / n_train, elasticNetParam=0.0, standardization=False,
-                                 featuresCol=FEATURES, labelCol=LABEL)
+        est = LogisticRegression(maxIter=200, tol=models.SOLVER_TOL, regParam=1.0 / n_train, elasticNetParam=0.0,
+                                 standardization=False, featuresCol=FEATURES, labelCol=LABEL)
     elif kind == "linear_svm":
         est = models.classifier("linear_svm", n_train, len(classes))
     else:

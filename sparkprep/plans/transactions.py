@@ -487,8 +487,8 @@ def ingest_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel (as stored): rows with both times, the median, 90th and 99th
     percentile of the delay from use to ingestion in hours, and the share over a day."""
     txns = load(spark, data_dir).where(F.col("txn_ts").isNotNull())
-    delay = txns.select("channel", ((F.unix_micros(F.col("ingested_at").cast("timestamp"))
-                                     - F.unix_micros(F.col("txn_ts").cast("timestamp"))) / 3.6e9).alias("hours"))
+    # Zone-less difference, so the session's time zone (and its clock changes) plays no part.
+    delay = txns.select("channel", (F.expr("timestampdiff(MICROSECOND, txn_ts, ingested_at)") / 3.6e9).alias("hours"))
     qs = exact_quantiles(delay, "hours", {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}, ["channel"])
     late = delay.groupBy("channel").agg(F.avg(F.when(F.col("hours") > 24, 1.0).otherwise(0.0)).alias("late_share"))
     return qs.join(late, qs["channel"].eqNullSafe(late["channel"])).select(
@@ -502,3 +502,43 @@ SELECT channel, count(*)::BIGINT AS rows, quantile_cont(hours, 0.5) AS p50_hours
        quantile_cont(hours, 0.99) AS p99_hours, avg(CASE WHEN hours > 24 THEN 1.0 ELSE 0.0 END) AS late_share
 FROM d GROUP BY channel
 """
+
+
+FILL_TIMESTAMPS_SQL = """
+WITH o AS (SELECT txn_id, ingested_at, txn_ts,
+                  last_value(txn_ts IGNORE NULLS) OVER (ORDER BY txn_id, ingested_at
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ff
+           FROM card_txns),
+f AS (SELECT txn_ts AS first_ts FROM card_txns WHERE txn_ts IS NOT NULL ORDER BY txn_id, ingested_at LIMIT 1)
+SELECT txn_id, ingested_at, coalesce(ff, (SELECT first_ts FROM f)) AS txn_ts, txn_ts IS NULL AS filled FROM o
+"""
+
+
+def _top_categories_sql() -> str:
+    cols = ["posted_date", "amount_text", "currency", "channel", "mcc_group", "card_present", "email", "phone", "memo"]
+    text = {c: (f"CASE WHEN {c} THEN 'True' WHEN NOT {c} THEN 'False' END" if c == "card_present" else c) for c in cols}
+    distinct = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {i} AS pos, count(DISTINCT {c}) AS d FROM card_txns" for i, c in enumerate(cols))
+    values = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {text[c]} AS value FROM card_txns" for c in cols)
+    return f"""
+WITH d AS ({distinct}),
+c AS (SELECT column_name FROM d WHERE d <= 15 ORDER BY pos LIMIT 1),
+v AS ({values}),
+n AS (SELECT v.column_name, v.value, count(*)::BIGINT AS rows FROM v JOIN c USING (column_name)
+      WHERE v.value IS NOT NULL GROUP BY ALL)
+SELECT column_name, value, rows, (row_number() OVER (ORDER BY rows DESC, value))::INT AS rank
+FROM n QUALIFY rank <= 15
+"""
+
+
+TOP_CATEGORIES_SQL = _top_categories_sql()
+
+QUALITY_SCORE_RAW_SQL = f"""
+WITH m AS ({_missing_sql_union()}),
+cells AS (SELECT sum(missing) AS missing_cells, any_value(n) AS n FROM m),
+d AS (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM card_txns))
+SELECT 'raw' AS stage, 100.0 * missing_cells / (n * 19) AS missing_pct, 100.0 * (n - distinct_rows) / n AS duplicate_pct,
+       least(100, greatest(0, round_even(100 - (0.6 * 100.0 * missing_cells / (n * 19) + 0.3 * 100.0 * (n - distinct_rows) / n), 0)))::INT AS score
+FROM cells, d
+"""

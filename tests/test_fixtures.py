@@ -250,3 +250,26 @@ def test_quantiles_after_insert_match_numpy(spark):
     for g, arr in data.items():
         assert math.isclose(got[g]["q1"], float(np.percentile(arr, 25)), abs_tol=1e-9)
         assert math.isclose(got[g]["q3"], float(np.percentile(arr, 75)), abs_tol=1e-9)
+
+
+def test_strip_timezones_keeps_wall_clock(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 5, 10, 0),)], "ts timestamp")
+    got = clean.strip_timezones(df, "UTC").first()["ts"]
+    assert got == dt.datetime(2024, 3, 5, 10, 0)
+    assert dict(clean.strip_timezones(df, "UTC").dtypes)["ts"] == "timestamp_ntz"
+
+
+def test_augment_draws_counts_and_sizes(spark):
+    images = spark.createDataFrame([(f"/i/{i}.png",) for i in range(7)], "path string")
+    recipes = spark.createDataFrame([(1, "balanced", 5, 10, 4000), (2, None, 0, 100, 100), (3, "document", 40, 300, 200)],
+                                    "recipe_id int, preset string, augment_count int, out_width int, out_height int")
+    draws = imgops.augment_draws(images, recipes, seed=42)
+    rows = draws.collect()
+    assert len(rows) == 45
+    assert {(r["recipe_id"], r["width"], r["height"]) for r in rows} == {(1, 64, 2048), (3, 300, 200)}
+    assert sorted(r["output_index"] for r in rows if r["recipe_id"] == 3) == list(range(1, 41))
+    again = {(r["recipe_id"], r["output_index"]): r["source_path"] for r in imgops.augment_draws(images.repartition(3), recipes).collect()}
+    assert again == {(r["recipe_id"], r["output_index"]): r["source_path"] for r in rows}
+    empty = spark.createDataFrame([], "path string")
+    with pytest.raises(ValueError):
+        imgops.augment_draws(empty, recipes)

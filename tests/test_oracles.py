@@ -28,6 +28,8 @@ CASES = [
     (scores.misclassified_examples, scores.MISCLASSIFIED_EXAMPLES_SQL),
     (corpus.normalize_text, corpus.NORMALIZE_TEXT_SQL),
     (transactions.ingest_lateness_profile, transactions.INGEST_LATENESS_PROFILE_SQL),
+    (transactions.fill_timestamps, transactions.FILL_TIMESTAMPS_SQL),
+    (transactions.top_categories, transactions.TOP_CATEGORIES_SQL),
 ]
 
 
@@ -51,3 +53,10 @@ def test_latest_transaction_version(spark, data_root):
     got = transactions.latest_transaction_version(spark, data_dir).select("txn_id", "versions", "ingested_at").toPandas()
     want = duck(data_dir).execute(transactions.LATEST_TRANSACTION_VERSION_SQL).df()
     assert_same(got, want[list(got.columns)])
+
+
+def test_quality_score_raw(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = transactions.quality_score(spark, data_dir).where("stage = 'raw'").toPandas()
+    want = duck(data_dir).execute(transactions.QUALITY_SCORE_RAW_SQL).df()
+    assert_same(got, want[list(got.columns)])
