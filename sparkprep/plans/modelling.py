@@ -18,6 +18,7 @@ from ..operators import features, models, split
 from ..operators.models import FEATURES, LABEL, FeaturePrep
 from ..session import output_path, reliable_checkpoint
 from ..sources import sinks
+from . import reuse
 from . import transactions as tx
 
 NUMERIC = ["merchant_id", "account_id", "amount", "installments", "account_age_days", "prior_disputes"]
@@ -29,8 +30,9 @@ PRESETS = {
 
 
 def split_table(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Cleaned, labelled rows with their stratified split, materialised once."""
-    return reliable_checkpoint(tx.split_rows(spark, data_dir, seed))
+    """Cleaned, labelled rows with their stratified split, materialised once per input."""
+    return reuse.once(spark, "split_table", data_dir, (tx.TABLE,), (seed,),
+                      lambda: reliable_checkpoint(tx.split_rows(spark, data_dir, seed)))
 
 
 def prepared(spark: SparkSession, data_dir: str, preset: str = "auto"):
@@ -70,27 +72,33 @@ def fit_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single(spark, data_dir, "gradient_boosting", {})
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, preset: str = "auto") -> DataFrame:
-    """The preset's candidates ranked by validation F1, with the winner marked."""
-    prep, train, valid, _ = prepared(spark, data_dir, preset)
-    table, _ = models.leaderboard(train, valid, PRESETS[preset], len(prep.classes), 3 if preset == "auto" else None)
-    table = reliable_checkpoint(table)
-    train.unpersist()
-    return table
+LEADERBOARD_SCHEMA = "model string, accuracy double, f1 double, rank int, winner boolean, caveat string"
 
 
 def _winner(spark: SparkSession, data_dir: str, preset: str = "auto"):
-    prep, train, valid, test = prepared(spark, data_dir, preset)
-    table, fitted = models.leaderboard(train, valid, PRESETS[preset], len(prep.classes), 3 if preset == "auto" else None)
-    rows = table.collect()
-    win = next((r["model"] for r in rows if r["winner"]), None)
-    return prep, train, valid, test, table, fitted, win
+    """``(prep, leaderboard rows, fitted models, winner)``, fitted once per input."""
+
+    def fit():
+        prep, train, valid, _ = prepared(spark, data_dir, preset)
+        table, fitted = models.leaderboard(train, valid, PRESETS[preset], len(prep.classes),
+                                           3 if preset == "auto" else None)
+        rows = [tuple(r) for r in table.collect()]
+        train.unpersist()
+        win = next((r[0] for r in rows if r[4]), None)
+        return prep, rows, fitted, win
+
+    return reuse.once(spark, "leaderboard", data_dir, (tx.TABLE,), (preset,), fit)
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str, preset: str = "auto") -> DataFrame:
+    """The preset's candidates ranked by validation F1, with the winner marked."""
+    _, rows, _, _ = _winner(spark, data_dir, preset)
+    return spark.createDataFrame(rows, LEADERBOARD_SCHEMA)
 
 
 def key_drivers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The winning model's top five features."""
-    prep, train, _, _, _, fitted, win = _winner(spark, data_dir)
-    train.unpersist()
+    prep, _, fitted, win = _winner(spark, data_dir)
     top = models.key_drivers(fitted[win], prep.feature_names, k) if win else []
     return spark.createDataFrame([(n, w, i + 1) for i, (n, w) in enumerate(top)], "feature string, weight double, rank int")
 
@@ -113,8 +121,7 @@ def refit_and_score(spark: SparkSession, data_dir: str, out: str | None = None,
     write the predictions.  Returns ``(predictions, test metrics, model folder)``."""
     rows = split_table(spark, data_dir)
     categorical = columns_of(rows, "string", exclude=(tx.KEY, tx.TARGET, split.SPLIT_COL))
-    _, train0, _, _, table, _, win = _winner(spark, data_dir, preset)
-    train0.unpersist()
+    _, _, _, win = _winner(spark, data_dir, preset)
     fit_rows = rows.where(F.col(split.SPLIT_COL).isin("train", "validation"))
     prep = models.fit_prep(fit_rows, tx.KEY, tx.TARGET, NUMERIC, categorical, drop_first=(preset == "auto"))
     fit_data = models.persist(prep.apply(fit_rows))

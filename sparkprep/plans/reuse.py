@@ -1,0 +1,53 @@
+"""Reuse of expensive intermediate results within one Spark application.
+
+Several jobs start from the same cleaned table, the same split, or the same fitted
+leaderboard.  Within one application these are computed once per input and kept:
+the tables live in the shared checkpoint folder, the fitted models in memory.  An
+input is identified by its files' paths, sizes and modification times, so a changed
+file is recomputed; when the files cannot be inspected (for example on object
+storage without local paths) nothing is kept.
+"""
+
+from __future__ import annotations
+
+import os
+import threading
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+_STORE: dict = {}
+_LOCK = threading.Lock()
+
+
+def _identity(data_dir: str, tables: tuple[str, ...]):
+    stats = []
+    for name in tables:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        try:
+            st = os.stat(path)
+        except OSError:
+            return None
+        stats.append((os.path.abspath(path), st.st_size, st.st_mtime_ns))
+    return tuple(stats)
+
+
+def once(spark: SparkSession, kind: str, data_dir: str, tables: tuple[str, ...], params: tuple, make: Callable):
+    """``make()`` the first time this (application, kind, input, params) is asked for."""
+    ident = _identity(data_dir, tables)
+    if ident is None:
+        return make()
+    key = (spark.sparkContext.applicationId, kind, ident, params)
+    with _LOCK:
+        if key in _STORE:
+            return _STORE[key]
+    value = make()
+    with _LOCK:
+        _STORE.setdefault(key, value)
+        return _STORE[key]
+
+
+def forget() -> None:
+    """Drop everything kept (for example before re-reading changed inputs in place)."""
+    with _LOCK:
+        _STORE.clear()

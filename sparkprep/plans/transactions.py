@@ -17,6 +17,7 @@ from ..operators.quantiles import exact_quantiles
 from ..session import output_path, reliable_checkpoint
 from ..sources import sinks
 from ..sources.tables import read_named
+from . import reuse
 
 TABLE = "card_txns"
 KEY = "txn_id"
@@ -352,8 +353,10 @@ DATE_FORMATS = ["yyyy-MM-dd", "MM/dd/yyyy", "dd MMM yyyy", "yyyy-MM-dd'T'HH:mm:s
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, clean.CleaningStats]:
-    """The cleaned transaction table (not yet written) and its fitted statistics."""
-    return clean.clean_table(load(spark, data_dir), KEY, TARGET, list(ORDER))
+    """The cleaned transaction table (not yet written) and its fitted statistics,
+    computed once per input within the application."""
+    return reuse.once(spark, "cleaned", data_dir, (TABLE,), (),
+                      lambda: clean.clean_table(load(spark, data_dir), KEY, TARGET, list(ORDER)))
 
 
 def clean_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
