@@ -95,3 +95,18 @@ def to_long(df: DataFrame, exprs: dict[str, Column], keep: list[str] | tuple[str
         raise ValueError("to_long needs at least one column")
     pairs = F.array(*[F.struct(F.lit(n).alias(name_col), e.alias(value_col)) for n, e in exprs.items()])
     return df.select(*[col(k) for k in keep], F.inline(pairs))
+
+
+def unique_names(names: list[str], taken: list[str] | tuple[str, ...] = ()) -> list[str]:
+    """Make generated column names unique the way Spark compares them (ignoring case):
+    a repeated name gets ``_2``, ``_3`` ... appended."""
+    seen = {t.lower() for t in taken}
+    out = []
+    for name in names:
+        candidate, n = name, 1
+        while candidate.lower() in seen:
+            n += 1
+            candidate = f"{name}_{n}"
+        seen.add(candidate.lower())
+        out.append(candidate)
+    return out

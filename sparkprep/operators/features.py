@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import clean_numeric, col, columns_of, family, q, to_long
+from ..functions.columns import clean_numeric, col, columns_of, family, q, to_long, unique_names
 
 
 def date_parts(ts: Column) -> dict[str, Column]:
@@ -143,12 +143,13 @@ def one_hot_levels(df: DataFrame, cols: list[str], max_levels: int = 100, drop_f
 def encode_one_hot(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
     """Apply a fitted one-hot encoding: each ``(column, level)`` becomes a 0/1 column
     ``<column>_<level>``; the source columns are dropped.  One projection."""
-    keep = [col(c) for c in df.columns if c not in levels]
-    ind = []
-    for c, lv in levels.items():
-        for level in lv:
-            ind.append(F.when(col(c) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"{c}_{level}"))
-    return df.select(*keep, *ind)
+    kept = [c for c in df.columns if c not in levels]
+    pairs = [(c, level) for c, lv in levels.items() for level in lv]
+    # Levels such as ``USD`` and ``usd`` would collide: Spark compares names ignoring case.
+    names = unique_names([f"{c}_{level}" for c, level in pairs], kept)
+    ind = [F.when(col(c) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)).alias(name)
+           for (c, level), name in zip(pairs, names)]
+    return df.select(*[col(c) for c in kept], *ind)
 
 
 def fit_scaler(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:

@@ -29,7 +29,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import col
+from ..functions.columns import col, unique_names
 from . import metrics
 from .features import encode_one_hot, fit_scaler
 
@@ -58,7 +58,7 @@ class FeaturePrep:
 
     @property
     def feature_names(self) -> list[str]:
-        return list(self.numeric) + [f"{c}_{lv}" for c, lvs in self.levels.items() for lv in lvs]
+        return unique_names(list(self.numeric) + [f"{c}_{lv}" for c, lvs in self.levels.items() for lv in lvs])
 
     def apply(self, df: DataFrame) -> DataFrame:
         """``key, target, label, features``; unknown levels give all-zero indicators and

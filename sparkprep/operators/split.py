@@ -95,7 +95,7 @@ def split_summary(split: DataFrame, target: str, max_classes: int | None = 15) -
     cells = split.groupBy(SPLIT_COL, col(target)).agg(F.count(F.lit(1)).alias("class_rows"))
     if max_classes is not None:
         classes = F.size(F.collect_set(col(target)).over(Window.partitionBy()))
-        cells = cells.where(classes <= max_classes)
+        cells = cells.withColumn("_classes", classes).where(F.col("_classes") <= max_classes).drop("_classes")
     # One row per (split, class): the windows are bounded by that small table.
     per_split = Window.partitionBy(SPLIT_COL)
     everything = Window.partitionBy()

@@ -273,3 +273,19 @@ def test_augment_draws_counts_and_sizes(spark):
     empty = spark.createDataFrame([], "path string")
     with pytest.raises(ValueError):
         imgops.augment_draws(empty, recipes)
+
+
+def test_split_summary_and_class_limit(spark):
+    rows = [(i, i % 2, "train" if i % 10 < 7 else ("validation" if i % 10 < 9 else "test")) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, y int, split string")
+    got = {(r["split"], r["y"]): (r["split_rows"], r["class_pct"]) for r in split.split_summary(df, "y").collect()}
+    assert got[("train", 0)] == (140, 57.1)
+    many = spark.createDataFrame([(i, i % 16, "train") for i in range(64)], "id long, y int, split string")
+    assert split.split_summary(many, "y").count() == 0
+
+
+def test_one_hot_names_unique_ignoring_case(spark):
+    df = spark.createDataFrame([("USD",), ("usd",), ("EUR",)], "currency string")
+    out = features.encode_one_hot(df, {"currency": ["EUR", "USD", "usd"]})
+    assert out.columns == ["currency_EUR", "currency_USD", "currency_usd_2"]
+    assert out.count() == 3
