@@ -199,10 +199,25 @@ def batch_predict(spark: SparkSession, data_dir: str, model_path: str | None = N
 # Regression and clustering
 
 
-def _regression_frames(spark: SparkSession, data_dir: str, feature_cols: list[str], seed: int = 42):
+def _regression_frames(spark: SparkSession, data_dir: str, feature_cols: list[str], seed: int = 42,
+                       encoded: bool = False):
+    """Train and validation feature tables for predicting ``amount`` on a random
+    70/15/15 split of the cleaned table; with ``encoded`` the one-hot levels of the text
+    columns (fitted on train) join the numeric features."""
     table, _ = tx.cleaned(spark, data_dir)
-    rows = reliable_checkpoint(split.three_way(table, [], seed))
-    prep = FeaturePrep(tx.KEY, "amount", feature_cols, {}, {}, [])
+    rows = reuse.once(spark, "regression_split", data_dir, (tx.TABLE,), (seed,),
+                      lambda: reliable_checkpoint(split.three_way(table, [], seed)))
+    levels: dict[str, list[str]] = {}
+    if encoded:
+        # Categorical text columns only: those with at most 100 distinct values on train.
+        # Near-unique text (memos, e-mails, phones) would add hundreds of identifier-like
+        # indicators that every split of every tree has to scan.
+        categorical = columns_of(rows, "string", exclude=(tx.KEY, tx.TARGET, split.SPLIT_COL))
+        train_rows = rows.where(F.col(split.SPLIT_COL) == "train")
+        sizes = train_rows.agg(*[F.approx_count_distinct(c).alias(c) for c in categorical]).first()
+        narrow = [c for c in categorical if sizes[c] <= 100]
+        levels = models.fit_prep(train_rows, tx.KEY, "amount", [], narrow, scale=False).levels
+    prep = FeaturePrep(tx.KEY, "amount", feature_cols, levels, {}, [])
 
     def frame(s: str) -> DataFrame:
         part = rows.where(F.col(split.SPLIT_COL) == s)
@@ -227,8 +242,10 @@ def _regression_features(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def fit_forest_regressor(spark: SparkSession, data_dir: str, trees: int = 300) -> DataFrame:
-    """Random forest regression of amount (all features at each split) on validation."""
-    _, train, valid = _regression_frames(spark, data_dir, _regression_features(spark, data_dir))
+    """Random forest regression of amount on the numeric features and the one-hot
+    levels of categorical text columns (all features considered at each split),
+    scored on validation."""
+    _, train, valid = _regression_frames(spark, data_dir, _regression_features(spark, data_dir), encoded=True)
     model = models.fit_forest_regressor(models.persist(train), trees)
     res = models.regression_scores(model.transform(valid))
     return spark.createDataFrame([("random_forest", res["r2"], res["rmse"], res["mae"])],
@@ -236,8 +253,9 @@ def fit_forest_regressor(spark: SparkSession, data_dir: str, trees: int = 300) -
 
 
 def fit_boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gradient-boosted regression of amount (100 stages of depth 3) on validation."""
-    _, train, valid = _regression_frames(spark, data_dir, _regression_features(spark, data_dir))
+    """Gradient-boosted regression of amount (100 stages of depth 3) on the numeric
+    features and the one-hot levels of categorical text columns, scored on validation."""
+    _, train, valid = _regression_frames(spark, data_dir, _regression_features(spark, data_dir), encoded=True)
     model = models.fit_boosted_regressor(models.persist(train))
     res = models.regression_scores(model.transform(valid))
     return spark.createDataFrame([("gradient_boosting", res["r2"], res["rmse"], res["mae"])],
