@@ -12,9 +12,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.columns import clean_numeric, col, columns_of, family, q, to_long, unique_names
+from ..functions.columns import clean_numeric, col, columns_of, to_long, unique_names
 
 
 def date_parts(ts: Column) -> dict[str, Column]:

@@ -31,13 +31,13 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import col, unique_names
 from . import metrics
-from .features import encode_one_hot, fit_scaler
+from .features import fit_scaler
 
 FEATURES = "features"
 LABEL = "label"
 TREE_DEPTH = 10
-# Convergence tolerance of the linear solvers (the usual default of the original's
-# library); the iteration counts stay upper bounds.
+# Convergence tolerance of the linear solvers (a common default for these solvers);
+# the iteration counts stay upper bounds.
 SOLVER_TOL = 1e-4
 # Forest training knobs that change speed, not the model: more tree nodes split per
 # pass over the data, and node ids cached between passes.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import columns_of
 from ..operators import features, models, split
-from ..operators.models import FEATURES, LABEL, FeaturePrep
+from ..operators.models import LABEL, FeaturePrep
 from ..session import output_path, reliable_checkpoint
 from ..sources import sinks
 from . import reuse
