@@ -545,3 +545,53 @@ SELECT 'raw' AS stage, 100.0 * missing_cells / (n * 19) AS missing_pct, 100.0 *
        least(100, greatest(0, round_even(100 - (0.6 * 100.0 * missing_cells / (n * 19) + 0.3 * 100.0 * (n - distinct_rows) / n), 0)))::INT AS score
 FROM cells, d
 """
+
+
+def _clean_table_sql() -> str:
+    numeric = ["merchant_id", "account_id", "amount", "installments", "account_age_days", "prior_disputes"]
+    texts = ["posted_date", "amount_text", "currency", "channel", "mcc_group", "card_present", "email", "phone", "memo"]
+    space = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+    num_val = {c: (f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c == "amount" else f"{c}::DOUBLE") for c in numeric}
+    txt_val = {c: (f"CASE WHEN {c} THEN 'True' WHEN NOT {c} THEN 'False' END" if c == "card_present" else c) for c in texts}
+    medians = ", ".join(f"quantile_cont({num_val[c]}, 0.5) AS m_{c}" for c in numeric)
+    modes = ", ".join(
+        f"(SELECT v FROM (SELECT {txt_val[c]} AS v, count(*) AS n FROM d WHERE {c} IS NOT NULL GROUP BY 1) "
+        f"ORDER BY n DESC, v LIMIT 1) AS mode_{c}" for c in texts)
+    imputed = ", ".join(f"coalesce({num_val[c]}, m_{c}) AS i_{c}" for c in numeric)
+    fences = ", ".join(f"quantile_cont(i_{c}, 0.25) AS q1_{c}, quantile_cont(i_{c}, 0.75) AS q3_{c}" for c in numeric)
+
+    def capped(c: str) -> str:
+        v, lo, hi = f"i_{c}", f"q1_{c} - 1.5 * (q3_{c} - q1_{c})", f"q3_{c} + 1.5 * (q3_{c} - q1_{c})"
+        return (f"CASE WHEN q3_{c} - q1_{c} = 0 OR {v} IS NULL THEN {v} WHEN {v} < {lo} THEN {lo} "
+                f"WHEN {v} > {hi} THEN {hi} ELSE {v} END AS {c}")
+
+    def trimmed(c: str) -> str:
+        return f"regexp_replace(coalesce({txt_val[c]}, mode_{c}, 'Unknown'), '^{space}+|{space}+$', '', 'g') AS {c}"
+
+    def filled(c: str) -> str:
+        return (f"coalesce(last_value({c} IGNORE NULLS) OVER (ORDER BY txn_id, ingested_at ROWS BETWEEN UNBOUNDED "
+                f"PRECEDING AND CURRENT ROW), (SELECT {c} FROM d WHERE {c} IS NOT NULL ORDER BY txn_id, ingested_at LIMIT 1)) AS {c}")
+
+    order = ["txn_id", "merchant_id", "account_id", "txn_ts", "ingested_at", "posted_date", "amount", "amount_text",
+             "currency", "channel", "mcc_group", "card_present", "installments", "account_age_days", "prior_disputes",
+             "email", "phone", "memo", "is_fraud"]
+    out = []
+    for c in order:
+        if c in numeric:
+            out.append(capped(c))
+        elif c in texts:
+            out.append(trimmed(c))
+        elif c in ("txn_ts", "ingested_at"):
+            out.append(filled(c))
+        else:
+            out.append(c)
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM card_txns),
+s AS (SELECT {medians}, {modes} FROM d),
+i AS (SELECT d.*, s.*, {imputed} FROM d, s),
+f AS (SELECT {fences} FROM i)
+SELECT {", ".join(out)} FROM i, f
+"""
+
+
+CLEAN_TABLE_SQL = _clean_table_sql()

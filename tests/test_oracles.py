@@ -60,3 +60,10 @@ def test_quality_score_raw(spark, data_root):
     got = transactions.quality_score(spark, data_dir).where("stage = 'raw'").toPandas()
     want = duck(data_dir).execute(transactions.QUALITY_SCORE_RAW_SQL).df()
     assert_same(got, want[list(got.columns)])
+
+
+def test_clean_table(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = transactions.clean_table(spark, data_dir).toPandas()
+    want = duck(data_dir).execute(transactions.CLEAN_TABLE_SQL).df()
+    assert_same(got, want[list(got.columns)])
