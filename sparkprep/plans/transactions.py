@@ -595,3 +595,35 @@ SELECT {", ".join(out)} FROM i, f
 
 
 CLEAN_TABLE_SQL = _clean_table_sql()
+
+
+def _cleaning_metrics_sql() -> str:
+    numeric = ["merchant_id", "account_id", "amount", "installments", "account_age_days", "prior_disputes"]
+    texts = ["posted_date", "amount_text", "currency", "channel", "mcc_group", "card_present", "email", "phone", "memo"]
+    stamps = ["txn_ts", "ingested_at"]
+    num_val = {c: (f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c == "amount" else f"{c}::DOUBLE") for c in numeric}
+    medians = ", ".join(f"quantile_cont({num_val[c]}, 0.5) AS m_{c}" for c in numeric)
+    imputed = ", ".join(f"coalesce({num_val[c]}, m_{c}) AS i_{c}" for c in numeric)
+    fences = ", ".join(f"quantile_cont(i_{c}, 0.25) AS q1_{c}, quantile_cont(i_{c}, 0.75) AS q3_{c}" for c in numeric)
+    filled = " + ".join(
+        [f"(CASE WHEN count({num_val[c]}) > 0 THEN count(*) - count({num_val[c]}) ELSE 0 END)" for c in numeric]
+        + [f"(count(*) - count({c}))" for c in texts]
+        + [f"(CASE WHEN count({c}) > 0 THEN count(*) - count({c}) ELSE 0 END)" for c in stamps])
+    capped = " + ".join(
+        f"count(*) FILTER (WHERE q3_{c} - q1_{c} <> 0 AND (i_{c} < q1_{c} - 1.5 * (q3_{c} - q1_{c}) "
+        f"OR i_{c} > q3_{c} + 1.5 * (q3_{c} - q1_{c})))" for c in numeric)
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM card_txns),
+s AS (SELECT {medians} FROM d),
+i AS (SELECT d.*, s.*, {imputed} FROM d, s),
+f AS (SELECT {fences} FROM i),
+fill AS (SELECT ({filled})::BIGINT AS cells_filled FROM d),
+cap AS (SELECT ({capped})::BIGINT AS cells_capped FROM i, f)
+SELECT (SELECT count(*) FROM card_txns)::BIGINT AS rows_in, (SELECT count(*) FROM d)::BIGINT AS rows_kept,
+       ((SELECT count(*) FROM card_txns) - (SELECT count(*) FROM d))::BIGINT AS duplicates_removed,
+       cells_filled, cells_capped, {len(texts)} AS strings_normalised
+FROM fill, cap
+"""
+
+
+CLEANING_METRICS_SQL = _cleaning_metrics_sql()

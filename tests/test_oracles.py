@@ -30,6 +30,7 @@ CASES = [
     (transactions.ingest_lateness_profile, transactions.INGEST_LATENESS_PROFILE_SQL),
     (transactions.fill_timestamps, transactions.FILL_TIMESTAMPS_SQL),
     (transactions.top_categories, transactions.TOP_CATEGORIES_SQL),
+    (transactions.cleaning_metrics, transactions.CLEANING_METRICS_SQL),
 ]
 
 
