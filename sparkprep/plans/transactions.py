@@ -627,3 +627,21 @@ FROM fill, cap
 
 
 CLEANING_METRICS_SQL = _cleaning_metrics_sql()
+
+
+def _quality_sql(relation: str, stage: str) -> str:
+    cols = ["txn_id", "merchant_id", "account_id", "txn_ts", "ingested_at", "posted_date", "amount", "amount_text",
+            "currency", "channel", "mcc_group", "card_present", "installments", "account_age_days", "prior_disputes",
+            "email", "phone", "memo", "is_fraud"]
+    nulls = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c}))" if c == "amount" else f"(count(*) - count({c}))"
+                       for c in cols)
+    return f"""
+SELECT '{stage}' AS stage, 100.0 * cells / (n * 19) AS missing_pct, 100.0 * (n - k) / n AS duplicate_pct,
+       least(100, greatest(0, round_even(100 - (0.6 * 100.0 * cells / (n * 19) + 0.3 * 100.0 * (n - k) / n), 0)))::INT AS score
+FROM (SELECT ({nulls}) AS cells, count(*) AS n FROM {relation}),
+     (SELECT count(*) AS k FROM (SELECT DISTINCT * FROM {relation}))
+"""
+
+
+QUALITY_SCORE_SQL = (f"WITH cleaned AS ({CLEAN_TABLE_SQL}) " + _quality_sql("card_txns", "raw")
+                     + " UNION ALL " + _quality_sql("cleaned", "cleaned"))

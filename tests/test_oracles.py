@@ -31,6 +31,7 @@ CASES = [
     (transactions.fill_timestamps, transactions.FILL_TIMESTAMPS_SQL),
     (transactions.top_categories, transactions.TOP_CATEGORIES_SQL),
     (transactions.cleaning_metrics, transactions.CLEANING_METRICS_SQL),
+    (transactions.quality_score, transactions.QUALITY_SCORE_SQL),
 ]
 
 
