@@ -645,3 +645,19 @@ FROM (SELECT ({nulls}) AS cells, count(*) AS n FROM {relation}),
 
 QUALITY_SCORE_SQL = (f"WITH cleaned AS ({CLEAN_TABLE_SQL}) " + _quality_sql("card_txns", "raw")
                      + " UNION ALL " + _quality_sql("cleaned", "cleaned"))
+
+
+def _one_hot_levels_sql() -> str:
+    texts = ["posted_date", "amount_text", "currency", "channel", "mcc_group", "card_present", "email", "phone", "memo"]
+    values = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS level FROM cleaned" for c in texts)
+    return f"""
+WITH cleaned AS ({CLEAN_TABLE_SQL}),
+v AS ({values}),
+n AS (SELECT column_name, level, count(*)::BIGINT AS rows FROM v WHERE level IS NOT NULL GROUP BY ALL),
+top AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, level) <= 100)
+SELECT column_name, level, column_name || '_' || level AS indicator, rows FROM top
+QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY level) > 1
+"""
+
+
+ONE_HOT_LEVELS_SQL = _one_hot_levels_sql()

@@ -32,6 +32,7 @@ CASES = [
     (transactions.top_categories, transactions.TOP_CATEGORIES_SQL),
     (transactions.cleaning_metrics, transactions.CLEANING_METRICS_SQL),
     (transactions.quality_score, transactions.QUALITY_SCORE_SQL),
+    (transactions.one_hot_levels, transactions.ONE_HOT_LEVELS_SQL),
 ]
 
 
