@@ -70,3 +70,21 @@ def test_clean_table(spark, data_root):
     got = transactions.clean_table(spark, data_dir).toPandas()
     want = duck(data_dir).execute(transactions.CLEAN_TABLE_SQL).df()
     assert_same(got, want[list(got.columns)])
+
+
+def test_split_laws_on_transactions(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    three = transactions.stratified_split(spark, data_dir).groupBy("is_fraud", "split").count().collect()
+    two = transactions.holdout_split(spark, data_dir).groupBy("is_fraud", "split").count().collect()
+    for rows, check in ((three, "three"), (two, "two")):
+        per = {}
+        for r in rows:
+            per.setdefault(r["is_fraud"], {})[r["split"]] = r["count"]
+        for counts in per.values():
+            n = sum(counts.values())
+            if check == "three":
+                held = (3 * n + 9) // 10
+                assert counts.get("test", 0) == (held + 1) // 2
+                assert counts.get("validation", 0) == held - (held + 1) // 2
+            else:
+                assert counts.get("test", 0) == -(-n // 5)
