@@ -267,3 +267,67 @@ def analyze_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     rows += [("tfidf", k, str(v)) for k, v in shape.items()]
     rows += [("classifier", k, None if v is None else str(v)) for k, v in clf.items()]
     return spark.createDataFrame(rows, "section string, metric string, value string")
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the text jobs
+
+# Spark MLlib's English stop-word list (``StopWordsRemover.loadDefaultStopWords("english")``),
+# written out so that the SQL statements below can use it.
+SPARK_ENGLISH_STOP_WORDS = """
+i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she
+her hers herself it its itself they them their theirs themselves what which who whom this that
+these those am is are was were be been being have has had having do does did doing a an the and
+but if or because as until while of at by for with about against between into through during
+before after above below to from up down in out on off over under again further then once here
+there when where why how all any both each few more most other some such no nor not only own
+same so than too very s t can will just don should now i'll you'll he'll she'll we'll they'll
+i'd you'd he'd she'd we'd they'd i'm you're he's she's it's we're they're i've we've you've
+they've isn't aren't wasn't weren't haven't hasn't hadn't don't doesn't didn't won't wouldn't
+shan't shouldn't mustn't can't couldn't cannot could here's how's let's ought that's there's
+what's when's where's who's why's would
+""".split()
+
+
+def _cleaned_corpus_sql() -> str:
+    stop = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in SPARK_ENGLISH_STOP_WORDS) + "]"
+    return f"""
+docs AS (SELECT row_number() OVER () AS rid, complaint_id, body, topic,
+                list_filter(string_split(trim(regexp_replace(lower(coalesce(body, '')), '[^a-z0-9]+', ' ', 'g')), ' '),
+                            lambda t: t <> '' AND NOT list_contains({stop}, t)) AS toks
+         FROM complaint_texts),
+u AS (SELECT rid, unnest(toks) AS tok, generate_subscripts(toks, 1) AS pos FROM docs),
+l AS (SELECT u.rid, list(coalesce(p.lemma, u.tok) ORDER BY u.pos) AS lem
+      FROM u LEFT JOIN lemma_pairs p ON p.form = u.tok GROUP BY u.rid),
+cleaned AS (SELECT docs.complaint_id, docs.body, docs.topic, coalesce(array_to_string(l.lem, ' '), '') AS body_cleaned,
+                   coalesce(l.lem, []::VARCHAR[]) AS words
+            FROM docs LEFT JOIN l USING (rid))"""
+
+
+CORPUS_PREPROCESS_SQL = "WITH " + _cleaned_corpus_sql() + " SELECT complaint_id, body, topic, body_cleaned FROM cleaned"
+
+TOP_WORDS_SQL = "WITH " + _cleaned_corpus_sql() + """,
+w AS (SELECT unnest(words) AS word FROM cleaned)
+SELECT word, count(*)::BIGINT AS count, (row_number() OVER (ORDER BY count(*) DESC, word))::INT AS rank
+FROM w GROUP BY word QUALIFY rank <= 10
+"""
+
+TOP_BIGRAMS_SQL = "WITH " + _cleaned_corpus_sql() + """,
+b AS (SELECT words[i] || ' ' || words[i + 1] AS bigram
+      FROM (SELECT words, unnest(generate_series(1, len(words) - 1)) AS i FROM cleaned WHERE len(words) >= 2))
+SELECT bigram, count(*)::BIGINT AS count, (row_number() OVER (ORDER BY count(*) DESC, bigram))::INT AS rank
+FROM b GROUP BY bigram QUALIFY rank <= 10
+"""
+
+LENGTH_BUCKETS_SQL = "WITH " + _cleaned_corpus_sql() + """
+SELECT 'short' AS bucket, count(*) FILTER (WHERE len(words) <= 20)::BIGINT AS documents FROM cleaned
+UNION ALL SELECT 'medium', count(*) FILTER (WHERE len(words) > 20 AND len(words) <= 100)::BIGINT FROM cleaned
+UNION ALL SELECT 'long', count(*) FILTER (WHERE len(words) > 100)::BIGINT FROM cleaned
+"""
+
+CORPUS_STATS_SQL = "WITH " + _cleaned_corpus_sql() + """
+SELECT count(*)::BIGINT AS documents, count(*) FILTER (WHERE len(words) = 0)::BIGINT AS empty_documents,
+       avg(len(words)) AS mean_words, quantile_cont(len(words), 0.5) AS median_words,
+       (SELECT count(DISTINCT w) FROM (SELECT unnest(words) AS w FROM cleaned))::BIGINT AS vocabulary
+FROM cleaned
+"""

@@ -33,6 +33,11 @@ CASES = [
     (transactions.cleaning_metrics, transactions.CLEANING_METRICS_SQL),
     (transactions.quality_score, transactions.QUALITY_SCORE_SQL),
     (transactions.one_hot_levels, transactions.ONE_HOT_LEVELS_SQL),
+    (corpus.corpus_preprocess, corpus.CORPUS_PREPROCESS_SQL),
+    (corpus.top_words, corpus.TOP_WORDS_SQL),
+    (corpus.top_bigrams, corpus.TOP_BIGRAMS_SQL),
+    (corpus.length_buckets, corpus.LENGTH_BUCKETS_SQL),
+    (corpus.corpus_stats, corpus.CORPUS_STATS_SQL),
 ]
 
 
@@ -88,3 +93,9 @@ def test_split_laws_on_transactions(spark, data_root):
                 assert counts.get("validation", 0) == held - (held + 1) // 2
             else:
                 assert counts.get("test", 0) == -(-n // 5)
+
+
+def test_stop_word_list_is_sparks(spark):
+    from pyspark.ml.feature import StopWordsRemover
+
+    assert corpus.SPARK_ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
