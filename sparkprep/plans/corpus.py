@@ -299,7 +299,7 @@ docs AS (SELECT row_number() OVER () AS rid, complaint_id, body, topic,
 u AS (SELECT rid, unnest(toks) AS tok, generate_subscripts(toks, 1) AS pos FROM docs),
 l AS (SELECT u.rid, list(coalesce(p.lemma, u.tok) ORDER BY u.pos) AS lem
       FROM u LEFT JOIN lemma_pairs p ON p.form = u.tok GROUP BY u.rid),
-cleaned AS (SELECT docs.complaint_id, docs.body, docs.topic, coalesce(array_to_string(l.lem, ' '), '') AS body_cleaned,
+cleaned AS (SELECT docs.rid, docs.complaint_id, docs.body, docs.topic, coalesce(array_to_string(l.lem, ' '), '') AS body_cleaned,
                    coalesce(l.lem, []::VARCHAR[]) AS words
             FROM docs LEFT JOIN l USING (rid))"""
 
@@ -331,3 +331,40 @@ SELECT count(*)::BIGINT AS documents, count(*) FILTER (WHERE len(words) = 0)::BI
        (SELECT count(DISTINCT w) FROM (SELECT unnest(words) AS w FROM cleaned))::BIGINT AS vocabulary
 FROM cleaned
 """
+
+
+def _tfidf_sql() -> str:
+    return "WITH " + _cleaned_corpus_sql() + """,
+tok AS (SELECT rid, complaint_id, regexp_extract_all(body_cleaned, '[a-z0-9]{2,}') AS t FROM cleaned),
+terms AS (SELECT rid, complaint_id, unnest(t) AS term FROM tok
+          UNION ALL
+          SELECT rid, complaint_id, t[i] || ' ' || t[i + 1]
+          FROM (SELECT rid, complaint_id, t, unnest(generate_series(1, len(t) - 1)) AS i FROM tok WHERE len(t) >= 2)),
+per AS (SELECT rid, complaint_id, term, count(*) AS c FROM terms GROUP BY ALL),
+st AS (SELECT term, count(*) AS df, sum(c) AS cnt FROM per GROUP BY term),
+vocab AS (SELECT term, df::BIGINT AS df, cnt::BIGINT AS count,
+                 (row_number() OVER (ORDER BY term) - 1)::INT AS index
+          FROM (SELECT * FROM st ORDER BY cnt DESC, term LIMIT 5000)),
+n AS (SELECT count(*) AS docs FROM cleaned),
+idf AS (SELECT term, ln((1 + docs) / (1 + df)) + 1 AS idf FROM vocab, n),
+w AS (SELECT per.rid, per.complaint_id, per.term, per.c * idf.idf AS w FROM per JOIN idf USING (term)),
+weights AS (SELECT rid, complaint_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY rid)) AS weight FROM w)"""
+
+
+NGRAM_VOCABULARY_SQL = _tfidf_sql() + " SELECT term, df, count, index FROM vocab"
+
+TFIDF_WEIGHTS_SQL = _tfidf_sql() + " SELECT complaint_id, term, weight FROM weights"
+
+TFIDF_SUMMARY_SQL = _tfidf_sql() + """
+SELECT docs::BIGINT AS documents, (SELECT count(*) FROM vocab)::BIGINT AS features,
+       (SELECT count(*) FROM weights)::BIGINT AS nonzeros,
+       CASE WHEN docs * (SELECT count(*) FROM vocab) = 0 THEN 1.0
+            ELSE 1 - (SELECT count(*) FROM weights) / (docs * (SELECT count(*) FROM vocab)) END AS sparsity
+FROM n
+"""
+
+TOP_TFIDF_TERMS_SQL = _tfidf_sql() + """
+SELECT term, mean_weight, (row_number() OVER (ORDER BY mean_weight DESC, term))::INT AS rank
+FROM (SELECT term, round_even(sum(weight) / any_value(docs), 6) AS mean_weight FROM weights, n GROUP BY term)
+QUALIFY rank <= 20
+"""

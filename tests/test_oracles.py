@@ -38,6 +38,10 @@ CASES = [
     (corpus.top_bigrams, corpus.TOP_BIGRAMS_SQL),
     (corpus.length_buckets, corpus.LENGTH_BUCKETS_SQL),
     (corpus.corpus_stats, corpus.CORPUS_STATS_SQL),
+    (corpus.ngram_vocabulary, corpus.NGRAM_VOCABULARY_SQL),
+    (corpus.tfidf_weights, corpus.TFIDF_WEIGHTS_SQL),
+    (corpus.tfidf_summary, corpus.TFIDF_SUMMARY_SQL),
+    (corpus.top_tfidf_terms, corpus.TOP_TFIDF_TERMS_SQL),
 ]
 
 
