@@ -42,6 +42,7 @@ CASES = [
     (corpus.tfidf_weights, corpus.TFIDF_WEIGHTS_SQL),
     (corpus.tfidf_summary, corpus.TFIDF_SUMMARY_SQL),
     (corpus.top_tfidf_terms, corpus.TOP_TFIDF_TERMS_SQL),
+    (web.page_metadata, web.PAGE_METADATA_SQL),
 ]
 
 
