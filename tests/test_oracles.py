@@ -44,6 +44,7 @@ CASES = [
     (corpus.top_tfidf_terms, corpus.TOP_TFIDF_TERMS_SQL),
     (web.page_metadata, web.PAGE_METADATA_SQL),
     (web.latest_page_per_url, web.LATEST_PAGE_WITH_TITLE_SQL),
+    (web.insight_rows, web.INSIGHT_ROWS_SQL),
 ]
 
 
