@@ -368,3 +368,10 @@ SELECT term, mean_weight, (row_number() OVER (ORDER BY mean_weight DESC, term)):
 FROM (SELECT term, round_even(sum(weight) / any_value(docs), 6) AS mean_weight FROM weights, n GROUP BY term)
 QUALIFY rank <= 20
 """
+
+
+REMOVE_STOPWORDS_SQL = "WITH " + _cleaned_corpus_sql() + " SELECT complaint_id, toks AS tokens FROM docs"
+
+LEMMATIZE_TOKENS_SQL = "WITH " + _cleaned_corpus_sql() + """
+SELECT complaint_id, words AS tokens, body_cleaned AS cleaned FROM cleaned
+"""

@@ -18,7 +18,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _sorted(df: pd.DataFrame) -> pd.DataFrame:
-    return df.sort_values(list(df.columns), key=lambda s: s.astype(str), na_position="first").reset_index(drop=True)
+    return df.sort_values(list(df.columns), key=lambda s: s.map(_text).astype(str), na_position="first").reset_index(drop=True)
 
 
 def assert_same(spark_df: pd.DataFrame, oracle: pd.DataFrame, rtol: float = 1e-6, atol: float = 1e-9) -> None:
@@ -34,6 +34,13 @@ def assert_same(spark_df: pd.DataFrame, oracle: pd.DataFrame, rtol: float = 1e-6
             ok = ~np.isnan(xf)
             assert np.allclose(xf[ok], yf[ok], rtol=rtol, atol=atol), c
         else:
-            xs = x.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v))
-            ys = y.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v))
+            xs, ys = x.map(_text), y.map(_text)
             assert list(xs) == list(ys), c
+
+
+def _text(v):
+    if v is None or (isinstance(v, float) and np.isnan(v)):
+        return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return str([_text(e) for e in v])
+    return str(v)

@@ -45,6 +45,8 @@ CASES = [
     (web.page_metadata, web.PAGE_METADATA_SQL),
     (web.latest_page_per_url, web.LATEST_PAGE_WITH_TITLE_SQL),
     (web.insight_rows, web.INSIGHT_ROWS_SQL),
+    (corpus.remove_stopwords, corpus.REMOVE_STOPWORDS_SQL),
+    (corpus.lemmatize_tokens, corpus.LEMMATIZE_TOKENS_SQL),
 ]
 
 
