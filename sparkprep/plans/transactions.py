@@ -661,3 +661,17 @@ QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY level) > 1
 
 
 ONE_HOT_LEVELS_SQL = _one_hot_levels_sql()
+
+
+PREVIEW_ROWS_SQL = """
+SELECT (row_number() OVER (ORDER BY txn_id, ingested_at))::INT AS position,
+       coalesce(txn_id::VARCHAR, 'n/a') AS txn_id, coalesce(merchant_id::VARCHAR, 'n/a') AS merchant_id,
+       coalesce(account_id::VARCHAR, 'n/a') AS account_id,
+       coalesce(strftime(txn_ts, '%Y-%m-%d %H:%M:%S'), 'n/a') AS txn_ts,
+       coalesce(strftime(ingested_at, '%Y-%m-%d %H:%M:%S'), 'n/a') AS ingested_at,
+       coalesce(posted_date, 'n/a') AS posted_date,
+       coalesce(printf('%.4f', CASE WHEN isnan(amount) THEN NULL ELSE amount END), 'n/a') AS amount,
+       coalesce(amount_text, 'n/a') AS amount_text, coalesce(currency, 'n/a') AS currency,
+       coalesce(channel, 'n/a') AS channel
+FROM (SELECT * FROM card_txns ORDER BY txn_id, ingested_at LIMIT 10)
+"""

@@ -47,6 +47,7 @@ CASES = [
     (web.insight_rows, web.INSIGHT_ROWS_SQL),
     (corpus.remove_stopwords, corpus.REMOVE_STOPWORDS_SQL),
     (corpus.lemmatize_tokens, corpus.LEMMATIZE_TOKENS_SQL),
+    (transactions.preview_rows, transactions.PREVIEW_ROWS_SQL),
 ]
 
 
@@ -108,3 +109,24 @@ def test_stop_word_list_is_sparks(spark):
     from pyspark.ml.feature import StopWordsRemover
 
     assert corpus.SPARK_ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
+
+
+def test_seeded_sample_laws(spark, data_root):
+    from sparkprep.operators import profile
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    table = transactions.load(spark, data_dir)
+    a = profile.seeded_sample(table, 500, seed=7)
+    b = profile.seeded_sample(table.repartition(5), 500, seed=7)
+    assert a.count() == 500
+    assert a.exceptAll(table).count() == 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert profile.seeded_sample(table, 10 ** 9).count() == table.count()
+
+
+def test_large_sample_uses_ranks(spark, data_root):
+    from sparkprep.operators import profile
+
+    table = transactions.load(spark, os.path.join(data_root, "sf0.01"))
+    big = profile.seeded_sample(table, 9000, seed=3, top_n_limit=100)
+    assert big.count() == 9000 and big.exceptAll(table).count() == 0
