@@ -289,3 +289,25 @@ def test_one_hot_names_unique_ignoring_case(spark):
     out = features.encode_one_hot(df, {"currency": ["EUR", "USD", "usd"]})
     assert out.columns == ["currency_EUR", "currency_USD", "currency_usd_2"]
     assert out.count() == 3
+
+
+def test_kmeans_laws(spark):
+    from sparkprep.operators import models
+    from sparkprep.operators.models import FeaturePrep
+
+    rng = np.random.default_rng(4)
+    pts = np.vstack([rng.normal(c, 0.3, (40, 2)) for c in ((0, 0), (5, 5), (0, 5))])
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(pts)], "id long, a double, b double")
+    prep = FeaturePrep("id", "id", ["a", "b"], {}, {}, [])
+    feats = prep.apply(df)
+    model = models.fit_kmeans(feats, 3, restarts=3)
+    table = {r["cluster"]: (r["train_rows"], r["centre"]) for r in models.cluster_table(model, feats, ["a", "b"]).collect()}
+    assert sum(n for n, _ in table.values()) == len(pts)
+    assigned = [r["prediction"] for r in model.transform(feats).orderBy("id").collect()]
+    for k, (n, centre) in table.items():
+        members = pts[[i for i, p in enumerate(assigned) if p == k]]
+        assert np.allclose(members.mean(axis=0), centre)
+        dists = np.linalg.norm(pts[:, None, :] - np.array([c for _, c in table.values()])[None], axis=2)
+    keys = list(table)
+    nearest = [keys[j] for j in dists.argmin(axis=1)]
+    assert nearest == assigned
