@@ -6,11 +6,11 @@ and reduce its output to ids, counts and digests that are easy to store and comp
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from sparkprep.llm import bpe, exact_dedup, language, mixing, simhash
+from sparkprep.llm import bpe, exact_dedup, html_text, language, mixing, personal_data, repeats, secrets, simhash, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,52 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     found = exact_dedup.exact_duplicates(docs.withColumn("text_sha256", F.sha2(exact_dedup.normalised(F.col("text")), 256)))
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats in strings of 400 bytes, and a digest of the rest."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _span_list(spans: str) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.expr(f"transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end))"), ",")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document. The first three kinds are counted and digested apart from
+    tokens with a checksum."""
+    found = secrets.scan(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = found.withColumn("base", F.expr("filter(secrets, s -> s.kind <> 'checked')"))
+    count = lambda kind: F.size(F.expr(f"filter(base, s -> s.kind = '{kind}')")).cast("long")
+    return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
+                        F.sha2(_span_list("base"), 256).alias("base_sha256"), _span_list("secrets").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every 20th vector."""
+    vectors = _table(spark, data_dir, "embeddings").where(
+        "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
+    vectors = vectors.select("vec_id", F.expr("transform(embedding, x -> floor(64 * double(x)))").alias("values"))
+    return topk.top_k(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = html_text.main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of what exact rules find, and
+    all spans with those that the boosted trees add."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kinds = [*personal_data.PATTERNS, *personal_data.PROPOSED]
+    names = ", ".join(f"'{k}'" for k in kinds)
+    count = lambda n: F.size(F.expr(f"filter(base, s -> s.kind = {n})")).cast("long")
+    listed = lambda spans: F.array_join(F.expr(f"transform({spans}, s -> concat_ws(':', array({names})[s.kind], s.start, s.end))"), ",")
+    return found.select("doc_id", *(count(n).alias(f"n_{k}") for n, k in enumerate(personal_data.PATTERNS)),
+                        F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
