@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprep.llm.arrow import BATCH_BYTES, blocks, raw_texts
+from sparkprep.session import bound_arrow_batches
 
 # Character classes.
 LETTER, NUMBER, OTHER, SPACE, BLANK, QUOTE, END = range(7)
@@ -239,6 +240,7 @@ def encode(docs: DataFrame, rank_path: str | None = None, text_col: str = "text"
     ordinary text. ``rank_path`` defaults to byte_bpe_50k.tiktoken in $TOKENIZER_DIR.
     Columns named like a result are replaced.
     """
+    bound_arrow_batches(docs.sparkSession, BATCH_BYTES)
     shared = _rank_file(docs.sparkSession, rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     keep = [c for c in docs.columns if c.lower() not in ("ids", "ends", text_col.lower())]
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.llm.arrow import BATCH_BYTES, blocks
-from sparkprep.session import reliable_checkpoint
+from sparkprep.session import bound_arrow_batches, reliable_checkpoint
 
 # Comments, elements whose content is no markup, tags, and text.
 TOKEN = re.compile(
@@ -154,6 +154,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     delete each other. Pages without a marked article and without a neighbour keep all lines.
     Rows that repeat count as copies. A column named ``text`` is replaced.
     """
+    bound_arrow_batches(pages.sparkSession, BATCH_BYTES)
     keep = [c for c in pages.columns if c.lower() not in ("text", html_col.lower())]
     source = pages.select(*keep, F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("_html"))
     source = source.withColumn("_key", F.xxhash64("_html"))

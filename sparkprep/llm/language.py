@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.llm.arrow import BATCH_BYTES, blocks
+from sparkprep.session import bound_arrow_batches
 
 ORDER = 4
 BITS = np.uint64(16)
@@ -221,6 +222,7 @@ def identify(docs: DataFrame, model: Model, id_cols: list[str] | None = None, te
     do. ``score`` compares the language with the others, from 0 to 1. Without any learned
     language every text is ``und``. Columns named like a result are replaced.
     """
+    bound_arrow_batches(docs.sparkSession, BATCH_BYTES)
     results = "lang_pred string, score double, bits double, letters bigint, rejected boolean"
     names = [part.split()[0] for part in results.split(", ")]
     keep = [c for c in id_cols or docs.columns if c.lower() not in names]

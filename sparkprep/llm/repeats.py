@@ -17,12 +17,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkprep.llm.arrow import raw_texts
+from sparkprep.llm.arrow import BATCH_BYTES, raw_texts
 from sparkprep.llm.suffix import common_prefixes, suffix_array
-from sparkprep.session import output_path, reliable_checkpoint
+from sparkprep.session import bound_arrow_batches, output_path, reliable_checkpoint
 
 ANCHOR = 32
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 MIXERS = np.random.default_rng(5).integers(0, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -112,6 +112,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     strings of its runs are hashed one by one and counted across all tasks instead.
     """
     spark = docs.sparkSession
+    bound_arrow_batches(spark, BATCH_BYTES)
     results = ("n_bytes", "removed", "kept")
     keep = [c for c in docs.columns if c.lower() not in (*results, text_col.lower())]
     keyed = docs.select(*keep, F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("_text"))

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkprep.llm.arrow import raw_texts
+from sparkprep.llm.arrow import BATCH_BYTES, raw_texts
+from sparkprep.session import bound_arrow_batches
 
 ASSIGN = re.compile(rb"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
@@ -105,6 +106,7 @@ def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
     access key), ``hex`` (long hexadecimal string) and ``checked`` (token with a valid
     checksum). Null and empty texts have none. A column named ``secrets`` is replaced.
     """
+    bound_arrow_batches(docs.sparkSession, BATCH_BYTES)
     keep = [c for c in docs.columns if c.lower() not in ("secrets", text_col.lower())]
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 

@@ -17,9 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkprep.llm.arrow import raw_texts
+from sparkprep.llm.arrow import BATCH_BYTES, raw_texts
 from sparkprep.llm.graph import connected_components
-from sparkprep.session import reliable_checkpoint
+from sparkprep.session import bound_arrow_batches, reliable_checkpoint
 
 FAN = 16
 PAIRS_AT_ONCE = 1 << 19
@@ -154,6 +154,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     fingerprint 0 and are linked like any other. Equal fingerprints meet before the search,
     so groups of copies cost one code each. Repeated rows come back as often as they occur.
     """
+    bound_arrow_batches(docs.sparkSession, BATCH_BYTES)
     prints = reliable_checkpoint(fingerprints(docs, id_col, text_col, words))
     codes = prints.groupBy("fp").agg(F.min("id").alias("first"))
     parts = connected_components(link_fingerprints(codes, max_bits))
