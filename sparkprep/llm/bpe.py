@@ -255,7 +255,8 @@ def encode(docs: DataFrame, rank_path: str | None = None, text_col: str = "text"
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.ListArray.from_arrays(at, pa.array(tokens)), pa.ListArray.from_arrays(at, pa.array(ends))], [*keep, "ids", "ends"])
 
     source = docs.select(*keep, F.col(text_col).cast("string").alias("_text"))
-    schema = source.select(*keep).schema.add("ids", T.ArrayType(T.IntegerType())).add("ends", T.ArrayType(T.IntegerType()))
+    lists = [T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("ids", "ends")]
+    schema = T.StructType([*source.select(*keep).schema, *lists])
     return source.mapInArrow(run, schema)
 
 
@@ -272,4 +273,4 @@ def decode(encoded: DataFrame, rank_path: str | None = None, ids_col: str = "ids
             values = [b"".join(map(table.__getitem__, x.values.tolist())) if x.is_valid else b"" for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.binary())], [*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(run, encoded.schema.add("decoded", T.BinaryType()))
+    return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())]))

@@ -185,18 +185,19 @@ def estimate(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
 
 
 def train(labelled: DataFrame, docs_per_language: int = 400, max_chars: int = 40_000, seed: int = 7,
-          accepted: float = 0.999, slack_bits: float = 0.5) -> Model:
+          accepted: float = 0.999, slack_bits: float = 1.5) -> Model:
     """A model from (key, text, lang) rows. Rows without text or language are left out.
 
     Learns from a sample: about ``docs_per_language`` texts of up to ``max_chars`` characters
-    in each language, chosen by a hash of ``key``, so its size is bounded. A fifth of the sample
+    in each language, chosen by a hash of ``key``, so its size is bounded. There is one row of
+    counts per language, which every task gets. A fifth of the sample
     is not counted but calibrates the rejection: the limit lets through the share ``accepted``
-    of those texts, with ``slack_bits`` to spare.
+    of those texts, with ``slack_bits`` to spare, which keeps texts of mixed languages.
     """
     usable = labelled.where("lang is not null and text is not null").where(F.length("text").between(1, max_chars))
     share = usable.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count(F.lit(1))).alias("_share"))
     draw = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(1_000_000)) / 1e6
-    sample = usable.withColumn("_draw", draw).join(share, "lang").where("_draw < _share").withColumn("_draw", F.col("_draw") / F.least(F.col("_share"), F.lit(1.0)))
+    sample = usable.withColumn("_draw", draw).join(F.broadcast(share), "lang").where("_draw < _share").withColumn("_draw", F.col("_draw") / F.least(F.col("_share"), F.lit(1.0)))
     rows = count_sequences(sample.where("_draw >= 0.2")).toArrow()
     names = np.array(rows["lang"].to_pylist(), object)
     keys, n = rows["seq"].to_numpy().view(np.uint64), rows["n"].to_numpy()
