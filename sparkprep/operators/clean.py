@@ -275,8 +275,10 @@ def parse_timestamp(c: Column, formats: list[str]) -> Column:
 
 
 def parse_number(c: Column) -> Column:
-    """A number with surrounding whitespace allowed; anything else is null."""
-    return utrim(c).try_cast("double")
+    """A decimal number with surrounding whitespace allowed; anything else is null, type
+    suffixes such as ``12f`` and words such as ``NaN`` included."""
+    text = utrim(c)
+    return F.when(text.rlike(r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def strip_timezones(df: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -516,54 +516,39 @@ def augment_one(img: np.ndarray, width: int, height: int, preset: str, seed: int
     return np.ascontiguousarray(out)
 
 
+# Rendered pixels handed back to Spark at a time.
+AUGMENT_BYTES = 32 * 1024 * 1024
+
+
 def _augment(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["recipe_id", "output_index", "source_path", "width", "height", "data"]
     for batch in it:
-        out = []
+        out, size = [], 0
         for row in batch.itertuples(index=False):
             img = _array(int(row.src_width), int(row.src_height), row.data)
             seed = zlib.crc32(f"{row.seed}:{row.recipe_id}:{row.output_index}".encode())
             res = augment_one(img, int(row.width), int(row.height), row.preset, seed)
             out.append((row.recipe_id, row.output_index, row.source_path, res.shape[1], res.shape[0], res.tobytes()))
-        yield pd.DataFrame(out, columns=["recipe_id", "output_index", "source_path", "width", "height", "data"])
+            size += res.nbytes
+            if size >= AUGMENT_BYTES:
+                yield pd.DataFrame(out, columns=columns)
+                out, size = [], 0
+        yield pd.DataFrame(out, columns=columns)
 
 
-def augment_draws(images: DataFrame, recipes: DataFrame, seed: int = 42, lo: int = 64, hi: int = 2048,
-                  max_recipes: int = 10000) -> DataFrame:
+def augment_draws(images: DataFrame, recipes: DataFrame, seed: int = 42, lo: int = 64, hi: int = 2048) -> DataFrame:
     """One row per (recipe, output index 1..count): a source image drawn with replacement
-    by a seeded hash of (seed, recipe, index), and the clamped output size.
-
-    Output indexes come from a distributed ``spark.range`` per recipe, so even a very
-    large count is generated by many tasks; the recipe table itself is a small settings
-    table (its size is checked)."""
-    spark = images.sparkSession
+    by a seeded hash of (seed, recipe, index), and the clamped output size."""
     n = images.count()
-    settings = recipes.select("recipe_id", "preset", "augment_count", "out_width", "out_height")
-    if settings.count() > max_recipes:
-        raise ValueError(f"more than {max_recipes} recipes")
-    rows = settings.collect()
-    wanted = sum(max(0, r["augment_count"] or 0) for r in rows)
-    if n == 0 and wanted > 0:
+    wanted = recipes.where("augment_count > 0").select(
+        "recipe_id", "preset", *[F.least(F.greatest(F.col(f"out_{side}"), F.lit(lo)), F.lit(hi)).alias(side) for side in ("width", "height")],
+        F.explode(F.sequence(F.lit(1), F.col("augment_count"))).alias("output_index"))
+    if n == 0 and not wanted.isEmpty():
         raise ValueError("no decodable source image to augment")
     # Sources are ranked by a seeded hash of their path in bucketed slices, never in one task.
     ranked = ranked_within(images.select("path"), [], seed, n)
-    parts = []
-    for r in rows:
-        count = max(0, r["augment_count"] or 0)
-        if count == 0:
-            continue
-        width = min(max(r["out_width"], lo), hi)
-        height = min(max(r["out_height"], lo), hi)
-        parts.append(spark.range(1, count + 1).select(
-            F.lit(r["recipe_id"]).cast("int").alias("recipe_id"), F.lit(r["preset"]).cast("string").alias("preset"),
-            F.lit(width).alias("width"), F.lit(height).alias("height"), F.col("id").alias("output_index")))
-    if not parts:
-        return spark.createDataFrame([], "recipe_id int, output_index int, source_path string, width int, height int, "
-                                         "preset string")
-    draws = parts[0]
-    for part in parts[1:]:
-        draws = draws.unionByName(part)
-    draws = draws.withColumn("_want", F.pmod(F.xxhash64(F.lit(f"augment:{seed}"), F.col("recipe_id"),
-                                                        F.col("output_index").cast("int")), F.lit(max(n, 1))))
+    draws = wanted.withColumn("_want", F.pmod(F.xxhash64(F.lit(f"augment:{seed}"), F.col("recipe_id"),
+                                                         F.col("output_index").cast("int")), F.lit(max(n, 1))))
     return draws.join(ranked, F.col("_want") == F.col("_rank")).select(
         F.col("recipe_id").cast("int"), F.col("output_index").cast("int"), F.col("path").alias("source_path"),
         F.col("width").cast("int"), F.col("height").cast("int"), "preset")

@@ -89,7 +89,7 @@ def roc_auc(scored: DataFrame, by: list[str], actual: str = "actual", score: str
     pos, neg = F.coalesce(F.col("positives"), F.lit(0)), F.coalesce(F.col("negatives"), F.lit(0))
     return out.select(
         *by, pos.cast("long").alias("positives"), neg.cast("long").alias("negatives"),
-        F.when((pos > 0) & (neg > 0), F.col("_wins") / (pos * neg)).alias("auc"),
+        F.when((pos > 0) & (neg > 0), F.col("_wins") / (pos.cast("double") * neg)).alias("auc"),
     )
 
 

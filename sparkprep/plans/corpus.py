@@ -179,10 +179,11 @@ def text_classifier(spark: SparkSession, data_dir: str, kind: str = "logistic_re
     from ..operators.models import FEATURES, LABEL
 
     docs = preprocessed(spark, data_dir).where(F.col("topic").isNotNull() & (F.col("topic") != ""))
-    labelled = split.two_way(docs.select(ROW_ID, "complaint_id", "topic", "body_cleaned"), ["topic"], test_size, seed)
+    # The split hashes a row's content only, so the layout of the files has no part in it.
+    labelled = split.two_way(docs.select("complaint_id", "topic", "body_cleaned"), ["topic"], test_size, seed)
     from ..session import reliable_checkpoint
 
-    labelled = reliable_checkpoint(labelled)
+    labelled = reliable_checkpoint(labelled.withColumn(ROW_ID, F.monotonically_increasing_id()))
     classes = sorted(r[0] for r in labelled.select("topic").distinct().collect())
     train = labelled.where(F.col("split") == "train")
     test = labelled.where(F.col("split") == "test")

@@ -202,22 +202,19 @@ def batch_predict(spark: SparkSession, data_dir: str, model_path: str | None = N
 def _regression_frames(spark: SparkSession, data_dir: str, feature_cols: list[str], seed: int = 42,
                        encoded: bool = False):
     """Train and validation feature tables for predicting ``amount`` on a random
-    70/15/15 split of the cleaned table; with ``encoded`` the one-hot levels of the text
-    columns (fitted on train) join the numeric features."""
+    70/15/15 split of the cleaned table.  With ``encoded`` every text column joins the numeric
+    features as the place of its value among the column's 100 most frequent on train, 0 for others."""
     table, _ = tx.cleaned(spark, data_dir)
     rows = reuse.once(spark, "regression_split", data_dir, (tx.TABLE,), (seed,),
                       lambda: reliable_checkpoint(split.three_way(table, [], seed)))
-    levels: dict[str, list[str]] = {}
     if encoded:
-        # Categorical text columns only: those with at most 100 distinct values on train.
-        # Near-unique text (memos, e-mails, phones) would add hundreds of identifier-like
-        # indicators that every split of every tree has to scan.
         categorical = columns_of(rows, "string", exclude=(tx.KEY, tx.TARGET, split.SPLIT_COL))
-        train_rows = rows.where(F.col(split.SPLIT_COL) == "train")
-        sizes = train_rows.agg(*[F.approx_count_distinct(c).alias(c) for c in categorical]).first()
-        narrow = [c for c in categorical if sizes[c] <= 100]
-        levels = models.fit_prep(train_rows, tx.KEY, "amount", [], narrow, scale=False).levels
-    prep = FeaturePrep(tx.KEY, "amount", feature_cols, levels, {}, [])
+        levels = models.fit_prep(rows.where(F.col(split.SPLIT_COL) == "train"), tx.KEY, "amount", [], categorical, scale=False).levels
+        ranks = {f"{c}_level": F.array_position(F.array(*[F.lit(v) for v in values]), F.col(c).cast("string"))
+                 for c, values in levels.items() if values}
+        rows = rows.withColumns(ranks)
+        feature_cols = [*feature_cols, *ranks]
+    prep = FeaturePrep(tx.KEY, "amount", feature_cols, {}, {}, [])
 
     def frame(s: str) -> DataFrame:
         part = rows.where(F.col(split.SPLIT_COL) == s)
@@ -242,9 +239,8 @@ def _regression_features(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def fit_forest_regressor(spark: SparkSession, data_dir: str, trees: int = 300) -> DataFrame:
-    """Random forest regression of amount on the numeric features and the one-hot
-    levels of categorical text columns (all features considered at each split),
-    scored on validation."""
+    """Random forest regression of amount on the numeric features and all encoded text
+    columns (all features considered at each split), scored on validation."""
     _, train, valid = _regression_frames(spark, data_dir, _regression_features(spark, data_dir), encoded=True)
     model = models.fit_forest_regressor(models.persist(train), trees)
     res = models.regression_scores(model.transform(valid))
@@ -254,7 +250,7 @@ def fit_forest_regressor(spark: SparkSession, data_dir: str, trees: int = 300) -
 
 def fit_boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted regression of amount (100 stages of depth 3) on the numeric
-    features and the one-hot levels of categorical text columns, scored on validation."""
+    features and all encoded text columns, scored on validation."""
     _, train, valid = _regression_frames(spark, data_dir, _regression_features(spark, data_dir), encoded=True)
     model = models.fit_boosted_regressor(models.persist(train))
     res = models.regression_scores(model.transform(valid))
@@ -262,31 +258,34 @@ def fit_boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "model string, r2 double, rmse double, mae double")
 
 
-def kmeans_clusters(spark: SparkSession, data_dir: str, restarts: int = 10) -> DataFrame:
-    """k-means of scaled numeric features: cluster sizes and centres on the train split."""
+def _fitted_kmeans(spark: SparkSession, data_dir: str, restarts: int):
+    """The k-means model, and the scaled train and validation rows, all kept until released."""
     table, _ = tx.cleaned(spark, data_dir)
     rows = reliable_checkpoint(split.three_way(table, [], 42))
     train_rows = rows.where(F.col(split.SPLIT_COL) == "train")
     stats = features.fit_scaler(train_rows.select(*[F.col(c).cast("double").alias(c) for c in NUMERIC]), NUMERIC)
     prep = FeaturePrep(tx.KEY, tx.TARGET, NUMERIC, {}, {k: list(v) for k, v in stats.items()}, [])
     train = models.persist(prep.apply(train_rows))
-    n = train.count()
-    model = models.fit_kmeans(train, min(5, n), restarts)
+    model = models.fit_kmeans(train, min(5, train.count()), restarts)
+    return model, train, prep.apply(rows.where(F.col(split.SPLIT_COL) == "validation"))
+
+
+def kmeans_clusters(spark: SparkSession, data_dir: str, restarts: int = 10) -> DataFrame:
+    """k-means of scaled numeric features: cluster sizes and centres on the train split."""
+    model, train, _ = _fitted_kmeans(spark, data_dir, restarts)
     out = reliable_checkpoint(models.cluster_table(model, train, NUMERIC))
     train.unpersist()
     return out
 
 
-def kmeans_silhouette(spark: SparkSession, data_dir: str) -> float | None:
-    """Silhouette (squared Euclidean) of the best k-means model on the validation split."""
-    table, _ = tx.cleaned(spark, data_dir)
-    rows = reliable_checkpoint(split.three_way(table, [], 42))
-    train_rows = rows.where(F.col(split.SPLIT_COL) == "train")
-    stats = features.fit_scaler(train_rows.select(*[F.col(c).cast("double").alias(c) for c in NUMERIC]), NUMERIC)
-    prep = FeaturePrep(tx.KEY, tx.TARGET, NUMERIC, {}, {k: list(v) for k, v in stats.items()}, [])
-    train = prep.apply(train_rows)
-    model = models.fit_kmeans(train, min(5, train.count()))
-    return models.silhouette(model, prep.apply(rows.where(F.col(split.SPLIT_COL) == "validation")))
+def kmeans_silhouette(spark: SparkSession, data_dir: str, restarts: int = 10) -> DataFrame:
+    """How well the k-means clusters separate the validation rows (squared Euclidean): one row
+    with a value from -1 to 1, 0 where there is nothing to compare."""
+    model, train, valid = _fitted_kmeans(spark, data_dir, restarts)
+    rows, score = valid.count(), models.silhouette(model, valid)
+    train.unpersist()
+    return spark.createDataFrame([(len(model.clusterCenters()), rows, round(score or 0.0, 3))],
+                                 "clusters int, validation_rows bigint, silhouette double")
 
 
 # ---------------------------------------------------------------------------

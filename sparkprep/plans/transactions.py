@@ -444,9 +444,11 @@ def oversampled_train(spark: SparkSession, data_dir: str, seed: int = 42) -> tup
     return balanced, shares
 
 
-def oversample_train(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Train rows after drawing minority classes up to the majority size."""
-    balanced, _ = oversampled_train(spark, data_dir, seed)
+def oversample_train(spark: SparkSession, data_dir: str, seed: int = 42, out: str | None = None) -> DataFrame:
+    """Train rows after drawing minority classes up to the majority size.  The class shares
+    before and after are written as a table (``out``)."""
+    balanced, shares = oversampled_train(spark, data_dir, seed)
+    shares.write.mode("overwrite").parquet(out or output_path(spark, "oversample_shares"))
     return balanced.select(KEY, TARGET)
 
 
