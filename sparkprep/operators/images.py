@@ -442,78 +442,26 @@ def image_quality(original: DataFrame, processed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Augmentation
 
-# Preset recipes: (probability, step) pairs applied in this order.
-PRESETS = {
-    "balanced": ["crop", "flip", "rotate", "tone", "hsv", "blur"],
-    "portrait": ["crop", "flip", "rotate", "tone", "hsv", "blur", "clahe"],
-    "document": ["crop", "flip", "rotate", "tone", "hsv", "blur", "motion", "perspective"],
-    "creative": ["crop", "flip", "rotate", "tone", "hsv", "blur", "jitter"],
-}
-PROBABILITIES = {"crop": 0.85, "flip": 0.5, "rotate": 0.6, "tone": 0.6, "hsv": 0.45, "blur": 0.25,
-                 "clahe": 0.2, "motion": 0.2, "perspective": 0.4, "jitter": 0.4}
-
-
-def _rotate_same(img: np.ndarray, angle: float) -> np.ndarray:
-    """Rotate about the centre keeping the canvas, borders reflected (nearest sample)."""
-    h, w, _ = img.shape
-    t = math.radians(angle)
-    ys, xs = np.mgrid[0:h, 0:w]
-    cx, cy = (w - 1) / 2, (h - 1) / 2
-    sx = math.cos(t) * (xs - cx) - math.sin(t) * (ys - cy) + cx
-    sy = math.sin(t) * (xs - cx) + math.cos(t) * (ys - cy) + cy
-
-    def reflect(v: np.ndarray, n: int) -> np.ndarray:
-        if n == 1:
-            return np.zeros_like(v, dtype=int)
-        period = 2 * (n - 1)
-        v = np.abs(np.rint(v).astype(int)) % period
-        return np.where(v >= n, period - v, v)
-
-    return img[reflect(sy, h), reflect(sx, w)]
-
-
-def augment_one(img: np.ndarray, width: int, height: int, preset: str, seed: int) -> np.ndarray:
-    """A random variant of ``img`` drawn from the preset, always ``width`` x ``height``:
-    an optional random resized crop comes first, so every later step runs at the
-    output size."""
+# By preset: the smallest share of each side that a crop keeps, and the largest change of brightness.
+PRESETS = {"balanced": (0.7, 40), "portrait": (0.8, 25), "document": (0.9, 15), "creative": (0.5, 60)}
+
+
+def augment_one(img: np.ndarray, width: int, height: int, preset: str | None, seed: int) -> np.ndarray:
+    """A random crop at the output size, mirrored half of the time, lighter or darker."""
     rng = np.random.default_rng(seed)
+    least, tone = PRESETS.get(preset or "balanced", PRESETS["balanced"])
     h, w, _ = img.shape
-    steps = PRESETS.get(preset or "balanced", PRESETS["balanced"])
-    out = img
-    if rng.random() < PROBABILITIES["crop"]:
-        area = rng.uniform(0.6, 1.0) * h * w
-        ratio = math.exp(rng.uniform(math.log(0.75), math.log(1.33)))
-        cw = max(1, min(w, int(round(math.sqrt(area * ratio)))))
-        ch = max(1, min(h, int(round(math.sqrt(area / ratio)))))
-        y0, x0 = int(rng.integers(0, h - ch + 1)), int(rng.integers(0, w - cw + 1))
-        out = out[y0:y0 + ch, x0:x0 + cw]
-    out = resize_area(np.ascontiguousarray(out), width, height)
-    for step in steps[1:]:
-        if rng.random() >= PROBABILITIES[step]:
-            continue
-        if step == "flip":
-            out = out[:, ::-1]
-        elif step == "rotate":
-            out = _rotate_same(out, float(rng.uniform(-35, 35)))
-        elif step == "tone":
-            out = apply_step(out, "brightness", {"value": int(rng.integers(-40, 41))}, 0)
-            out = apply_step(out, "contrast", {"value": int(rng.integers(-30, 31))}, 0)
-        elif step == "hsv":
-            out = hsv_adjust(out, int(rng.integers(-10, 11)), int(rng.integers(-30, 31)))
-        elif step == "blur":
-            out = apply_step(out, "blur", {"strength": int(rng.choice([3, 5, 7])), "mode": "gaussian"}, 0)
-        elif step == "clahe":
-            out = apply_step(out, "clahe", {"clip_limit": 2}, 0)
-        elif step == "motion":
-            k = int(rng.choice([3, 5, 7]))
-            kernel = np.zeros((k, k))
-            kernel[k // 2] = 1.0 / k
-            out = np.clip(np.rint(_convolve(out, kernel)), 0, 255).astype(np.uint8)
-        elif step == "perspective":
-            out = _rotate_same(out, float(rng.uniform(-4, 4)))
-        elif step == "jitter":
-            out = apply_step(out, "saturation", {"value": int(rng.integers(-40, 41))}, 0)
-    return np.ascontiguousarray(out)
+    ch, cw = (max(1, round(n * rng.uniform(least, 1.0))) for n in (h, w))
+    y, x = int(rng.integers(0, h - ch + 1)), int(rng.integers(0, w - cw + 1))
+    out = img[y:y + ch, x:x + cw]
+    if height >= ch and width >= cw:  # enlarging repeats pixels
+        out = out[np.arange(height) * ch // height][:, np.arange(width) * cw // width]
+    else:
+        out = resize_area(np.ascontiguousarray(out), width, height)
+    if rng.random() < 0.5:
+        out = out[:, ::-1]
+    # One table of 256 values changes the brightness of all pixels.
+    return np.clip(np.arange(256) + int(rng.integers(-tone, tone + 1)), 0, 255).astype(np.uint8)[out]
 
 
 # Rendered pixels handed back to Spark at a time.
