@@ -270,7 +270,8 @@ def decode(encoded: DataFrame, rank_path: str | None = None, ids_col: str = "ids
         table, _ = _tokens_of(shared.value)
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index(ids_col))
-            values = [b"".join(map(table.__getitem__, x.values.tolist())) if x.is_valid else b"" for x in ids]
+            tokens, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy().tolist()
+            values = [b"".join(map(table.__getitem__, tokens[a:b].tolist())) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.binary())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())]))
