@@ -3,12 +3,12 @@ n-gram vocabulary and smoothed TF-IDF.
 
 Documents are processed row by row with built-in array functions (no Python on
 the executors); corpus-wide counts are shuffled aggregations with map-side
-combining, and only bounded tables (a vocabulary of at most ``max_features``
-terms, a size-checked lexicon) are broadcast.
+combining, and only a vocabulary of at most ``max_features`` terms is broadcast.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.ml.feature import StopWordsRemover
@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from ..functions.columns import col
 from .quantiles import exact_quantiles
 
-# Lexicons up to this many entries are applied as an in-plan map; larger ones through
-# a join on exploded tokens.
-LEXICON_MAP_LIMIT = 20000
-
 
 def default_stop_words() -> list[str]:
     """Spark MLlib's built-in English stop-word list."""
@@ -45,39 +41,36 @@ def remove_stop_words(df: DataFrame, tokens: str, out: str, stop_words: list[str
     return remover.transform(df)
 
 
-def lemmatize(df: DataFrame, tokens: str, out: str, lexicon: DataFrame, row_id: str | None = None) -> DataFrame:
+def lemmatize(df: DataFrame, tokens: str, out: str, lexicon: DataFrame) -> DataFrame:
     """Replace every token found in the ``(form, lemma)`` lexicon; order and repeats kept.
 
-    A lexicon of at most ``LEXICON_MAP_LIMIT`` entries (counted first) becomes a map in
-    the plan.  A larger one is joined to the exploded tokens and the documents are
-    rebuilt in position order, which needs a unique ``row_id``.
+    The lexicon is a dictionary of one language's word forms.  It travels with the plan as
+    a hash table: an array of small maps, where a token's hash names the only map that can
+    hold it.  A lookup takes the same time for every size of lexicon and needs no shuffle,
+    so streams and tables are cleaned alike.  Of several lemmas of a form the smallest counts.
     """
-    size = lexicon.count()
-    if size <= LEXICON_MAP_LIMIT:
-        pairs = lexicon.select("form", "lemma").collect()
-        if not pairs:
-            return df.withColumn(out, col(tokens))
-        lex = F.create_map(*[F.lit(v) for r in pairs for v in (r["form"], r["lemma"])])
-        return df.withColumn(out, F.transform(col(tokens), lambda t: F.coalesce(F.element_at(lex, t), t)))
-    if row_id is None:
-        raise ValueError("a lexicon this large needs a unique row_id")
-    exploded = df.select(col(row_id).alias("_rid"), F.posexplode(col(tokens)).alias("_pos", "_tok"))
-    lex = lexicon.select(F.col("form").alias("_tok"), F.col("lemma").alias("_lem"))
-    mapped = exploded.join(lex, "_tok", "left").select(
-        "_rid", F.struct("_pos", F.coalesce("_lem", "_tok").alias("t")).alias("_p"))
-    rebuilt = mapped.groupBy("_rid").agg(F.array_sort(F.collect_list("_p")).alias("_ps")).select(
-        "_rid", F.transform("_ps", lambda p: p["t"]).alias(out))
-    return df.join(rebuilt, col(row_id) == F.col("_rid"), "left").drop("_rid").withColumn(
-        out, F.coalesce(col(out), F.array().cast("array<string>")))
-
-
-def clean_corpus(df: DataFrame, text: str, out: str, lexicon: DataFrame | None, stop_words: list[str],
-                 row_id: str | None = None) -> DataFrame:
+    pairs = (lexicon.where("form is not null and lemma is not null").groupBy("form").agg(F.min("lemma").alias("lemma"))
+             .select("form", "lemma", F.xxhash64("form").alias("hash")).collect())
+    if not pairs:
+        return df.withColumn(out, col(tokens))
+    table: list[dict[str, str]] = [{} for _ in pairs]
+    for form, lemma, number in pairs:
+        table[number % len(table)][form] = lemma
+    slots = F.from_json(F.lit(json.dumps(table, ensure_ascii=False)), "array<map<string,string>>")
+
+    def lemma_of(token: Column) -> Column:
+        slot = F.pmod(F.xxhash64(token), F.lit(len(table))).cast("int")
+        return F.coalesce(F.element_at(F.get(slots, slot), token), token)
+
+    return df.withColumn(out, F.transform(col(tokens), lemma_of))
+
+
+def clean_corpus(df: DataFrame, text: str, out: str, lexicon: DataFrame | None, stop_words: list[str]) -> DataFrame:
     """``out`` = normalised text without stop words, lemmatised, joined by single spaces."""
     staged = df.withColumn("_norm_tokens", words(normalize(col(text))))
     staged = remove_stop_words(staged, "_norm_tokens", "_kept_tokens", stop_words)
     if lexicon is not None:
-        staged = lemmatize(staged, "_kept_tokens", "_lemma_tokens", lexicon, row_id)
+        staged = lemmatize(staged, "_kept_tokens", "_lemma_tokens", lexicon)
     else:
         staged = staged.withColumn("_lemma_tokens", F.col("_kept_tokens"))
     return staged.withColumn(out, F.array_join("_lemma_tokens", " ")).drop("_norm_tokens", "_kept_tokens", "_lemma_tokens")

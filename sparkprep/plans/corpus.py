@@ -34,7 +34,7 @@ def preprocessed(spark: SparkSession, data_dir: str, stop_words: list[str] | Non
     """``_row, complaint_id, body, topic, body_cleaned`` for every corpus row."""
     words = text.default_stop_words() if stop_words is None else stop_words
     docs = complaints(spark, data_dir).select(ROW_ID, "complaint_id", "body", "topic")
-    return text.clean_corpus(docs, "body", "body_cleaned", lexicon(spark, data_dir), words, ROW_ID)
+    return text.clean_corpus(docs, "body", "body_cleaned", lexicon(spark, data_dir), words)
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +58,7 @@ def remove_stopwords(spark: SparkSession, data_dir: str, stop_words: list[str] |
 
 def lemmatize_tokens(spark: SparkSession, data_dir: str, stop_words: list[str] | None = None) -> DataFrame:
     """Tokens replaced by their lexicon lemma, and the cleaned text."""
-    docs = remove_stopwords(spark, data_dir, stop_words).withColumn(ROW_ID, F.monotonically_increasing_id())
-    lem = text.lemmatize(docs, "tokens", "_lem", lexicon(spark, data_dir), ROW_ID)
+    lem = text.lemmatize(remove_stopwords(spark, data_dir, stop_words), "tokens", "_lem", lexicon(spark, data_dir))
     return lem.select("complaint_id", F.col("_lem").alias("tokens"), F.array_join("_lem", " ").alias("cleaned"))
 
 

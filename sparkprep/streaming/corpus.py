@@ -13,7 +13,7 @@ from .sources import drain_to_parquet, file_stream
 
 
 def clean_stream(stream: DataFrame, lexicon: DataFrame, stop_words: list[str]) -> DataFrame:
-    """The stateless cleaning of each arriving row (the lexicon is applied as a map)."""
+    """The stateless cleaning of each arriving row."""
     rows = stream.select("complaint_id", "body", "topic")
     return text.clean_corpus(rows, "body", "body_cleaned", lexicon, stop_words)
 

@@ -183,10 +183,18 @@ def test_tfidf_weights_unigrams(spark):
 def test_lemmatize_keeps_order_and_repeats(spark):
     df = spark.createDataFrame([(1, ["cards", "fee", "cards"]), (2, [])], "id long, t array<string>")
     lex = spark.createDataFrame([("cards", "card")], "form string, lemma string")
-    got = {r["id"]: r["o"] for r in text.lemmatize(df, "t", "o", lex, "id").collect()}
+    got = {r["id"]: r["o"] for r in text.lemmatize(df, "t", "o", lex).collect()}
     assert got == {1: ["card", "fee", "card"], 2: []}
 
 
+def test_lemmatize_with_a_large_lexicon(spark):
+    lex = spark.range(25_000).select(F.concat(F.lit("form"), "id").alias("form"), F.concat(F.lit("lemma"), "id").alias("lemma"))
+    lex = lex.union(spark.createDataFrame([("form7", "zz"), (None, "x"), ('a"\\b', "quote")], "form string, lemma string"))
+    df = spark.range(4000).select("id", F.array(F.concat(F.lit("form"), "id"), F.lit("other"), F.lit('a"\\b')).alias("t"))
+    rows = text.lemmatize(df, "t", "o", lex).collect()
+    assert len(rows) == 4000 and all(r["o"] == [f"lemma{r['id']}", "other", "quote"] for r in rows)
+
+
 def test_page_fixture(spark):
     html = ('<meta name="description" content=" d "><script>x="<p>no"</script><h2>H</h2>'
             '<p>a <b>b</b><p></p><p>c&amp;d</p>')
