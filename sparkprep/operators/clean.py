@@ -6,11 +6,12 @@ whole cleaning is two statistics passes plus one fill pass over the data.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_text, clean_numeric, col, family, q, to_long, utrim
@@ -94,6 +95,13 @@ class CleaningStats:
     fences: dict[str, tuple[float, float] | None] = field(default_factory=dict)
     order: list[str] = field(default_factory=list)
 
+    def save(self, path: str, spark: SparkSession) -> None:
+        spark.createDataFrame([(json.dumps(asdict(self)),)], "cleaning string").coalesce(1).write.text(path)
+
+    @staticmethod
+    def load(path: str, spark: SparkSession) -> CleaningStats:
+        return CleaningStats(**json.loads(spark.read.text(path).first()[0]))
+
 
 def _split_columns(df: DataFrame, key: str | None, target: str | None):
     skip = {c for c in (key, target) if c}

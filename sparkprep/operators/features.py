@@ -99,6 +99,24 @@ def auto_feature_plan(df: DataFrame, exclude: tuple[str, ...] | list[str] = ())
     return spark.createDataFrame(plan, "feature string, source string, transform string")
 
 
+def manual_features(df: DataFrame, exclude: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """The manual preset: all columns of ``df``, then year, month, day and weekday of every
+    timestamp, then ``_squared`` and ``_log1p`` of every numeric column, the new ones included.
+
+    ``_log1p`` is null in every row unless the whole column has no null and no value below 0.
+    """
+    stamps = [c for c in columns_of(df, "timestamp") if c not in exclude]
+    wide = df.select("*", *[date_parts(col(c))[part].alias(f"{c}_{part}") for c in stamps for part in ("year", "month", "day", "dow")])
+    numeric = columns_of(wide, "numeric", exclude=exclude)
+    allowed = log_allowed(wide, numeric, allow_zero=True)
+    added = []
+    for c in numeric:
+        v = clean_numeric(wide, c)
+        log = F.log1p(v) if allowed[c] else F.lit(None).cast("double")
+        added += [(v * v).alias(f"{c}_squared"), log.alias(f"{c}_log1p")]
+    return wide.select("*", *added)
+
+
 def select_by_variance(df: DataFrame, cols: list[str], k: int = 50, fallback: int = 10) -> DataFrame:
     """Columns with sample variance above 0, highest first (name ascending on ties),
     at most ``k``; if none varies, the first ``fallback`` columns in schema order."""

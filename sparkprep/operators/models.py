@@ -241,6 +241,24 @@ def regression_scores(pred: DataFrame) -> dict:
     return {"r2": r["r2"], "rmse": r["rmse"], "mae": r["mae"]}
 
 
+def regression_leaderboard(train: DataFrame, valid: DataFrame, trees: int = 300) -> DataFrame:
+    """Least squares, a random forest and boosted trees fitted on ``train`` and ranked by R
+    squared on ``valid``, earlier candidate first on ties.  One that fails has null scores, a
+    caveat and the last rank, and never wins."""
+    candidates = [("linear_regression", fit_linear), ("random_forest", lambda t: fit_forest_regressor(t, trees)),
+                  ("gradient_boosting", fit_boosted_regressor)]
+    rows = []
+    for name, fit in candidates:
+        try:
+            rows.append((name, regression_scores(fit(train).transform(valid)), None))
+        except Exception as exc:  # a failed candidate becomes a caveat
+            rows.append((name, {"r2": None, "rmse": None, "mae": None}, f"{name} failed: {type(exc).__name__}: {str(exc)[:200]}"))
+    rows.sort(key=lambda r: (r[1]["r2"] is None, -(r[1]["r2"] or 0.0)))
+    out = [(name, s["r2"], s["rmse"], s["mae"], i + 1, i == 0 and s["r2"] is not None, caveat) for i, (name, s, caveat) in enumerate(rows)]
+    return train.sparkSession.createDataFrame(
+        out, "model string, r2 double, rmse double, mae double, rank int, winner boolean, caveat string")
+
+
 def fit_kmeans(train: DataFrame, k: int, restarts: int = 10, seed: int = 42):
     """Best of ``restarts`` k-means fits (lowest within-cluster sum of squares), run to
     convergence so each centre is the mean of its rows."""

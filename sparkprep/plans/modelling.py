@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import columns_of
-from ..operators import features, models, split
+from ..operators import clean, features, models, split
 from ..operators.models import LABEL, FeaturePrep
 from ..session import output_path, reliable_checkpoint
 from ..sources import sinks
@@ -130,6 +130,7 @@ def refit_and_score(spark: SparkSession, data_dir: str, out: str | None = None,
     fit_data.unpersist()
     path = out or output_path(spark, "refit_and_score_test")
     prep.save(os.path.join(path, "model"), spark)
+    tx.cleaned(spark, data_dir)[1].save(os.path.join(path, "model", "cleaning"), spark)
     models.save_model(model, os.path.join(path, "model", "estimator"))
     test = prep.apply(rows.where(F.col(split.SPLIT_COL) == "test"))
     pred = models.positive_probability(models.scored(model, test))
@@ -171,12 +172,11 @@ def load_model(path: str, spark: SparkSession):
     raise ValueError(f"no fitted estimator under {path}")
 
 
-def predict_table(spark: SparkSession, rows: DataFrame, model_path: str, cleaning) -> DataFrame:
-    """Score a whole table with a saved model: clean it with the training statistics,
+def predict_table(spark: SparkSession, rows: DataFrame, model_path: str) -> DataFrame:
+    """Score a whole table with a saved model: clean it with the saved training statistics,
     conform it to the training features and predict class and probability per row."""
-    from ..operators import clean
-
     prep, model = load_model(model_path, spark)
+    cleaning = clean.CleaningStats.load(os.path.join(model_path, "cleaning"), spark)
     tidy = clean.apply_cleaning(rows, cleaning, fill_timestamps=False)
     pred = models.positive_probability(models.scored(model, prep.apply(tidy)))
     to_class = F.element_at(F.array(*[F.lit(c) for c in prep.classes]), F.col("prediction").cast("int") + 1)
@@ -188,11 +188,7 @@ def batch_predict(spark: SparkSession, data_dir: str, model_path: str | None = N
     saved model (trained and saved first when no folder is given)."""
     if model_path is None:
         _, _, model_path = refit_and_score(spark, data_dir)
-    txns = tx.load(spark, data_dir)
-    from ..operators import clean
-
-    stats = clean.fit_cleaning(txns.dropDuplicates(), tx.KEY, tx.TARGET, list(tx.ORDER))
-    return predict_table(spark, txns, model_path, stats)
+    return predict_table(spark, tx.load(spark, data_dir), model_path)
 
 
 # ---------------------------------------------------------------------------
@@ -258,6 +254,15 @@ def fit_boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "model string, r2 double, rmse double, mae double")
 
 
+def regression_leaderboard(spark: SparkSession, data_dir: str, trees: int = 300) -> DataFrame:
+    """The candidate regressors of amount ranked by validation R squared, with the winner marked."""
+    _, train, valid = _regression_frames(spark, data_dir, _regression_features(spark, data_dir), encoded=True)
+    train = models.persist(train)
+    table = models.regression_leaderboard(train, valid, trees)
+    train.unpersist()
+    return table
+
+
 def _fitted_kmeans(spark: SparkSession, data_dir: str, restarts: int):
     """The k-means model, and the scaled train and validation rows, all kept until released."""
     table, _ = tx.cleaned(spark, data_dir)

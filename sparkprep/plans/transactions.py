@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import columns_of, nan_to_null, to_long
-from ..operators import clean, explore, features, profile, split
+from ..operators import clean, drift, explore, features, profile, split
 from ..operators.clean import clip, iqr_fences
 from ..operators.quantiles import exact_quantiles
 from ..session import output_path, reliable_checkpoint
@@ -348,8 +348,9 @@ def engineered_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Cleaning
 
-# Date layouts that uploaded text columns use, in the order they are tried.
-DATE_FORMATS = ["yyyy-MM-dd", "MM/dd/yyyy", "dd MMM yyyy", "yyyy-MM-dd'T'HH:mm:ss"]
+# Date layouts that uploaded text columns use, in the order they are tried. Times may have a
+# fraction of up to six digits.
+DATE_FORMATS = ["yyyy-MM-dd", "MM/dd/yyyy", "dd MMM yyyy", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"]
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, clean.CleaningStats]:
@@ -509,6 +510,39 @@ FROM d GROUP BY channel
 """
 
 
+DRIFT_NUMERIC = ("amount", "installments", "account_age_days", "prior_disputes")
+DRIFT_CATEGORICAL = ("currency", "channel", "mcc_group", "card_present")
+
+
+def new_rows_drift(spark: SparkSession, data_dir: str, cut: str = "2024-10-01 00:00:00") -> DataFrame:
+    """How far the features of transactions ingested from ``cut`` on have moved from earlier ones."""
+    old = F.col("ingested_at") < F.lit(cut).cast("timestamp_ntz")
+    return drift.column_drift(load(spark, data_dir), old, list(DRIFT_NUMERIC), list(DRIFT_CATEGORICAL))
+
+
+def _new_rows_drift_sql() -> str:
+    def values(columns: tuple[str, ...], kind: str) -> str:
+        known = {"amount": "CASE WHEN isnan(amount) THEN NULL ELSE amount END"}
+        return " UNION ALL ".join(f"SELECT '{c}' AS column_name, ingested_at < TIMESTAMP '2024-10-01' AS old, "
+                                  f"({known.get(c, c)})::{kind} AS v FROM card_txns" for c in columns)
+
+    gaps = ("SELECT column_name, v, count(*) FILTER (WHERE old) / nullif(n_old, 0) - count(*) FILTER (WHERE NOT old) / nullif(n_new, 0) AS gap "
+            "FROM {} JOIN m USING (column_name) WHERE v IS NOT NULL GROUP BY column_name, v, n_old, n_new")
+    return f"""
+WITH n AS ({values(DRIFT_NUMERIC, "DOUBLE")}), c AS ({values(DRIFT_CATEGORICAL, "VARCHAR")}),
+m AS (SELECT column_name, avg((v IS NULL)::INT) FILTER (WHERE old) AS old_missing, avg((v IS NULL)::INT) FILTER (WHERE NOT old) AS new_missing,
+             count(v) FILTER (WHERE old) AS n_old, count(v) FILTER (WHERE NOT old) AS n_new
+      FROM (SELECT column_name, old, v::VARCHAR AS v FROM n UNION ALL SELECT * FROM c) GROUP BY column_name),
+upto AS (SELECT column_name, sum(gap) OVER (PARTITION BY column_name ORDER BY v) AS total FROM ({gaps.format("n")})),
+s AS (SELECT column_name, max(abs(total)) AS shift FROM upto GROUP BY column_name
+      UNION ALL SELECT column_name, sum(abs(gap)) / 2 FROM ({gaps.format("c")}) GROUP BY column_name)
+SELECT column_name, old_missing, new_missing, shift FROM m LEFT JOIN s USING (column_name)
+"""
+
+
+NEW_ROWS_DRIFT_SQL = _new_rows_drift_sql()
+
+
 FILL_TIMESTAMPS_SQL = """
 WITH o AS (SELECT txn_id, ingested_at, txn_ts,
                   last_value(txn_ts IGNORE NULLS) OVER (ORDER BY txn_id, ingested_at
@@ -599,6 +633,29 @@ SELECT {", ".join(out)} FROM i, f
 CLEAN_TABLE_SQL = _clean_table_sql()
 
 
+def manual_feature_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The cleaned table with calendar parts, squares and logarithms, written for encoding and training."""
+    table, _ = cleaned(spark, data_dir)
+    return sinks.write_parquet(features.manual_features(table, (KEY, TARGET)), out or output_path(spark, "manual_features"))
+
+
+def _manual_feature_table_sql() -> str:
+    parts = {"year": "year({})::INT", "month": "month({})::INT", "day": "day({})::INT", "dow": "(isodow({}) - 1)::INT"}
+    dates = {f"{c}_{name}": expr.format(c) for c in ("txn_ts", "ingested_at") for name, expr in parts.items()}
+    numeric = ["merchant_id", "account_id", "amount", "installments", "account_age_days", "prior_disputes", *dates]
+    added = ", ".join(
+        f"{c}::DOUBLE * {c} AS {c}_squared, CASE WHEN (SELECT count(*) FROM wide WHERE {c} IS NULL OR {c} < 0) = 0 "
+        f"THEN ln(1 + {c}) END AS {c}_log1p" for c in numeric)
+    return f"""
+WITH cleaned AS ({CLEAN_TABLE_SQL}),
+wide AS MATERIALIZED (SELECT *, {", ".join(f"{expr} AS {name}" for name, expr in dates.items())} FROM cleaned)
+SELECT *, {added} FROM wide
+"""
+
+
+MANUAL_FEATURE_TABLE_SQL = _manual_feature_table_sql()
+
+
 def _cleaning_metrics_sql() -> str:
     numeric = ["merchant_id", "account_id", "amount", "installments", "account_age_days", "prior_disputes"]
     texts = ["posted_date", "amount_text", "currency", "channel", "mcc_group", "card_present", "email", "phone", "memo"]

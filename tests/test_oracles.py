@@ -48,6 +48,8 @@ CASES = [
     (corpus.remove_stopwords, corpus.REMOVE_STOPWORDS_SQL),
     (corpus.lemmatize_tokens, corpus.LEMMATIZE_TOKENS_SQL),
     (transactions.preview_rows, transactions.PREVIEW_ROWS_SQL),
+    (transactions.manual_feature_table, transactions.MANUAL_FEATURE_TABLE_SQL),
+    (transactions.new_rows_drift, transactions.NEW_ROWS_DRIFT_SQL),
 ]
 
 

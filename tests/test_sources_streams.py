@@ -41,7 +41,7 @@ def test_zip_members(spark):
         z.writestr("docs/blank.txt", "   ")
         z.writestr("docs/skip.csv", "x")
     df = blobs(spark, [("/u/a.zip", buf.getvalue()), ("/u/bad.zip", b"PK\x03\x04broken")])
-    assert [tuple(r) for r in uploads.zip_documents(df).collect()] == [("/u/a.zip", "docs/one.TXT", "first")]
+    assert [tuple(r) for r in uploads.zip_documents(df).collect()] == [("/u/a.zip", 1, "docs/one.TXT", "first")]
 
 
 def test_ingest_status(spark):
