@@ -2,12 +2,14 @@
 
 import datetime as dt
 import math
+import os
 
 from pyspark.sql import functions as F
 
 from sparkprep.operators import clean, drift, models
 from sparkprep.operators.models import FeaturePrep
 from sparkprep.plans import modelling, transactions, uploads, web
+from sparkprep.sources import uploads as file_tables
 
 
 def test_a_page_has_insights_or_its_own_rows(spark, data_root):
@@ -31,6 +33,18 @@ def test_the_corpus_holds_every_uploaded_document(spark, data_root):
     assert corpus.select("path", "position").distinct().count() == corpus.count()
 
 
+def test_uploads_become_tables_with_their_columns(spark, scratch_dir):
+    files = [("/u/a.csv", b"name, full ,NAME,\n1,\"x,y\",2,3\n4,,5,6\n"), ("/u/b.tsv", b"id\tv\n7\t8\n"), ("/u/c.csv", b"id,v\n9,\n"), ("/u/d.csv", b"only\n")]
+    blobs = spark.createDataFrame([(p, bytearray(c)) for p, c in files], "path string, content binary")
+    file_tables.write_tables(file_tables.ingest_tables(blobs), f"{scratch_dir}/tables")
+    found = {}
+    for layout in os.listdir(f"{scratch_dir}/tables"):
+        table = spark.read.parquet(f"{scratch_dir}/tables/{layout}").drop("table_id")
+        found[tuple(table.columns)] = sorted(tuple(r) for r in table.collect())
+    assert found == {("name", " full ", "NAME_2", "column_4"): [("1", "x,y", "2", "3"), ("4", "", "5", "6")],
+                     ("id", "v"): [("7", "8"), ("9", "")]}
+
+
 def test_drift_of_equal_and_separate_ranges(spark):
     df = spark.createDataFrame([(True, 1.0, 1.0, "a", None), (True, 2.0, 2.0, None, None), (False, 1.0, 8.0, "b", 1.0), (False, 2.0, 9.0, "a", 2.0)],
                                "old boolean, same double, apart double, kind string, only_new double")
