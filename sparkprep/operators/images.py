@@ -1,5 +1,4 @@
-"""Image dataset jobs: catalogue, thumbnails, step transforms, quality metrics and
-augmented datasets.
+"""Image dataset jobs: catalogue, thumbnails, quality metrics and augmented datasets.
 
 Images are rows ``(key, height, width, nChannels, data)`` with raw 8-bit BGR bytes.
 Each image is decoded and transformed inside the task that holds it by an Arrow
@@ -9,7 +8,6 @@ operations, so no image ever passes through the driver.
 
 from __future__ import annotations
 
-import json
 import math
 import struct
 import zlib
@@ -17,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import bound_arrow_batches, spread
@@ -27,11 +25,6 @@ from .split import ranked_within
 
 IMAGE_SCHEMA = "path string, width int, height int, data binary"
 
-# Step names in the fixed order they are applied; unknown names are ignored.
-STEP_ORDER = ("resize", "rotate", "flip", "brightness", "contrast", "saturation", "hue", "gamma", "blur",
-              "denoise", "sharpen", "noise", "grayscale", "clahe")
-
-
 # ---------------------------------------------------------------------------
 # Catalogue
 
@@ -86,12 +79,30 @@ def decoded_images(blobs: DataFrame) -> DataFrame:
     return spread(allowed(blobs).select("path", "content"), "path").mapInPandas(_decoded, IMAGE_SCHEMA)
 
 
+def _as_bgr(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in it:
+        data = []
+        for w, h, channels, pixels in zip(batch["width"], batch["height"], batch["nChannels"], batch["data"]):
+            img = np.frombuffer(pixels, dtype=np.uint8).reshape(h, w, channels)
+            data.append((np.repeat(img, 3, axis=2) if channels == 1 else img[:, :, :3]).tobytes())
+        yield batch[["path", "width", "height"]].assign(data=data)
+
+
+def read_image_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The image files below a folder, JPEG and GIF included, as ``path, width, height, data``
+    (BGR), decoded by Spark's image source. Files that are no images are left out."""
+    bound_arrow_batches(spark)
+    files = spark.read.format("image").option("dropInvalid", True).option("recursiveFileLookup", True).load(path)
+    return files.select(F.col("image.origin").alias("path"), "image.width", "image.height", "image.nChannels", "image.data").mapInPandas(
+        _as_bgr, IMAGE_SCHEMA)
+
+
 def _array(width: int, height: int, data: bytes) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8).reshape(height, width, 3)
 
 
 # ---------------------------------------------------------------------------
-# Pixel steps
+# Thumbnails and quality
 
 
 def _area_weights(src: int, dst: int) -> np.ndarray:
@@ -124,236 +135,12 @@ def fit_size(width: int, height: int, box_w: int, box_h: int) -> tuple[int, int]
     return max(1, int(math.floor(width * s))), max(1, int(math.floor(height * s)))
 
 
-def _convolve(img: np.ndarray, kernel: np.ndarray) -> np.ndarray:
-    k = kernel.shape[0] // 2
-    pad = np.pad(img.astype(np.float64), ((k, k), (k, k), (0, 0)), mode="reflect" if min(img.shape[:2]) > k else "edge")
-    out = np.zeros(img.shape, dtype=np.float64)
-    for dy in range(kernel.shape[0]):
-        for dx in range(kernel.shape[1]):
-            if kernel[dy, dx] != 0:
-                out += kernel[dy, dx] * pad[dy:dy + img.shape[0], dx:dx + img.shape[1]]
-    return out
-
-
-def _gaussian(img: np.ndarray, size: int) -> np.ndarray:
-    """Separable Gaussian blur (sigma from the kernel size), reflected borders."""
-    sigma = 0.3 * ((size - 1) * 0.5 - 1) + 0.8
-    x = np.arange(size) - size // 2
-    g = np.exp(-(x ** 2) / (2 * sigma ** 2))
-    g /= g.sum()
-    k = size // 2
-    mode = "reflect" if min(img.shape[:2]) > k else "edge"
-    pad = np.pad(img.astype(np.float64), ((k, k), (0, 0), (0, 0)), mode=mode)
-    tmp = sum(g[i] * pad[i:i + img.shape[0]] for i in range(size))
-    pad = np.pad(tmp, ((0, 0), (k, k), (0, 0)), mode=mode)
-    return sum(g[i] * pad[:, i:i + img.shape[1]] for i in range(size))
-
-
-def _median(img: np.ndarray, size: int) -> np.ndarray:
-    """Median filter with replicated borders, computed a band of rows at a time so the
-    window stack stays small."""
-    k = size // 2
-    pad = np.pad(img, ((k, k), (k, k), (0, 0)), mode="edge")
-    out = np.empty(img.shape, dtype=np.float64)
-    band = max(1, 2_000_000 // max(1, img.shape[1] * 3 * size * size))
-    for y0 in range(0, img.shape[0], band):
-        y1 = min(img.shape[0], y0 + band)
-        win = np.lib.stride_tricks.sliding_window_view(pad[y0:y1 + 2 * k], (size, size), axis=(0, 1))
-        out[y0:y1] = np.median(win.reshape(y1 - y0, img.shape[1], 3, size * size), axis=3)
-    return out
-
-
-def _odd(n: int, lo: int = 1, hi: int = 49) -> int:
-    n = max(lo, min(hi, int(n)))
-    return n if n % 2 == 1 else n + 1 if n + 1 <= hi else n - 1
-
-
-def _rgb_to_hsv(bgr: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rgb = bgr[:, :, ::-1].astype(np.float32) / np.float32(255.0)
-    mx, mn = rgb.max(axis=2), rgb.min(axis=2)
-    d = mx - mn
-    r, g, b = rgb[:, :, 0], rgb[:, :, 1], rgb[:, :, 2]
-    h = np.zeros_like(mx)
-    nz = d > 0
-    rm = nz & (mx == r)
-    gm = nz & (mx == g) & ~rm
-    bm = nz & ~rm & ~gm
-    h[rm] = ((g - b)[rm] / d[rm]) % 6
-    h[gm] = (b - r)[gm] / d[gm] + 2
-    h[bm] = (r - g)[bm] / d[bm] + 4
-    s = np.where(mx > 0, d / np.where(mx > 0, mx, 1), 0)
-    return h * 30.0, s * 255.0, mx * 255.0  # hue 0..180, saturation and value 0..255
-
-
-def _hsv_to_bgr(h: np.ndarray, s: np.ndarray, v: np.ndarray) -> np.ndarray:
-    """Inverse of ``_rgb_to_hsv`` (branch-free form: c = v - v s max(0, min(k, 4 - k, 1)))."""
-    h6 = (h / 30.0) % 6
-    vs = v * (s / 255.0)
-    out = np.empty(h.shape + (3,), dtype=np.float32)
-    for channel, n in ((2, 5.0), (1, 3.0), (0, 1.0)):  # R, G, B written into BGR order
-        k = (n + h6) % 6
-        out[:, :, channel] = v - vs * np.clip(np.minimum(k, 4 - k), 0, 1)
-    return np.clip(np.rint(out), 0, 255).astype(np.uint8)
-
-
-def hsv_adjust(img: np.ndarray, hue_shift: float = 0.0, saturation: float = 0.0) -> np.ndarray:
-    """Shift hue (mod 180) and add to saturation (clipped to 0..255) in one round trip."""
-    h, s, v = _rgb_to_hsv(img)
-    if hue_shift:
-        h = (h + hue_shift) % 180
-    if saturation:
-        s = np.clip(s + saturation, 0, 255)
-    return _hsv_to_bgr(h, s, v)
-
-
 def luma(bgr: np.ndarray) -> np.ndarray:
     """ITU-R 601 luma, rounded to 8 bits."""
     b, g, r = bgr[:, :, 0].astype(np.float64), bgr[:, :, 1], bgr[:, :, 2]
     return np.clip(np.rint(0.299 * r + 0.587 * g + 0.114 * b), 0, 255).astype(np.uint8)
 
 
-def _rotate(img: np.ndarray, angle: float, border: int = 0) -> np.ndarray:
-    a = angle % 360
-    if a == 0:
-        return img
-    if a in (90, 180, 270):
-        return np.ascontiguousarray(np.rot90(img, k=int(a // 90)))
-    h, w, _ = img.shape
-    t = math.radians(a)
-    cos, sin = abs(math.cos(t)), abs(math.sin(t))
-    nw, nh = int(round(w * cos + h * sin)), int(round(w * sin + h * cos))
-    ys, xs = np.mgrid[0:nh, 0:nw]
-    cx, cy, ncx, ncy = (w - 1) / 2, (h - 1) / 2, (nw - 1) / 2, (nh - 1) / 2
-    ct, st = math.cos(t), math.sin(t)
-    sx = ct * (xs - ncx) - st * (ys - ncy) + cx
-    sy = st * (xs - ncx) + ct * (ys - ncy) + cy
-    xi, yi = np.rint(sx).astype(int), np.rint(sy).astype(int)
-    inside = (xi >= 0) & (xi < w) & (yi >= 0) & (yi < h)
-    out = np.full((nh, nw, 3), border, dtype=np.uint8)
-    out[inside] = img[yi[inside], xi[inside]]
-    return out
-
-
-def _equalize_limited(channel: np.ndarray, clip_limit: float) -> np.ndarray:
-    hist = np.bincount(channel.ravel(), minlength=256).astype(np.float64)
-    limit = max(1.0, clip_limit * channel.size / 256)
-    excess = np.maximum(hist - limit, 0).sum()
-    hist = np.minimum(hist, limit) + excess / 256
-    cdf = hist.cumsum()
-    cdf = (cdf - cdf[0]) / max(cdf[-1] - cdf[0], 1e-9) * 255
-    return np.clip(np.rint(cdf[channel]), 0, 255).astype(np.uint8)
-
-
-def apply_step(img: np.ndarray, name: str, p: dict, seed: int) -> np.ndarray:
-    """One enabled step with its parameters; out-of-range values are clamped."""
-    if name == "resize":
-        h, w, _ = img.shape
-        tw, th = p.get("width"), p.get("height")
-        if tw and th:
-            if p.get("mode") == "exact":
-                size = (max(1, int(tw)), max(1, int(th)))
-            else:
-                s = min(tw / w, th / h)
-                size = (max(1, int(w * s)), max(1, int(h * s)))
-        elif tw:
-            size = (max(1, int(tw)), max(1, int(h * tw / w)))
-        elif th:
-            size = (max(1, int(w * th / h)), max(1, int(th)))
-        else:
-            return img
-        return resize_area(img, *size)
-    if name == "rotate":
-        return _rotate(img, float(p.get("angle", 0) or 0), int(p.get("border", 0) or 0))
-    if name == "flip":
-        d = p.get("direction", "horizontal")
-        if d == "horizontal":
-            return img[:, ::-1]
-        if d == "vertical":
-            return img[::-1]
-        return img[::-1, ::-1]
-    if name == "brightness":
-        return np.clip(img.astype(np.int32) + int(p.get("value", 0) or 0), 0, 255).astype(np.uint8)
-    if name == "contrast":
-        f = min(5.0, max(0.1, 1 + float(p.get("value", 0) or 0) / 100))
-        return np.clip(np.rint(img * f), 0, 255).astype(np.uint8)
-    if name == "saturation":
-        return hsv_adjust(img, saturation=float(p.get("value", 0) or 0))
-    if name == "hue":
-        return hsv_adjust(img, hue_shift=float(p.get("shift", p.get("value", 0)) or 0))
-    if name == "gamma":
-        g = min(5.0, max(0.1, float(p.get("value", 1) or 1)))
-        return np.floor(255 * (img / 255.0) ** (1 / g)).astype(np.uint8)
-    if name == "blur":
-        k = _odd(p.get("strength", 3) or 1)
-        if k <= 1:
-            return img
-        mode = p.get("mode", "gaussian")
-        out = _median(img, k) if mode == "median" else _gaussian(img, k)
-        return np.clip(np.rint(out), 0, 255).astype(np.uint8)
-    if name == "denoise":
-        k = _odd(p.get("kernel", 5) or 5, lo=3)
-        out = _median(img, k) if p.get("mode", "median") == "median" else _gaussian(img, 9)
-        return np.clip(np.rint(out), 0, 255).astype(np.uint8)
-    if name == "sharpen":
-        mode = p.get("mode", "soft")
-        if mode == "standard":
-            k = -np.ones((3, 3))
-            k[1, 1] = 9
-        elif mode == "strong":
-            k = -np.ones((5, 5))
-            k[2, 2] = 25
-            k = k / k.sum()
-        else:
-            k = np.array([[0, -1, 0], [-1, 5, -1], [0, -1, 0]], dtype=np.float64)
-        return np.clip(np.rint(_convolve(img, k)), 0, 255).astype(np.uint8)
-    if name == "noise":
-        rng = np.random.default_rng(seed)
-        amount = float(p.get("amount", 10) or 0)
-        return np.clip(np.rint(img + rng.normal(0, amount, img.shape)), 0, 255).astype(np.uint8)
-    if name == "grayscale":
-        y = luma(img)
-        return np.repeat(y[:, :, None], 3, axis=2)
-    if name == "clahe":
-        y = luma(img).astype(np.int64)
-        eq = _equalize_limited(luma(img), float(p.get("clip_limit", 2) or 2)).astype(np.int64)
-        out = img.astype(np.int64) + (eq - y)[:, :, None]
-        return np.clip(out, 0, 255).astype(np.uint8)
-    return img
-
-
-def apply_steps(img: np.ndarray, steps: dict, seed: int = 0) -> np.ndarray:
-    for name in STEP_ORDER:
-        p = steps.get(name)
-        if isinstance(p, dict) and p.get("enabled"):
-            img = apply_step(img, name, p, seed)
-    return np.ascontiguousarray(img)
-
-
-def _transform(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in it:
-        out = []
-        for row in batch.itertuples(index=False):
-            try:
-                steps = json.loads(row.steps) if row.steps else {}
-            except ValueError:
-                steps = {}
-            if not isinstance(steps, dict):
-                steps = {}
-            img = _array(row.width, row.height, row.data)
-            seed = zlib.crc32(f"{row.recipe_id}:{row.path}".encode())
-            res = apply_steps(img, steps, seed)
-            out.append((row.recipe_id, row.path, res.shape[1], res.shape[0], res.tobytes()))
-        yield pd.DataFrame(out, columns=["recipe_id", "path", "width", "height", "data"])
-
-
-def transform_images(images: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Every image under every recipe's enabled steps (fixed order):
-    ``recipe_id, path, width, height, data``.  Recipes are a small table; each output
-    row is produced in the task of its image."""
-    pairs = spread(images.crossJoin(F.broadcast(recipes.select("recipe_id", "steps"))), "path", "recipe_id")
-    return pairs.mapInPandas(_transform, "recipe_id int, path string, width int, height int, data binary")
-
-
 def _thumbs(size: int):
     def run(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in it:

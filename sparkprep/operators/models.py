@@ -26,7 +26,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import col, unique_names
@@ -109,6 +109,19 @@ def fit_prep(train: DataFrame, key: str, target: str, numeric: list[str], catego
     return FeaturePrep(key, target, list(numeric), levels, {k: list(v) for k, v in stats.items()}, classes)
 
 
+def level_places(train: DataFrame, columns: list[str], max_levels: int = 100) -> dict[str, Column]:
+    """One numeric feature for each text column: the place of its value among the column's
+    most frequent ones on ``train``, in alphabetical order, and 0 for all others."""
+    from .features import one_hot_levels
+
+    levels: dict[str, list[str]] = {}
+    if columns:
+        for r in one_hot_levels(train, columns, max_levels, False).select("column_name", "level").collect():
+            levels.setdefault(r["column_name"], []).append(r["level"])
+    return {f"{c}_level": F.array_position(F.array(*[F.lit(v) for v in sorted(levels[c])]), col(c).cast("string"))
+            for c in columns if c in levels}
+
+
 # ---------------------------------------------------------------------------
 # Candidates
 
@@ -153,15 +166,6 @@ def evaluate(pred: DataFrame) -> dict:
     return m.asDict()
 
 
-def majority_f1(pred: DataFrame) -> float:
-    """F1 of always predicting the most frequent label of ``pred``."""
-    top = pred.groupBy(LABEL).count().orderBy(F.col("count").desc(), LABEL).first()
-    if top is None:
-        return 0.0
-    const = pred.select(F.col(LABEL).cast("string").alias("actual"), F.lit(str(top[LABEL])).alias("predicted"))
-    return metrics.classification_metrics(const, []).first()["f1"]
-
-
 def leaderboard(train: DataFrame, valid: DataFrame, candidates: list[tuple[str, dict]], n_classes: int,
                 round_f1: int | None = 3) -> tuple[DataFrame, dict]:
     """Fit each candidate on ``train``, score ``valid``; rank by F1 (rounded when asked),

@@ -30,12 +30,14 @@ def _bucket_bits(rows: int, per_bucket: int = 1_000_000) -> int:
     return max(0, min(20, math.ceil(math.log2(max(1, rows) / per_bucket)))) if rows > per_bucket else 0
 
 
-def ranked_within(df: DataFrame, groups: list[str], seed: int, rows: int | None = None) -> DataFrame:
+def ranked_within(df: DataFrame, groups: list[str], seed: int, rows: int | None = None,
+                  by: list[str] | None = None) -> DataFrame:
     """``df`` plus ``_rank`` (0-based, by seeded hash then content) and ``_size`` within
     ``groups``.  Rows with identical content are interchangeable, so ties among them
-    are harmless."""
+    are harmless.  ``by`` names the columns to hash (default: all); rows that agree in them
+    get neighbouring ranks, in one task, so each value should have few rows."""
     content = df.columns
-    h = row_hash(df, seed, content)
+    h = row_hash(df, seed, by or content)
     if rows is None:
         rows = df.count()
     bits = _bucket_bits(rows)
@@ -58,11 +60,12 @@ def ranked_within(df: DataFrame, groups: list[str], seed: int, rows: int | None
     return joined.select(*[col(c) for c in content], (F.col("_off") + F.col("_rn") - 1).alias("_rank"), "_size")
 
 
-def three_way(df: DataFrame, groups: list[str], seed: int = 42) -> DataFrame:
+def three_way(df: DataFrame, groups: list[str], seed: int = 42, by: list[str] | None = None) -> DataFrame:
     """70/15/15 within each group: of ``n`` rows, ``h = (3n + 9) div 10`` are held out,
     ``(h + 1) div 2`` of them to test and the rest to validation; groups under 3 rows
-    stay in train."""
-    ranked = ranked_within(df, groups, seed)
+    stay in train.  Rows that agree in the columns ``by`` share a split, except where a
+    cut falls between them."""
+    ranked = ranked_within(df, groups, seed, by=by)
     n, r = F.col("_size"), F.col("_rank")
     held = F.floor((n * 3 + 9) / 10)
     test = F.floor((held + 1) / 2)
@@ -75,10 +78,11 @@ def three_way(df: DataFrame, groups: list[str], seed: int = 42) -> DataFrame:
     return ranked.select(*[col(c) for c in df.columns], split.alias(SPLIT_COL))
 
 
-def two_way(df: DataFrame, groups: list[str], test_size: float = 0.2, seed: int = 42) -> DataFrame:
+def two_way(df: DataFrame, groups: list[str], test_size: float = 0.2, seed: int = 42,
+            by: list[str] | None = None) -> DataFrame:
     """Train/test within each group: ``ceil(test_size * n)`` test rows for groups of at
-    least 2 rows; smaller groups stay in train."""
-    ranked = ranked_within(df, groups, seed)
+    least 2 rows; smaller groups stay in train.  ``by`` as in ``three_way``."""
+    ranked = ranked_within(df, groups, seed, by=by)
     n, r = F.col("_size"), F.col("_rank")
     # Computed in exact integer arithmetic on the rate's decimal digits.
     scale = 10 ** 6

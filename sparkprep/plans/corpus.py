@@ -12,11 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import text
+from ..operators import clean, text
 from ..session import output_path
 from ..sources import sinks
 from ..sources.tables import read_named
-from . import reuse
 
 ROW_ID = "_row"
 
@@ -177,7 +176,7 @@ def text_classifier(spark: SparkSession, data_dir: str, kind: str = "logistic_re
     from ..operators import metrics, models, split
     from ..operators.models import FEATURES, LABEL
 
-    docs = preprocessed(spark, data_dir).where(F.col("topic").isNotNull() & (F.col("topic") != ""))
+    docs = clean.drop_unlabeled(preprocessed(spark, data_dir), "topic")
     # The split hashes a row's content only, so the layout of the files has no part in it.
     labelled = split.two_way(docs.select("complaint_id", "topic", "body_cleaned"), ["topic"], test_size, seed)
     from ..session import reliable_checkpoint
@@ -229,25 +228,19 @@ def idf_frame(spark: SparkSession, terms: list[str], weights: list[float]) -> Da
     return spark.createDataFrame([(t, i, w) for i, (t, w) in enumerate(zip(terms, weights))], "term string, index int, idf double")
 
 
-def _classifier_once(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    rows = reuse.once(spark, f"text_{kind}", data_dir, ("complaint_texts", "lemma_pairs"), (),
-                      lambda: [tuple(r) for r in text_classifier(spark, data_dir, kind).collect()])
-    return spark.createDataFrame(rows, CLASSIFIER_SCHEMA)
-
-
 def text_quick_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic-regression topic classifier (C = 1, 200 iterations) on TF-IDF features."""
-    return _classifier_once(spark, data_dir, "logistic_regression")
+    return text_classifier(spark, data_dir, "logistic_regression")
 
 
 def text_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM topic classifier, one class against the rest."""
-    return _classifier_once(spark, data_dir, "linear_svm")
+    return text_classifier(spark, data_dir, "linear_svm")
 
 
 def text_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed-forward topic classifier: one hidden layer of 128 units, 10 epochs."""
-    return _classifier_once(spark, data_dir, "mlp")
+    return text_classifier(spark, data_dir, "mlp")
 
 
 def analyze_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

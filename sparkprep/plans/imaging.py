@@ -37,14 +37,6 @@ def image_quality_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.image_quality(thumbs, images.flip_horizontal(thumbs))
 
 
-def image_transform_batch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Every recipe's enabled steps applied to every decodable image, exported as a
-    Parquet dataset (BGR bytes with their size) partitioned by recipe."""
-    done = images.transform_images(images.decoded_images(blobs(spark, data_dir)), recipes(spark, data_dir))
-    written = sinks.write_parquet(done, out or output_path(spark, "image_transform_batch"), partition_by=["recipe_id"])
-    return written.select("recipe_id", "path", "width", "height", F.length("data").cast("long").alias("bytes"))
-
-
 def augment_draw_table(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Which source image each augmented output uses, and the output size."""
     cat = images.image_catalog(blobs(spark, data_dir)).where("decodable").select("path")

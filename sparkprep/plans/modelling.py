@@ -18,7 +18,6 @@ from ..operators import clean, features, models, split
 from ..operators.models import LABEL, FeaturePrep
 from ..session import output_path, reliable_checkpoint
 from ..sources import sinks
-from . import reuse
 from . import transactions as tx
 
 NUMERIC = ["merchant_id", "account_id", "amount", "installments", "account_age_days", "prior_disputes"]
@@ -30,14 +29,12 @@ PRESETS = {
 
 
 def split_table(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Cleaned, labelled rows with their stratified split, materialised once per input."""
-    return reuse.once(spark, "split_table", data_dir, (tx.TABLE,), (seed,),
-                      lambda: reliable_checkpoint(tx.split_rows(spark, data_dir, seed)))
+    """Cleaned, labelled rows with their stratified split, materialised."""
+    return reliable_checkpoint(tx.split_rows(spark, data_dir, seed))
 
 
-def prepared(spark: SparkSession, data_dir: str, preset: str = "auto"):
-    """``(prep, train, valid, test)`` feature tables, fitted on the train split."""
-    rows = split_table(spark, data_dir)
+def prepared(rows: DataFrame, preset: str = "auto"):
+    """``(prep, train, valid, test)`` feature tables from split rows, fitted on the train split."""
     categorical = columns_of(rows, "string", exclude=(tx.KEY, tx.TARGET, split.SPLIT_COL))
     train_rows = rows.where(F.col(split.SPLIT_COL) == "train")
     prep = models.fit_prep(train_rows, tx.KEY, tx.TARGET, NUMERIC, categorical, drop_first=(preset == "auto"))
@@ -47,7 +44,7 @@ def prepared(spark: SparkSession, data_dir: str, preset: str = "auto"):
 
 
 def _single(spark: SparkSession, data_dir: str, name: str, opts: dict, extra: dict | None = None) -> DataFrame:
-    prep, train, valid, _ = prepared(spark, data_dir)
+    prep, train, valid, _ = prepared(split_table(spark, data_dir))
     n_train = train.count()
     model = models.classifier(name, n_train, len(prep.classes), **opts).fit(train)
     res = models.evaluate(models.scored(model, valid))
@@ -75,37 +72,32 @@ def fit_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 LEADERBOARD_SCHEMA = "model string, accuracy double, f1 double, rank int, winner boolean, caveat string"
 
 
-def _winner(spark: SparkSession, data_dir: str, preset: str = "auto"):
-    """``(prep, leaderboard rows, fitted models, winner)``, fitted once per input."""
-
-    def fit():
-        prep, train, valid, _ = prepared(spark, data_dir, preset)
-        table, fitted = models.leaderboard(train, valid, PRESETS[preset], len(prep.classes),
-                                           3 if preset == "auto" else None)
-        rows = [tuple(r) for r in table.collect()]
-        train.unpersist()
-        win = next((r[0] for r in rows if r[4]), None)
-        return prep, rows, fitted, win
-
-    return reuse.once(spark, "leaderboard", data_dir, (tx.TABLE,), (preset,), fit)
+def _winner(split_rows: DataFrame, preset: str = "auto"):
+    """``(prep, leaderboard rows, fitted models, winner)`` of the preset's candidates."""
+    prep, train, valid, _ = prepared(split_rows, preset)
+    table, fitted = models.leaderboard(train, valid, PRESETS[preset], len(prep.classes),
+                                       3 if preset == "auto" else None)
+    rows = [tuple(r) for r in table.collect()]
+    train.unpersist()
+    return prep, rows, fitted, next((r[0] for r in rows if r[4]), None)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, preset: str = "auto") -> DataFrame:
     """The preset's candidates ranked by validation F1, with the winner marked."""
-    _, rows, _, _ = _winner(spark, data_dir, preset)
+    _, rows, _, _ = _winner(split_table(spark, data_dir), preset)
     return spark.createDataFrame(rows, LEADERBOARD_SCHEMA)
 
 
 def key_drivers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The winning model's top five features."""
-    prep, _, fitted, win = _winner(spark, data_dir)
+    prep, _, fitted, win = _winner(split_table(spark, data_dir))
     top = models.key_drivers(fitted[win], prep.feature_names, k) if win else []
     return spark.createDataFrame([(n, w, i + 1) for i, (n, w) in enumerate(top)], "feature string, weight double, rank int")
 
 
 def importance_ranked_features(spark: SparkSession, data_dir: str, trees: int = 300, k: int = 20) -> DataFrame:
     """Features ranked by importance from a random forest fitted on train."""
-    prep, train, _, _ = prepared(spark, data_dir)
+    prep, train, _, _ = prepared(split_table(spark, data_dir))
     model = models.classifier("random_forest", 0, len(prep.classes), trees=trees).fit(train)
     train.unpersist()
     names = prep.feature_names
@@ -119,9 +111,10 @@ def importance_ranked_features(spark: SparkSession, data_dir: str, trees: int =
 def refit_and_score(spark: SparkSession, data_dir: str, out: str | None = None, preset: str = "auto"):
     """Refit the winner on train plus validation, score test, save prep and model, and
     write the predictions.  Returns ``(predictions, test metrics, model folder)``."""
-    rows = split_table(spark, data_dir)
+    table, cleaning = tx.cleaned(spark, data_dir)
+    rows = reliable_checkpoint(split.three_way(clean.drop_unlabeled(table, tx.TARGET), [tx.TARGET], by=[tx.KEY]))
     categorical = columns_of(rows, "string", exclude=(tx.KEY, tx.TARGET, split.SPLIT_COL))
-    _, _, _, win = _winner(spark, data_dir, preset)
+    _, _, _, win = _winner(rows, preset)
     fit_rows = rows.where(F.col(split.SPLIT_COL).isin("train", "validation"))
     prep = models.fit_prep(fit_rows, tx.KEY, tx.TARGET, NUMERIC, categorical, drop_first=(preset == "auto"))
     fit_data = models.persist(prep.apply(fit_rows))
@@ -130,7 +123,7 @@ def refit_and_score(spark: SparkSession, data_dir: str, out: str | None = None,
     fit_data.unpersist()
     path = out or output_path(spark, "refit_and_score_test")
     prep.save(os.path.join(path, "model"), spark)
-    tx.cleaned(spark, data_dir)[1].save(os.path.join(path, "model", "cleaning"), spark)
+    cleaning.save(os.path.join(path, "model", "cleaning"), spark)
     models.save_model(model, os.path.join(path, "model", "estimator"))
     test = prep.apply(rows.where(F.col(split.SPLIT_COL) == "test"))
     pred = models.positive_probability(models.scored(model, test))
@@ -201,15 +194,12 @@ def _regression_frames(spark: SparkSession, data_dir: str, feature_cols: list[st
     70/15/15 split of the cleaned table.  With ``encoded`` every text column joins the numeric
     features as the place of its value among the column's 100 most frequent on train, 0 for others."""
     table, _ = tx.cleaned(spark, data_dir)
-    rows = reuse.once(spark, "regression_split", data_dir, (tx.TABLE,), (seed,),
-                      lambda: reliable_checkpoint(split.three_way(table, [], seed)))
+    rows = reliable_checkpoint(split.three_way(table, [], seed, [tx.KEY]))
     if encoded:
         categorical = columns_of(rows, "string", exclude=(tx.KEY, tx.TARGET, split.SPLIT_COL))
-        levels = models.fit_prep(rows.where(F.col(split.SPLIT_COL) == "train"), tx.KEY, "amount", [], categorical, scale=False).levels
-        ranks = {f"{c}_level": F.array_position(F.array(*[F.lit(v) for v in values]), F.col(c).cast("string"))
-                 for c, values in levels.items() if values}
-        rows = rows.withColumns(ranks)
-        feature_cols = [*feature_cols, *ranks]
+        places = models.level_places(rows.where(F.col(split.SPLIT_COL) == "train"), categorical)
+        rows = rows.withColumns(places)
+        feature_cols = [*feature_cols, *places]
     prep = FeaturePrep(tx.KEY, "amount", feature_cols, {}, {}, [])
 
     def frame(s: str) -> DataFrame:
@@ -266,7 +256,7 @@ def regression_leaderboard(spark: SparkSession, data_dir: str, trees: int = 300)
 def _fitted_kmeans(spark: SparkSession, data_dir: str, restarts: int):
     """The k-means model, and the scaled train and validation rows, all kept until released."""
     table, _ = tx.cleaned(spark, data_dir)
-    rows = reliable_checkpoint(split.three_way(table, [], 42))
+    rows = reliable_checkpoint(split.three_way(table, [], 42, [tx.KEY]))
     train_rows = rows.where(F.col(split.SPLIT_COL) == "train")
     stats = features.fit_scaler(train_rows.select(*[F.col(c).cast("double").alias(c) for c in NUMERIC]), NUMERIC)
     prep = FeaturePrep(tx.KEY, tx.TARGET, NUMERIC, {}, {k: list(v) for k, v in stats.items()}, [])

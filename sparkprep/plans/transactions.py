@@ -17,7 +17,6 @@ from ..operators.quantiles import exact_quantiles
 from ..session import output_path, reliable_checkpoint
 from ..sources import sinks
 from ..sources.tables import read_named
-from . import reuse
 
 TABLE = "card_txns"
 KEY = "txn_id"
@@ -354,10 +353,8 @@ DATE_FORMATS = ["yyyy-MM-dd", "MM/dd/yyyy", "dd MMM yyyy", "yyyy-MM-dd'T'HH:mm:s
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, clean.CleaningStats]:
-    """The cleaned transaction table (not yet written) and its fitted statistics,
-    computed once per input within the application."""
-    return reuse.once(spark, "cleaned", data_dir, (TABLE,), (),
-                      lambda: clean.clean_table(load(spark, data_dir), KEY, TARGET, list(ORDER)))
+    """The cleaned transaction table (not yet written) and its fitted statistics."""
+    return clean.clean_table(load(spark, data_dir), KEY, TARGET, list(ORDER))
 
 
 def clean_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -408,12 +405,13 @@ def one_hot_levels(spark: SparkSession, data_dir: str, drop_first: bool = True)
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows with a known label."""
     table, _ = cleaned(spark, data_dir)
-    return table.where(F.col(TARGET).isNotNull())
+    return clean.drop_unlabeled(table, TARGET)
 
 
 def split_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Cleaned, labelled rows with a stratified 70/15/15 ``split`` column."""
-    return split.three_way(labelled(spark, data_dir), [TARGET], seed)
+    """Cleaned, labelled rows with a stratified 70/15/15 ``split`` column. Corrections of a
+    transaction stay in its split."""
+    return split.three_way(labelled(spark, data_dir), [TARGET], seed, [KEY])
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -423,7 +421,7 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 def holdout_split(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Train or test for each labelled row, 20% test within each class."""
-    return split.two_way(labelled(spark, data_dir), [TARGET], test_size, seed).select(KEY, TARGET, split.SPLIT_COL)
+    return split.two_way(labelled(spark, data_dir), [TARGET], test_size, seed, [KEY]).select(KEY, TARGET, split.SPLIT_COL)
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
