@@ -20,7 +20,7 @@ def normalised(text: Column) -> Column:
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     prefix_chars: int = 256, slots: int = 1 << 20) -> DataFrame:
+                     prefix_chars: int = 256, slots: int = 1 << 20, parts: int = 64) -> DataFrame:
     """All rows and columns of ``docs`` plus ``keep_id``, ``group_size`` and ``kept``.
 
     Of equal texts the row with the smallest id stays. Null and empty texts are equal to
@@ -30,6 +30,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     The lengths and prefix hashes that occur more than once are sent to the tasks as at
     most ``slots`` slot numbers, so that table is bounded at every size of the corpus; rows
     of other groups that share a slot are hashed needlessly, but never wrongly.
+
+    One text may make up any share of the rows: its rows are spread over ``parts`` by their
+    ids, counted there, and joined with the result of the whole group there.
     """
     results = ("keep_id", "group_size", "kept")
     docs = docs.drop(*[c for c in docs.columns if c.lower() in results])
@@ -40,13 +43,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .select(slot.alias("_slot"), F.lit(True).alias("_shared")).distinct())
     hashed = (keyed.withColumn("_slot", slot).join(F.broadcast(shared), "_slot", "left")
               .withColumn("_full", F.when(F.col("_shared"), F.sha2(text, 256)).otherwise(""))
-              .drop("_slot", "_shared"))
+              .withColumn("_part", F.pmod(F.xxhash64(id_col), F.lit(parts)))
+              .drop("_slot"))
     key = ["_len", "_head", "_full"]
-    groups = (hashed.groupBy(*key).agg(F.min(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    whole = Window.partitionBy(*key)  # one row for each part
+    groups = (hashed.where("_shared").groupBy(*key, "_part").agg(F.min(id_col).alias("_low"), F.count(F.lit(1)).alias("_n"))
+              .select(*key, "_part", F.min("_low").over(whole).alias("keep_id"), F.sum("_n").over(whole).alias("group_size"))
               .where("group_size > 1"))
     # Rows that repeat an id as well are told apart within that id alone, never within a whole group.
     same_row = Window.partitionBy(F.xxhash64(*key, id_col), id_col).orderBy("_len")
-    return (hashed.join(groups, key, "left")
+    return (hashed.join(groups, [*key, "_part"], "left")
             .withColumn("_nth", F.row_number().over(same_row))
             .withColumn("kept", (F.col("_nth") == 1)
                         & (F.col("keep_id").isNull() | F.col(id_col).eqNullSafe(F.col("keep_id"))))
