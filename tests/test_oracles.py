@@ -126,9 +126,10 @@ def test_seeded_sample_laws(spark, data_root):
     assert profile.seeded_sample(table, 10 ** 9).count() == table.count()
 
 
-def test_large_sample_uses_ranks(spark, data_root):
+def test_a_larger_sample_contains_the_smaller_one(spark, data_root):
     from sparkprep.operators import profile
 
     table = transactions.load(spark, os.path.join(data_root, "sf0.01"))
-    big = profile.seeded_sample(table, 9000, seed=3, top_n_limit=100)
+    big = profile.seeded_sample(table, 9000, seed=3)
     assert big.count() == 9000 and big.exceptAll(table).count() == 0
+    assert profile.seeded_sample(table, 100, seed=3).exceptAll(big).count() == 0
