@@ -1,19 +1,23 @@
 """Personal data in texts, with SQL functions and boosted trees only.
 
 Four kinds have exact rules: e-mail addresses, IP addresses, card numbers and phone numbers.
-Wider patterns propose further places that look like numbers or addresses of people. Their
-form and the words before them are reduced to a few features; boosted trees learn from the places the exact
-rules confirm or not, and those that score above a calibrated threshold are added.
+Wider patterns propose further places that may be numbers or addresses of people, such as local
+phone numbers and addresses written with (at) and (dot). Boosted trees learn from labelled
+examples, by the form of a place and the words before it, which of them are; those that score
+above a calibrated threshold are added.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier
+import json
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkprep.llm.personal_examples import labelled_places
 from sparkprep.session import reliable_checkpoint
 
 # A match may start where a run of its first characters starts or where the last match ended;
@@ -38,8 +42,28 @@ PROPOSED = {
     "number": r"(?<![0-9A-Za-z])\(?[0-9][0-9 ().:/-]{6,40}[0-9](?![0-9A-Za-z])",
     "contact": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]{1,64}+(?:(?:\.| ?\(dot\) ?| ?\[dot\] ?)[A-Za-z0-9-]{1,64}+)*+",
 }
-CUES = "(?i)(?:tel|phone|fon|call|fax|mobil|mail|contact|kontakt|card|karte|carte|tarjeta|iban|account|konto|address)[^a-z]*$"
-FEATURES = ["length", "digits", "groups", "mark", "cue", "assigned"]
+# Words before a place that announce a phone number or an address, and those that announce another number.
+CONTACT = ("(?iu)(?:tel|fono?|phone|téléphone|fax|mobile?|móvil|handy|cell|call|ruf|appele[rz]|llam[ae]|mail|contact[oe]?|kontakt)"
+           "(?:[^a-z]*(?:number|nummer|nr|no|me|us|at|on|is|unter|au|le|al))*[^a-z0-9]*$")
+IDENTIFIER = ("(?iu)(?:isbn|issn|iban|order|invoice|ref|id|version|ticket|card|account|konto|rechnung|bestell|facture|commande|factura|pedido|number|nummer|nr|no)"
+              "(?:[^a-z]*(?:number|nummer|nr|no))*[^a-z0-9]*$")
+GROUPS = "filter(split(s.text, '[^0-9]+'), g -> g <> '')"
+FEATURES = {
+    "contact": "int(s.text rlike '[@a-zA-Z]')",
+    "digits": f"length({DIGITS})",
+    "groups": f"size({GROUPS})",
+    "first": f"coalesce(length(get({GROUPS}, 0)), 0)",
+    "second": f"coalesce(length(get({GROUPS}, 1)), 0)",
+    "last": f"coalesce(length(try_element_at({GROUPS}, -1)), 0)",
+    "longest": f"coalesce(array_max(transform({GROUPS}, g -> length(g))), 0)",
+    "bracket": "int(s.text rlike '^[0-9 ]*[(]')",
+    "dot": "int(contains(s.text, '.'))",
+    "colon": "int(contains(s.text, ':'))",
+    "zero": "int(s.text rlike '^[(]?0')",
+    "year": "int(s.text rlike '(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])')",
+    "domain": "int(s.text rlike '(?:[.]|.dot. ?)[A-Za-z]{2,}$')",
+    "cue": f"case when s.before rlike '{CONTACT}' then 2 when s.before rlike '{IDENTIFIER}' then 0 else 1 end",
+}
 
 
 def spans_of(text: Column, pattern: str) -> Column:
@@ -59,38 +83,36 @@ def spans_of(text: Column, pattern: str) -> Column:
     return F.when(F.size(found) > 0, F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.expr(empty).alias("spans")), add, lambda s: s["spans"])).otherwise(F.expr(empty))
 
 
-def _features() -> str:
-    """Form and context of a proposed place ``s``, in a few steps each, so that the number of
-    different combinations is bounded (below 10,000)."""
-    return f"""named_struct(
-        'length', least(length(s.text) div 3, 9), 'digits', least(length({DIGITS}) div 2, 9),
-        'groups', least(size(split(s.text, '[^0-9A-Za-z]+')), 6),
-        'mark', case when s.text like '%@%' then 3 when s.text like '%(%' then 2 when s.text like '%.%' then 1 else 0 end,
-        'cue', int(s.before rlike '{CUES}'), 'assigned', int(s.before rlike '[=:"#][ "]*$'))"""
+def _propose(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_wide``: the proposed places in ``_text`` and their features."""
+    for kind, pattern in PROPOSED.items():
+        rows = rows.withColumn(f"_{kind}", spans_of(F.col("_text"), pattern))
+    features = ", ".join(f"'{name}', {value}" for name, value in FEATURES.items())
+    wide = [f"transform(_{kind}, s -> named_struct('start', s.start, 'kind', {n + len(PATTERNS)}, 'end', s.end, 'f', named_struct({features})))"
+            for n, kind in enumerate(PROPOSED)]
+    return rows.withColumn("_wide", F.expr(f"concat({', '.join(wide)})"))
+
+
+def _score(model: GBTClassificationModel, places: DataFrame) -> DataFrame:
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(places)
+    return model.transform(rows).withColumn("score", vector_to_array("probability")[1])
 
 
-def score_features(places: DataFrame, precision: float = 0.95, trees: int = 10) -> DataFrame:
-    """The combinations of features whose places count as personal data.
+def learn_places(spark: SparkSession, precision: float = 0.95, trees: int = 20) -> tuple[GBTClassificationModel, float]:
+    """Boosted trees for proposed places, and the score from which a place counts.
 
-    ``places`` has the features and ``known``, whether an exact rule confirms the place. Every
-    place is learned from, but as one weighted row for each combination. The threshold is the lowest
-    score above which the places confirmed make up the share ``precision``.
-    Without both kinds of examples nothing is selected.
+    Every fourth labelled example is held back from the trees. The threshold is the lowest score
+    above which personal data make up the share ``precision`` of the examples held back.
     """
-    counts = reliable_checkpoint(places.groupBy(*FEATURES).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("known").cast("long")).alias("yes")).coalesce(1))
-    sums = counts.agg(F.sum("n"), F.sum("yes")).first()
-    if not sums[0] or sums[1] in (0, sums[0]):
-        return counts.select(*FEATURES).limit(0)
-    rows = counts.select(*FEATURES, F.explode(F.array(
-        F.struct(F.lit(1.0).alias("label"), F.col("yes").cast("double").alias("weight")),
-        F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("yes")).cast("double").alias("weight")))).alias("r")).select(*FEATURES, "r.*").where("weight > 0")
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = GBTClassifier(maxIter=trees, maxDepth=3, weightCol="weight", seed=1).fit(assembler.transform(rows))
-    scored = model.transform(assembler.transform(counts)).withColumn("score", vector_to_array("probability")[1])
-    above = Window.orderBy(F.desc("score"))
-    share = F.sum("yes").over(above) / F.sum("n").over(above)
-    limit = scored.withColumn("share", share).where(F.col("share") >= precision).agg(F.min("score").alias("limit"))
-    return scored.join(F.broadcast(limit), F.col("score") >= F.col("limit")).select(*FEATURES)
+    examples = json.dumps([{"text": text, "label": label, "held": i % 4 == 0} for i, (text, label) in enumerate(labelled_places())])
+    rows = spark.range(1, numPartitions=1).select(F.explode(F.from_json(F.lit(examples), "array<struct<text:string,label:double,held:boolean>>")).alias("e"))
+    places = reliable_checkpoint(_propose(rows.select(F.col("e.text").alias("_text"), "e.label", "e.held"))
+                                 .select("label", "held", F.explode("_wide").alias("w")).select("label", "held", "w.f.*"))
+    fitted = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(places.where("not held"))
+    model = GBTClassifier(maxIter=trees, maxDepth=4, stepSize=0.3, seed=1).fit(fitted)
+    share = F.avg("label").over(Window.orderBy(F.desc("score")))
+    limit = _score(model, places.where("held")).withColumn("share", share).where(F.col("share") >= precision).agg(F.min("score")).first()[0]
+    return model, 1.0 if limit is None else limit
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -107,20 +129,15 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     for kind, pattern in PATTERNS.items():
         places = spans_of(F.col("_text"), pattern)
         raw = raw.withColumn(f"_{kind}", F.when(F.contains("_text", F.lit(NEEDED[kind])), places))
-    for kind, pattern in PROPOSED.items():
-        raw = raw.withColumn(f"_{kind}", spans_of(F.col("_text"), pattern))
     exact = [f"transform(filter(coalesce(_{kind}, array()), s -> {VALID[kind]}), s -> named_struct('start', s.start, 'kind', {n}, 'end', s.end))"
              for n, kind in enumerate(PATTERNS)]
-    wide = [f"transform(_{kind}, s -> named_struct('start', s.start, 'kind', {n + len(PATTERNS)}, 'end', s.end, 'f', {_features()}))"
-            for n, kind in enumerate(PROPOSED)]
-    found = reliable_checkpoint(raw.select(
+    found = reliable_checkpoint(_propose(raw).select(
         *keep, F.monotonically_increasing_id().alias("_row"),
-        F.array_sort(F.expr(f"concat({', '.join(exact)})")).alias("base"), F.expr(f"concat({', '.join(wide)})").alias("_wide")))
+        F.array_sort(F.expr(f"concat({', '.join(exact)})")).alias("base"), "_wide"))
 
-    places = found.select("_row", "base", F.explode("_wide").alias("w")).select(
-        "_row", F.expr("exists(base, b -> b.start < w.end and w.start < b.end)").alias("known"), "w.start", "w.kind", "w.end", "w.f.*")
-    chosen = score_features(places)
-    added = (places.where("not known").join(F.broadcast(chosen), FEATURES, "left_semi")
+    places = found.select("_row", F.explode(F.expr("filter(_wide, w -> not exists(base, b -> b.start < w.end and w.start < b.end))")).alias("w"))
+    model, limit = learn_places(docs.sparkSession)
+    added = (_score(model, places.select("_row", "w.start", "w.kind", "w.end", "w.f.*")).where(F.col("score") >= limit)
              .groupBy("_row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("_added")))
     return (found.join(added, "_row", "left")
             .withColumn("spans", F.array_sort(F.concat("base", F.coalesce("_added", F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")))))
