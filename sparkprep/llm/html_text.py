@@ -1,9 +1,10 @@
 """Main text of web pages: page structure, then differences between neighbouring URLs.
 
 Pages are read into lines, one for each block of text. Whatever a page marks as menu, form,
-advert and the like is left out. Where a page marks its article, the lines in it are the main
-text. In other pages the frame of the site shows by comparison: pages of a host are sorted by
-URL path, each is aligned with the nearest different page, and lines that both share go.
+advert and the like is left out. The frame of the site shows by comparison: pages of a host are
+sorted by URL path, each is aligned with the nearest different page, and lines that both share go.
+Where pages mark their article, the mark tells copies of an article from other pages, so that
+copies at two URLs do not delete each other.
 """
 
 from __future__ import annotations
@@ -125,16 +126,30 @@ def shared_lines(a: list[int], b: list[int]) -> list[int]:
     return out[::-1]
 
 
+def _same_text(a: dict, b: dict) -> bool:
+    """Whether two pages have the same lines, or one holds more than two thirds of the lines and of
+    the characters that the other marks as its article."""
+    if a["lines"] == b["lines"]:
+        return True
+    for page, other in ((a, set(b["lines"])), (b, set(a["lines"]))):
+        marked = [(line, size) for line, size in zip(page["lines"], page["marked"]) if size]
+        both = [size for line, size in marked if line in other]
+        if 3 * len(both) > 2 * len(marked) and 3 * sum(both) > 2 * sum(size for _, size in marked):
+            return True
+    return False
+
+
 def _nearest(rows: list[dict], before: dict | None, after: dict | None) -> list[dict | None]:
-    """For each page of a sorted list the nearest page of its host with other lines: the one of
+    """For each page of a sorted list the nearest page of its host with another text: the one of
     the two around it whose path begins alike for longer."""
     def walk(rows: list[dict], last: dict | None) -> list[dict | None]:
         out, other = [], None  # other: the last page that differs from ``last``
         for row in rows:
             if last is None or last["host"] != row["host"]:
-                last, other = row, None
-            elif last["lines"] != row["lines"]:
-                last, other = row, last
+                other = None
+            elif not _same_text(last, row):
+                other = last
+            last = row
             out.append(other)
         return out
 
@@ -150,8 +165,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     by line ends.
 
     Null and empty pages, and pages without text, have an empty text. A page whose URL is null
-    belongs to a host without a name. Copies of a page are no neighbours of it, so they do not
-    delete each other. Pages without a marked article and without a neighbour keep all lines.
+    belongs to a host without a name. Copies of a page or of its article are no neighbours of it,
+    so they do not delete each other. Pages without a neighbour keep the lines of their marked
+    article, or all lines if they mark none.
     Rows that repeat count as copies. A column named ``text`` is replaced.
     """
     bound_arrow_batches(pages.sparkSession, BATCH_BYTES)
@@ -164,18 +180,20 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "_html", BATCH_BYTES // 2):
-            found = []
+            found, marked = [], []
             for page in batch.column(3).to_pylist():
                 lines, main = read_lines(page)
-                found.append(None if any(main) else [xxhash.xxh64_intdigest(x) >> 1 for x in lines])
-            keep_ = pa.array([x is not None for x in found])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.int64()))], ["host", "path", "key", "lines"]).filter(keep_)
+                found.append([xxhash.xxh64_intdigest(x) >> 1 for x in lines])
+                marked.append([len(x) * inside for x, inside in zip(lines, main)])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.int64())), pa.array(marked, pa.list_(pa.int32()))],
+                                             ["host", "path", "key", "lines", "marked"])
 
-    # Only pages without a marked article need neighbours; hashes of their lines are enough.
+    # Hashes of the lines, and the lengths of those in a marked article, are enough to compare pages.
     outlines = (source.select(host.alias("host"), path.alias("path"), F.col("_key").alias("key"), "_html")
-                .mapInArrow(outline, "host string, path string, key bigint, lines array<bigint>").dropDuplicates(["host", "path", "key"]))
+                .mapInArrow(outline, "host string, path string, key bigint, lines array<bigint>, marked array<int>")
+                .where("size(lines) > 0").dropDuplicates(["host", "path", "key"]))
     slices = reliable_checkpoint(outlines.repartitionByRange("host", "path", "key").sortWithinPartitions("host", "path", "key"))
-    row = F.struct("host", "path", "key", "lines")
+    row = F.struct("host", "path", "key", "lines", "marked")
     edges = sorted(((r["part"], r["first"].asDict(), r["last"].asDict()) for r in slices.groupBy(F.spark_partition_id().alias("part"))
                     .agg(F.min(row).alias("first"), F.max(row).alias("last")).toLocalIterator()), key=lambda e: e[0])
     around = {part: (edges[i - 1][2] if i else None, edges[i + 1][1] if i + 1 < len(edges) else None) for i, (part, _, _) in enumerate(edges)}
@@ -184,19 +202,23 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
         rows = [row for batch in batches for row in batch.to_pylist()]
         if rows:
             near = _nearest(rows, *around[rows[0]["part"]])
-            shared = [shared_lines(row["lines"], other["lines"]) if other else [] for row, other in zip(rows, near)]
+            shared = [shared_lines(row["lines"], other["lines"]) if other else None for row, other in zip(rows, near)]
             yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows]) for c in ("host", "path", "key")] + [pa.array(shared, pa.list_(pa.int32()))], ["_host", "_path", "_key", "_shared"])
 
     frame = (slices.withColumn("part", F.spark_partition_id())
-             .mapInArrow(compare, "_host string, _path string, _key bigint, _shared array<int>").where("size(_shared) > 0"))
+             .mapInArrow(compare, "_host string, _path string, _key bigint, _shared array<int>").where("_shared is not null"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "_html", BATCH_BYTES // 2):
             texts = []
             for page, shared in zip(batch.column(len(keep)).to_pylist(), batch.column(len(keep) + 1).to_pylist()):
                 lines, main = read_lines(page)
-                gone = set(shared or ())
-                texts.append("\n".join(line for i, line in enumerate(lines) if (main[i] if any(main) else i not in gone)))
+                if shared is None:
+                    kept = [line for line, inside in zip(lines, main) if inside or not any(main)]
+                else:
+                    gone = set(shared)
+                    kept = [line for i, line in enumerate(lines) if i not in gone]
+                texts.append("\n".join(kept))
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(texts, pa.string())], [*keep, "text"])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.select(*keep).schema]
