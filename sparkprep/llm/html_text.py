@@ -29,46 +29,60 @@ TOKEN = re.compile(
     r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.IGNORECASE | re.DOTALL)
 HINTS = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none""", re.IGNORECASE)
-WORDS = re.compile(r"[a-z]+")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img br".split())
-DROPPED = set("head nav footer aside form button select menu dialog object canvas audio video".split())
+DROPPED = set("head nav footer aside button select menu dialog object canvas audio video".split())
 MAIN = {"article", "main"}
-# Words in a class, id or role that mark an element as not part of the article.
-NOT_ARTICLE = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-                  "disqus footer menu modal nav navbar navigation newsletter notice popup promo promoted related replies share sharing sidebar "
+# Whole names in a class, id or role that mark an element as not part of the article.
+NOT_ARTICLE = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies "
+                  "footer menu modal nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar "
                   "social sponsor sponsored subscribe toolbar widget".split())
+# A discussion can be longer than its article, so its length says nothing.
+DISCUSSION = set("comment comments disqus replies".split())
 
 
 def read_lines(page: str) -> tuple[list[str], list[bool]]:
-    """The text blocks of a page in order, and whether each lies in a marked article."""
-    lines: list[str] = []
-    main: list[bool] = []
+    """The text blocks of a page in order, and whether each lies in a marked article.
+
+    Forms and elements with a name in ``NOT_ARTICLE`` are left out, unless they hold most of the
+    text in marked articles or, on pages without any, most of the page's text.
+    """
+    found: list[tuple[list[tuple[str, int]], bool]] = []  # blocks: texts with the number of the doubtful element around them
     open_: list[str] = []       # open elements
     dropped = -1                # depth at which a dropped element began, -1 if none
     articles = 0                # marked articles that are open
-    parts: list[str] = []
+    doubtful: list[int] = []    # depths of the open elements that are left out unless they hold most of the text
+    parents = [0]               # for each doubtful element the one around it; 0 stands for the page
+    inside = 0                  # the innermost one that is open
+    parts: list[tuple[str, int]] = []
 
     def end_block() -> None:
+        nonlocal parts
         if parts:
-            if text := " ".join(html.unescape("".join(parts)).split()):
-                lines.append(text)
-                main.append(articles > 0)
-            parts.clear()
+            found.append((parts, articles > 0))
+            parts = []
+
+    def leave() -> None:
+        nonlocal dropped, inside
+        if len(open_) <= dropped:
+            dropped = -1
+        while doubtful and len(open_) <= doubtful[-1]:
+            doubtful.pop()
+            inside = parents[inside]
 
     for token in TOKEN.finditer(page):
         _, closing, tag, attributes, text = token.groups()
         if text is not None:
             if dropped < 0:
-                parts.append(text)
+                parts.append((text, inside))
             continue
         if tag is None:
             continue
         tag = tag.lower()
         if tag in INLINE:
             if tag == "br" and dropped < 0:
-                parts.append(" ")
+                parts.append((" ", inside))
         elif dropped < 0:
             end_block()
         if closing:
@@ -78,8 +92,7 @@ def read_lines(page: str) -> tuple[list[str], list[bool]]:
                     articles -= last in MAIN
                     if last == tag:
                         break
-                if len(open_) <= dropped:
-                    dropped = -1
+                leave()
         elif tag not in VOID and not attributes.endswith("/"):
             if tag == "p":  # ends the paragraph before it and what that left open
                 depth = len(open_)
@@ -87,19 +100,43 @@ def read_lines(page: str) -> tuple[list[str], list[bool]]:
                     depth -= 1
                 if depth and open_[depth - 1] == "p":
                     del open_[depth - 1:]
-                    if len(open_) <= dropped:
-                        dropped = -1
-            if dropped < 0 and (tag in DROPPED or tag == "header" and not articles or attributes and tag not in ("body", "html") and _is_marked(attributes)):
-                dropped = len(open_)
+                    leave()
+            if dropped < 0:
+                names = _names(attributes) if attributes and tag not in ("body", "html") else set()
+                if tag in DROPPED or tag == "header" and not articles or "hidden" in names or not DISCUSSION.isdisjoint(names):
+                    dropped = len(open_)
+                elif tag == "form" or not NOT_ARTICLE.isdisjoint(names):
+                    doubtful.append(len(open_))
+                    parents.append(inside)
+                    inside = len(parents) - 1
             open_.append(tag)
             articles += tag in MAIN
     if dropped < 0:
         end_block()
-    return lines, main
+
+    held = [0] * len(parents)
+    marked = any(main and any(text.strip() for text, _ in block) for block, main in found)
+    for block, main in found:
+        if main or not marked:
+            for text, around in block:
+                held[around] += len(text.strip())
+    for i in range(len(parents) - 1, 0, -1):
+        held[parents[i]] += held[i]
+    kept = [True] * len(parents)
+    for i in range(1, len(parents)):
+        kept[i] = kept[parents[i]] and 2 * held[i] > held[0]
+    lines, in_article = [], []
+    for block, main in found:
+        if line := " ".join(html.unescape("".join(text for text, around in block if kept[around])).split()):
+            lines.append(line)
+            in_article.append(main)
+    return lines, in_article
 
 
-def _is_marked(attributes: str) -> bool:
-    return bool(HIDDEN.search(attributes)) or any(not NOT_ARTICLE.isdisjoint(WORDS.findall(m[1].lower())) for m in HINTS.finditer(attributes))
+def _names(attributes: str) -> set[str]:
+    """The names in class, id, role and label, and "hidden" for elements that are not shown."""
+    names = {name for m in HINTS.finditer(attributes) for name in m[1].strip("\"'").lower().split()} - {"hidden"}
+    return names | {"hidden"} if HIDDEN.search(attributes) else names
 
 
 def shared_lines(a: list[int], b: list[int]) -> list[int]:
