@@ -28,6 +28,10 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 GAP = np.uint64(32)
 CHARS_AT_ONCE = 1 << 20
 UNKNOWN = "und"
+# Pieces that stand for a text too long to be learned from as a whole.
+PIECES = 8
+# A language with fewer texts than this needs all of them for its model.
+ENOUGH_TO_HOLD_BACK = 20
 
 
 @functools.cache
@@ -188,17 +192,23 @@ def train(labelled: DataFrame, docs_per_language: int = 400, max_chars: int = 40
           accepted: float = 0.999, slack_bits: float = 1.5) -> Model:
     """A model from (key, text, lang) rows. Rows without text or language are left out.
 
-    Learns from a sample: about ``docs_per_language`` texts of up to ``max_chars`` characters
-    in each language, chosen by a hash of ``key``, so its size is bounded. There is one row of
-    counts per language, which every task gets. A fifth of the sample
+    Learns from a sample: about ``docs_per_language`` texts in each language, chosen by a hash of
+    ``key``, and of each at most ``max_chars`` characters, so its size is bounded. Longer texts
+    give pieces from random places all over them. There is one row of
+    counts per language, which every task gets. In languages with enough texts a fifth of the sample
     is not counted but calibrates the rejection: the limit lets through the share ``accepted``
     of those texts, with ``slack_bits`` to spare, which keeps texts of mixed languages.
     """
-    usable = labelled.where("lang is not null and text is not null").where(F.length("text").between(1, max_chars))
-    share = usable.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count(F.lit(1))).alias("_share"))
+    usable = labelled.where("lang is not null and text is not null").where(F.length("text") > 0)
+    n = F.count(F.lit(1))
+    share = usable.groupBy("lang").agg((F.lit(float(docs_per_language)) / n).alias("_share"), (n >= ENOUGH_TO_HOLD_BACK).alias("_enough"))
     draw = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(1_000_000)) / 1e6
-    sample = usable.withColumn("_draw", draw).join(F.broadcast(share), "lang").where("_draw < _share").withColumn("_draw", F.col("_draw") / F.least(F.col("_share"), F.lit(1.0)))
-    rows = count_sequences(sample.where("_draw >= 0.2")).toArrow()
+    sample = usable.withColumn("_draw", draw).join(F.broadcast(share), "lang").where("_draw < _share")
+    sample = sample.withColumn("_held", F.col("_enough") & (F.col("_draw") / F.least(F.col("_share"), F.lit(1.0)) < 0.2))
+    part, piece = F.floor(F.length("text") / PIECES).cast("int"), max_chars // PIECES
+    pieces = [F.substring("text", i * part + 1 + F.pmod(F.xxhash64(F.lit(seed + i), "key"), part - piece + 1).cast("int"), F.lit(piece)) for i in range(PIECES)]
+    sample = sample.withColumn("text", F.when(F.length("text") > max_chars, F.concat_ws(" ", *pieces)).otherwise(F.col("text")))
+    rows = count_sequences(sample.where("not _held")).toArrow()
     names = np.array(rows["lang"].to_pylist(), object)
     keys, n = rows["seq"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     if not len(names):
@@ -206,7 +216,7 @@ def train(labelled: DataFrame, docs_per_language: int = 400, max_chars: int = 40
     order = np.argsort(keys)
     names, keys, n = names[order], keys[order], n[order]
     model = estimate({lang: (keys[names == lang], n[names == lang]) for lang in set(names)})
-    found = identify(sample.where("_draw < 0.2"), model, id_cols=["lang"]).select("bits", "letters").where("letters > 0").toArrow()
+    found = identify(sample.where("_held"), model, id_cols=["lang"]).select("bits", "letters").where("letters > 0").toArrow()
     bits, letters = found["bits"].to_numpy(), found["letters"].to_numpy()
     if len(bits):
         model.mean_bits = float(np.average(bits, weights=letters))
