@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from sparkprep.llm import bpe, exact_dedup, html_text, language, mixing, personal_data, repeats, secrets, simhash, topk
+from sparkprep.llm import bpe, exact_dedup, html_text, jaccard, language, mixing, personal_data, repeats, secrets, simhash, topk, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,11 +87,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(_span_list("base"), 256).alias("base_sha256"), _span_list("secrets").alias("spans"))
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 vectors with the highest inner product for every 20th vector."""
+def _whole_vectors(spark: SparkSession, data_dir: str, shift: int = 0) -> DataFrame:
+    """Every embedding without a missing or infinite component, in 64ths, as integers."""
     vectors = _table(spark, data_dir, "embeddings").where(
         "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
-    vectors = vectors.select("vec_id", F.expr("transform(embedding, x -> floor(64 * double(x)))").alias("values"))
+    return vectors.select("vec_id", F.expr(f"transform(embedding, x -> floor(64 * double(x)) + {shift})").alias("values"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every 20th vector."""
+    vectors = _whole_vectors(spark, data_dir)
     return topk.top_k(vectors, vectors.where("vec_id % 20 = 0"), 20)
 
 
@@ -111,3 +116,15 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.expr(f"transform({spans}, s -> concat_ws(':', array({names})[s.kind], s.start, s.end))"), ",")
     return found.select("doc_id", *(count(n).alias(f"n_{k}") for n, k in enumerate(personal_data.PATTERNS)),
                         F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the 16 components with the largest variance, in standard deviations."""
+    found = whitening.whiten(_whole_vectors(spark, data_dir, 1_000_000))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of different three-word runs of every document, and the smallest document linked to
+    it by sharing nine tenths of them."""
+    return jaccard.similar_documents(_table(spark, data_dir, "documents"))
