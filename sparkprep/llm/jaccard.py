@@ -228,11 +228,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         hashes = WordHashes()
         for batch in batches:
             sets = list(_sets(batch, words, hashes))
-            yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["digest", "all"])
+            own = pa.array([xxhash.xxh3_128_digest(s.tobytes()) == d for s, d in zip(sets, batch.column(3).to_pylist())])  # an id may have several texts
+            yield pa.RecordBatch.from_arrays([batch.column(2), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "all"]).filter(own)
 
     path = output_path(spark, "sets")
-    (texts.join(wanted.select("id").distinct(), "id", "left_semi").mapInArrow(whole, "digest binary, all array<long>")
-     .join(wanted.select("node", "digest"), "digest").select("node", "all").dropDuplicates(["node"]).write.parquet(path))
+    (texts.join(wanted.select("id", "node", "digest"), "id").select("id", "text", "node", "digest")
+     .mapInArrow(whole, "node long, all array<long>").write.parquet(path))
     sets = spark.read.parquet(path)
 
     def similar(pairs: DataFrame) -> DataFrame:
