@@ -26,6 +26,7 @@ SLOTS_AT_ONCE = 1 << 16
 MOST_MATCHES = 8
 LIST_ROWS = 4096  # documents with one n-gram that a task compares at once
 SKETCH_BITS = 512
+ID_SLOTS = 1 << 23
 COMPARED_AT_ONCE = 50  # n-grams of a full comparison that cost as much as one shared n-gram
 
 
@@ -105,10 +106,10 @@ def choose_matches(frequency: np.ndarray, size: int, percent: int) -> int:
     return int(np.argmin(meetings * (1 + size / COMPARED_AT_ONCE / np.arange(1, most + 1)))) + 1
 
 
-def sketch(runs: np.ndarray) -> bytes:
+def sketch(runs: np.ndarray) -> np.ndarray:
     """Whether each of ``SKETCH_BITS`` classes holds an odd number of ``runs``. Two sets differ in at
     least as many n-grams as their sketches differ in bits."""
-    return np.packbits(np.bincount((runs >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1).tobytes()
+    return np.packbits(np.bincount((runs >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1).view(np.int64)
 
 
 def beginnings(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -122,18 +123,18 @@ def beginnings(texts: DataFrame, words: int, percent: int) -> DataFrame:
             rows = []
             for runs in _sets(batch, words, hashes):
                 if not len(runs):
-                    rows.append((0, b"", 0, [], b""))
+                    rows.append((0, b"", 0, [], []))
                     continue
                 often = frequency.value[runs % SLOTS]
                 order = np.lexsort((runs, often))
                 matches = choose_matches(often[order].astype(np.int64), len(runs), percent)
                 first = runs[order[:len(runs) - needed(len(runs), percent) + matches]]
                 rows.append((len(runs), xxhash.xxh3_128_digest(runs.tobytes()), matches, first.view(np.int64), sketch(runs)))
-            kinds = (pa.int32(), pa.binary(), pa.int32(), pa.list_(pa.int64()), pa.binary())
+            kinds = (pa.int32(), pa.binary(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, t) for x, t in zip(zip(*rows), kinds))], ["id", "size", "digest", "matches", "runs", "sketch"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(compute, f"id {kind}, size int, digest binary, matches int, runs array<long>, sketch binary")
+    return texts.mapInArrow(compute, f"id {kind}, size int, digest binary, matches int, runs array<long>, sketch array<long>")
 
 
 def meetings(rows: DataFrame, percent: int) -> DataFrame:
@@ -153,7 +154,7 @@ def meetings(rows: DataFrame, percent: int) -> DataFrame:
 
     def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
         run, node, slot, inner, part, level, matches, size = (table.column(k).to_numpy() for k in range(1, 9))
-        bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(node), -1)
+        bits = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
         for i in range(len(node) - 1):
             j = slice(i + 1, None)
             least, total = np.minimum(matches[i], matches[j]), size[i] + size[j]
@@ -196,6 +197,30 @@ def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def whole_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(node, all): the whole sets of the ``wanted`` documents, made again from their texts.
+
+    A bitmap of hashed ids, of the same size for every corpus, keeps other texts from being
+    moved or split into words; the few that pass by chance are dropped by their digests."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS)) + 1  # bitmaps count from 1
+    flags = np.zeros(ID_SLOTS // 8, np.uint8)
+    for bucket, bits in wanted.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot))).collect():
+        flags[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    flags = texts.sparkSession.sparkContext.broadcast(flags)
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            at = batch.column(2).to_numpy() - 1
+            batch = batch.filter(pa.array((flags.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+            sets = list(_sets(batch, words, hashes))
+            yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["digest", "all"])
+
+    path = output_path(texts.sparkSession, "sets")
+    texts.select("id", "text", slot.alias("slot")).mapInArrow(whole, "digest binary, all array<long>").write.parquet(path)
+    return texts.sparkSession.read.parquet(path).join(wanted.select("node", "digest"), "digest").dropDuplicates(["digest"]).select("node", "all")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, percent: int = 90) -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``.
 
@@ -221,30 +246,25 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     often = runs.groupBy("run").agg(F.count(F.lit(1)).alias("rows"), F.min("node").alias("first")).where("rows > 1")
     shared = reliable_checkpoint(runs.join(often, "run"))
 
-    # Whole sets are needed only of documents that share something.
-    wanted = reliable_checkpoint(single.join(shared.select("node").distinct(), "node", "left_semi").select("node", "id", "digest", "size", "matches", "sketch"))
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            sets = list(_sets(batch, words, hashes))
-            own = pa.array([xxhash.xxh3_128_digest(s.tobytes()) == d for s, d in zip(sets, batch.column(3).to_pylist())])  # an id may have several texts
-            yield pa.RecordBatch.from_arrays([batch.column(2), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "all"]).filter(own)
-
-    path = output_path(spark, "sets")
-    (texts.join(wanted.select("id", "node", "digest"), "id").select("id", "text", "node", "digest")
-     .mapInArrow(whole, "node long, all array<long>").write.parquet(path))
-    sets = spark.read.parquet(path)
+    traits = reliable_checkpoint(single.join(shared.select("node").distinct(), "node", "left_semi").select("node", "id", "digest", "size", "matches", "sketch"))
 
     def similar(pairs: DataFrame) -> DataFrame:
+        pairs = reliable_checkpoint(pairs)
+        ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        sets = whole_sets(texts, traits.join(ends, "node"), words)
         both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("all").alias("x")), "a")
                 .join(sets.select(F.col("node").alias("b"), F.col("all").alias("y")), "b"))
         common = F.size(F.array_intersect("x", "y"))
         return reliable_checkpoint(both.where(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b"))
 
-    near = similar(shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
+    star = shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    for end in "ab":
+        star = star.join(traits.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("sketch").alias(f"sketch_{end}")), end)
+    differ = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, v) -> s + v)")
+    total = F.col("size_a") + F.col("size_b")
+    near = similar(star.where(differ <= total - 2 * F.ceil(total * percent / (100 + percent))).select("a", "b"))
     parts = connected_components(near)
-    apart = (shared.join(wanted.select("node", "size", "matches", "sketch"), "node").join(parts, "node", "left")
+    apart = (shared.join(traits.select("node", "size", "matches", "sketch"), "node").join(parts, "node", "left")
              .withColumn("part", F.coalesce("component", "node")))
     mixed = apart.groupBy("run").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("run")
     links = near.union(similar(meetings(apart.join(mixed, "run", "left_semi"), percent)))
