@@ -9,6 +9,7 @@ how often the n-grams occur.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,13 +76,13 @@ def count_runs(texts: DataFrame, words: int) -> np.ndarray:
         if counts.any():
             parts = counts.reshape(-1, SLOTS_AT_ONCE)
             for at in range(len(parts)):
-                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([parts[at].tobytes()])], ["part", "counts"])
+                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([zlib.compress(parts[at].tobytes(), 1)])], ["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_py(), np.int32).astype(np.int64)
+                sums[part] = sums.get(part, 0) + np.frombuffer(zlib.decompress(counts.as_py()), np.int32).astype(np.int64)
         for part, counts in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.minimum(counts, 2 ** 31 - 1).astype(np.int32).tobytes()])], ["part", "counts"])
 
@@ -154,7 +155,7 @@ def meetings(rows: DataFrame, percent: int) -> DataFrame:
 
     def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
         run, node, slot, inner, part, level, matches, size = (table.column(k).to_numpy() for k in range(1, 9))
-        bits = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        bits = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
         for i in range(len(node) - 1):
             j = slice(i + 1, None)
             least, total = np.minimum(matches[i], matches[j]), size[i] + size[j]
@@ -197,28 +198,50 @@ def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def whole_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(node, all): the whole sets of the ``wanted`` documents, made again from their texts.
+def with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``ids``, and a few others.
 
-    A bitmap of hashed ids, of the same size for every corpus, keeps other texts from being
-    moved or split into words; the few that pass by chance are dropped by their digests."""
+    They pass a bitmap of hashed ids, which has the same size for every corpus, so that a later
+    join need not move all texts."""
     slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS)) + 1  # bitmaps count from 1
     flags = np.zeros(ID_SLOTS // 8, np.uint8)
-    for bucket, bits in wanted.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot))).collect():
+    for bucket, bits in ids.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot))).collect():
         flags[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
     flags = texts.sparkSession.sparkContext.broadcast(flags)
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.column(2).to_numpy() - 1
-            batch = batch.filter(pa.array((flags.value[at >> 3] >> (at & 7) & 1).astype(bool)))
-            sets = list(_sets(batch, words, hashes))
-            yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["digest", "all"])
+            yield batch.select([0, 1]).filter(pa.array((flags.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+
+    return texts.select("id", "text", slot.alias("slot")).mapInArrow(keep, texts.schema)
 
-    path = output_path(texts.sparkSession, "sets")
-    texts.select("id", "text", slot.alias("slot")).mapInArrow(whole, "digest binary, all array<long>").write.parquet(path)
-    return texts.sparkSession.read.parquet(path).join(wanted.select("node", "digest"), "digest").dropDuplicates(["digest"]).select("node", "all")
+
+def similar_pairs(texts: DataFrame, traits: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose whole sets are similar. The sets are made again from the texts,
+    which are smaller."""
+    pairs = reliable_checkpoint(pairs)
+    for end in "ab":
+        pairs = pairs.join(traits.select(F.col("node").alias(end), F.col("id").alias(f"id_{end}"), F.col("digest").alias(f"digest_{end}")), end)
+    near = with_ids(texts, pairs.select(F.col("id_a").alias("id")).union(pairs.select("id_b")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, last = WordHashes(), (None, None)
+        for batch in batches:
+            keep = []
+            for text_a, text_b, digest_a, digest_b in zip(*(batch.column(k) for k in range(2, 6))):
+                text_b = text_b.as_py()
+                if last[0] != text_b:  # rows with one b follow each other
+                    last = text_b, word_runs(text_b.encode(), words, hashes)
+                x, y = word_runs(text_a.as_py().encode(), words, hashes), last[1]
+                common = len(x) + len(y) - len(np.union1d(x, y))
+                own = xxhash.xxh3_128_digest(x.tobytes()) == digest_a.as_py() and xxhash.xxh3_128_digest(y.tobytes()) == digest_b.as_py()
+                keep.append(own and common * 100 >= (len(x) + len(y) - common) * percent)  # an id may have several texts
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    both = (pairs.join(near.select(F.col("id").alias("id_a"), F.col("text").alias("text_a")), "id_a")
+            .join(near.select(F.col("id").alias("id_b"), F.col("text").alias("text_b")), "id_b"))
+    return reliable_checkpoint(both.select("a", "b", "text_a", "text_b", "digest_a", "digest_b").mapInArrow(compare, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, percent: int = 90) -> DataFrame:
@@ -248,26 +271,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     traits = reliable_checkpoint(single.join(shared.select("node").distinct(), "node", "left_semi").select("node", "id", "digest", "size", "matches", "sketch"))
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        pairs = reliable_checkpoint(pairs)
-        ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        sets = whole_sets(texts, traits.join(ends, "node"), words)
-        both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("all").alias("x")), "a")
-                .join(sets.select(F.col("node").alias("b"), F.col("all").alias("y")), "b"))
-        common = F.size(F.array_intersect("x", "y"))
-        return reliable_checkpoint(both.where(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b"))
-
     star = shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     for end in "ab":
         star = star.join(traits.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("sketch").alias(f"sketch_{end}")), end)
     differ = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, v) -> s + v)")
     total = F.col("size_a") + F.col("size_b")
-    near = similar(star.where(differ <= total - 2 * F.ceil(total * percent / (100 + percent))).select("a", "b"))
+    star = star.where(differ <= total - 2 * F.ceil(total * percent / (100 + percent))).select("a", "b")
+    near = similar_pairs(texts, traits, star, words, percent)
     parts = connected_components(near)
     apart = (shared.join(traits.select("node", "size", "matches", "sketch"), "node").join(parts, "node", "left")
              .withColumn("part", F.coalesce("component", "node")))
     mixed = apart.groupBy("run").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("run")
-    links = near.union(similar(meetings(apart.join(mixed, "run", "left_semi"), percent)))
+    links = near.union(similar_pairs(texts, traits, meetings(apart.join(mixed, "run", "left_semi"), percent), words, percent))
 
     named = (found.select("id", "size", "digest", "node").join(classes.withColumnRenamed("node", "class"), "digest", "left")
              .withColumn("class", F.coalesce("class", "node"))
