@@ -271,12 +271,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     traits = reliable_checkpoint(single.join(shared.select("node").distinct(), "node", "left_semi").select("node", "id", "digest", "size", "matches", "sketch"))
 
-    star = shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    star = shared.where("node <> first").groupBy(F.col("first").alias("a"), F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("met"))
     for end in "ab":
-        star = star.join(traits.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("sketch").alias(f"sketch_{end}")), end)
+        star = star.join(traits.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("matches").alias(f"matches_{end}"), F.col("sketch").alias(f"sketch_{end}")), end)
     differ = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, v) -> s + v)")
     total = F.col("size_a") + F.col("size_b")
-    star = star.where(differ <= total - 2 * F.ceil(total * percent / (100 + percent))).select("a", "b")
+    star = star.where("met >= least(matches_a, matches_b)").where(differ <= total - 2 * F.ceil(total * percent / (100 + percent))).select("a", "b")
     near = similar_pairs(texts, traits, star, words, percent)
     parts = connected_components(near)
     apart = (shared.join(traits.select("node", "size", "matches", "sketch"), "node").join(parts, "node", "left")
