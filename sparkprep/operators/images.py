@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import struct
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -131,8 +130,12 @@ def resize_area(img: np.ndarray, width: int, height: int) -> np.ndarray:
 
 
 def fit_size(width: int, height: int, box_w: int, box_h: int) -> tuple[int, int]:
-    s = min(1.0, box_w / width, box_h / height)
-    return max(1, int(math.floor(width * s))), max(1, int(math.floor(height * s)))
+    """The size within the box that keeps the aspect ratio, rounded down; never larger than the image."""
+    if width <= box_w and height <= box_h:
+        return width, height
+    if width * box_h >= height * box_w:
+        return box_w, max(1, height * box_w // width)
+    return max(1, width * box_h // height), box_h
 
 
 def luma(bgr: np.ndarray) -> np.ndarray:
@@ -229,48 +232,6 @@ def image_quality(original: DataFrame, processed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Augmentation
 
-# By preset: the smallest share of each side that a crop keeps, and the largest change of brightness.
-PRESETS = {"balanced": (0.7, 40), "portrait": (0.8, 25), "document": (0.9, 15), "creative": (0.5, 60)}
-
-
-def augment_one(img: np.ndarray, width: int, height: int, preset: str | None, seed: int) -> np.ndarray:
-    """A random crop at the output size, mirrored half of the time, lighter or darker."""
-    rng = np.random.default_rng(seed)
-    least, tone = PRESETS.get(preset or "balanced", PRESETS["balanced"])
-    h, w, _ = img.shape
-    ch, cw = (max(1, round(n * rng.uniform(least, 1.0))) for n in (h, w))
-    y, x = int(rng.integers(0, h - ch + 1)), int(rng.integers(0, w - cw + 1))
-    out = img[y:y + ch, x:x + cw]
-    if height >= ch and width >= cw:  # enlarging repeats pixels
-        out = out[np.arange(height) * ch // height][:, np.arange(width) * cw // width]
-    else:
-        out = resize_area(np.ascontiguousarray(out), width, height)
-    if rng.random() < 0.5:
-        out = out[:, ::-1]
-    # One table of 256 values changes the brightness of all pixels.
-    return np.clip(np.arange(256) + int(rng.integers(-tone, tone + 1)), 0, 255).astype(np.uint8)[out]
-
-
-# Rendered pixels handed back to Spark at a time.
-AUGMENT_BYTES = 32 * 1024 * 1024
-
-
-def _augment(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["recipe_id", "output_index", "source_path", "width", "height", "data"]
-    for batch in it:
-        out, size = [], 0
-        for row in batch.itertuples(index=False):
-            img = _array(int(row.src_width), int(row.src_height), row.data)
-            seed = zlib.crc32(f"{row.seed}:{row.recipe_id}:{row.output_index}".encode())
-            res = augment_one(img, int(row.width), int(row.height), row.preset, seed)
-            out.append((row.recipe_id, row.output_index, row.source_path, res.shape[1], res.shape[0], res.tobytes()))
-            size += res.nbytes
-            if size >= AUGMENT_BYTES:
-                yield pd.DataFrame(out, columns=columns)
-                out, size = [], 0
-        yield pd.DataFrame(out, columns=columns)
-
-
 def augment_draws(images: DataFrame, recipes: DataFrame, seed: int = 42, lo: int = 64, hi: int = 2048) -> DataFrame:
     """One row per (recipe, output index 1..count): a source image drawn with replacement
     by a seeded hash of (seed, recipe, index), and the clamped output size."""
@@ -287,20 +248,3 @@ def augment_draws(images: DataFrame, recipes: DataFrame, seed: int = 42, lo: int
     return draws.join(ranked, F.col("_want") == F.col("_rank")).select(
         F.col("recipe_id").cast("int"), F.col("output_index").cast("int"), F.col("path").alias("source_path"),
         F.col("width").cast("int"), F.col("height").cast("int"), "preset")
-
-
-def augment_images(draws: DataFrame, images: DataFrame, seed: int = 42) -> DataFrame:
-    """Render every draw: its source image under a random preset recipe at the output size."""
-    src = images.select(F.col("path").alias("source_path"), F.col("width").alias("src_width"),
-                        F.col("height").alias("src_height"), "data")
-    pairs = spread(draws.join(src, "source_path").withColumn("seed", F.lit(seed)), "recipe_id", "output_index")
-    return pairs.mapInPandas(_augment, "recipe_id int, output_index int, source_path string, width int, height int, data binary")
-
-
-def write_images(images: DataFrame, ids: DataFrame, path: str, key: str = "path") -> DataFrame:
-    """Export the images whose ``key`` appears in ``ids`` as a sharded Parquet dataset
-    (a semi join, so the id list is never collected) and return the written table."""
-    from ..sources import sinks
-
-    chosen = images.join(ids.select(key).distinct(), key, "left_semi")
-    return sinks.write_parquet(chosen, path)

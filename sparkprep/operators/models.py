@@ -23,7 +23,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -36,6 +36,7 @@ from .features import fit_scaler
 FEATURES = "features"
 LABEL = "label"
 TREE_DEPTH = 10
+REGRESSION_DEPTH = 6
 # Convergence tolerance of the linear solvers (a common default for these solvers);
 # the iteration counts stay upper bounds.
 SOLVER_TOL = 1e-4
@@ -68,20 +69,22 @@ class FeaturePrep:
             v = col(c).cast("double") if c in df.columns else F.lit(0.0)
             m, s = self.scaler.get(c, (0.0, 1.0))
             cols.append(F.coalesce((v - F.lit(m)) / F.lit(s), F.lit(0.0)))
-        for c, lvs in self.levels.items():
-            for lv in lvs:
-                hit = (col(c).cast("string") == F.lit(lv)) if c in df.columns else F.lit(False)
-                cols.append(F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0)))
         label = F.lit(None).cast("double")
         if self.classes and self.target in df.columns:
             idx = F.create_map(*[F.lit(v) for i, c in enumerate(self.classes) for v in (c, float(i))])
             label = F.element_at(idx, col(self.target).cast("string"))
         keep = [c for c in (self.key, self.target) if c in df.columns]
+        # All indicators are one sparse count of "<place of the column>:<value>" among the levels.
+        words = [F.concat(F.lit(f"{i}:"), col(c).cast("string")) for i, c in enumerate(self.levels) if c in df.columns]
+        levels = [f"{i}:{lv}" for i, lvs in enumerate(self.levels.values()) for lv in lvs]
         # Generated names may hold spaces or dots; positional names keep the assembly simple.
-        staged = df.select(*[col(c) for c in keep], label.alias(LABEL), *[e.alias(f"_f{i}") for i, e in enumerate(cols)])
-        assembler = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(cols))], outputCol=FEATURES,
-                                    handleInvalid="keep")
-        return assembler.transform(staged).select(*keep, LABEL, FEATURES)
+        staged = df.select(*[col(c) for c in keep], label.alias(LABEL), *[e.alias(f"_f{i}") for i, e in enumerate(cols)],
+                           F.array_compact(F.array(*words)).cast("array<string>").alias("_words"))
+        parts = [f"_f{i}" for i in range(len(cols))]
+        if levels:
+            staged = CountVectorizerModel.from_vocabulary(levels, inputCol="_words", outputCol="_hot").transform(staged)
+            parts.append("_hot")
+        return VectorAssembler(inputCols=parts, outputCol=FEATURES, handleInvalid="keep").transform(staged).select(*keep, LABEL, FEATURES)
 
     def save(self, path: str, spark) -> None:
         spark.createDataFrame([(json.dumps(asdict(self)),)], "prep string").coalesce(1).write.mode(
@@ -225,12 +228,16 @@ def auc_of(pred: DataFrame, positive_index: int = 1) -> float | None:
 
 
 def fit_linear(train: DataFrame):
-    return LinearRegression(solver="normal", regParam=0.0, elasticNetParam=0.0, standardization=False,
+    """Least squares.  The normal equations serve up to their limit of 4,096 features; indicators that
+    add up to one another make them singular, which the solver then settles by iteration."""
+    width = train.select(FEATURES).first()
+    return LinearRegression(solver="normal" if width and width[0].size <= 4096 else "l-bfgs", regParam=0.0, elasticNetParam=0.0, standardization=False,
                             featuresCol=FEATURES, labelCol=LABEL).fit(train)
 
 
-def fit_forest_regressor(train: DataFrame, trees: int = 300, seed: int = 42):
-    return RandomForestRegressor(numTrees=trees, maxDepth=TREE_DEPTH, seed=seed, featureSubsetStrategy="all",
+def fit_forest_regressor(train: DataFrame, trees: int = 300, seed: int = 42, depth: int = REGRESSION_DEPTH):
+    """A random forest; each split looks at a third of the features."""
+    return RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird",
                                  featuresCol=FEATURES, labelCol=LABEL, **FOREST_TUNING).fit(train)
 
 
@@ -245,16 +252,23 @@ def regression_scores(pred: DataFrame) -> dict:
     return {"r2": r["r2"], "rmse": r["rmse"], "mae": r["mae"]}
 
 
+def fit_regressor(name: str, train: DataFrame, trees: int = 300):
+    """A candidate regressor by its name, fitted."""
+    return {"linear_regression": fit_linear, "random_forest": lambda t: fit_forest_regressor(t, trees),
+            "gradient_boosting": fit_boosted_regressor}[name](train)
+
+
+REGRESSORS = ["linear_regression", "random_forest", "gradient_boosting"]
+
+
 def regression_leaderboard(train: DataFrame, valid: DataFrame, trees: int = 300) -> DataFrame:
     """Least squares, a random forest and boosted trees fitted on ``train`` and ranked by R
     squared on ``valid``, earlier candidate first on ties.  One that fails has null scores, a
     caveat and the last rank, and never wins."""
-    candidates = [("linear_regression", fit_linear), ("random_forest", lambda t: fit_forest_regressor(t, trees)),
-                  ("gradient_boosting", fit_boosted_regressor)]
     rows = []
-    for name, fit in candidates:
+    for name in REGRESSORS:
         try:
-            rows.append((name, regression_scores(fit(train).transform(valid)), None))
+            rows.append((name, regression_scores(fit_regressor(name, train, trees).transform(valid)), None))
         except Exception as exc:  # a failed candidate becomes a caveat
             rows.append((name, {"r2": None, "rmse": None, "mae": None}, f"{name} failed: {type(exc).__name__}: {str(exc)[:200]}"))
     rows.sort(key=lambda r: (r[1]["r2"] is None, -(r[1]["r2"] or 0.0)))
@@ -276,9 +290,11 @@ def fit_kmeans(train: DataFrame, k: int, restarts: int = 10, seed: int = 42):
 
 
 def silhouette(model, data: DataFrame) -> float | None:
-    if data.limit(2).count() < 2:
+    """Mean silhouette of the rows; null where all of them are in one cluster."""
+    found = model.transform(data)
+    if found.select("prediction").distinct().count() < 2:
         return None
-    return ClusteringEvaluator(featuresCol=FEATURES, predictionCol="prediction").evaluate(model.transform(data))
+    return ClusteringEvaluator(featuresCol=FEATURES, predictionCol="prediction").evaluate(found)
 
 
 def cluster_table(model, train: DataFrame, names: list[str]) -> DataFrame:

@@ -217,6 +217,7 @@ def text_classifier(spark: SparkSession, data_dir: str, kind: str = "logistic_re
     path = out or output_path(spark, f"text_{kind}")
     model.write().save(os.path.join(path, "model"))
     sinks.write_parquet(idf_frame(spark, terms, weights), os.path.join(path, "vectoriser"))
+    sinks.write_parquet(spark.createDataFrame(list(enumerate(classes)), "index int, topic string"), os.path.join(path, "classes"))
     sinks.write_parquet(metrics.confusion_matrix(named.withColumn("run", F.lit(0)), ["run"]).drop("run"),
                         os.path.join(path, "confusion_matrix"))
     m = metrics.classification_metrics(named, []).first()
@@ -243,6 +244,44 @@ def text_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_classifier(spark, data_dir, "mlp")
 
 
+def predict_topics(docs: DataFrame, model_path: str) -> DataFrame:
+    """``docs`` with ``predicted`` and ``probability``: the topic that the saved classifier gives the text in
+    ``body_cleaned``.  Vocabulary, weights and model are loaded as they were saved."""
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.util import DefaultParamsReader
+
+    from ..operators.models import FEATURES
+
+    spark = docs.sparkSession
+    model = DefaultParamsReader.loadParamsInstance(os.path.join(model_path, "model"), spark)
+    saved = spark.read.parquet(os.path.join(model_path, "vectoriser")).orderBy("index").collect()  # at most max_features terms
+    classes = [r["topic"] for r in spark.read.parquet(os.path.join(model_path, "classes")).orderBy("index").collect()]
+    found = model.transform(text.tfidf_vectors(docs, "body_cleaned", [r["term"] for r in saved], [r["idf"] for r in saved], FEATURES))
+    place = F.col("prediction").cast("int") + 1
+    return found.select(*docs.columns, F.element_at(F.array(*[F.lit(c) for c in classes]), place).alias("predicted"),
+                        F.element_at(vector_to_array("probability"), place).alias("probability"))
+
+
+def label_unlabelled_complaints(spark: SparkSession, data_dir: str, model_path: str | None = None, out: str | None = None) -> DataFrame:
+    """The topic of every complaint without one, by the classifier saved at ``model_path`` (trained and
+    saved first when no folder is given).  The whole corpus is written with these topics filled in."""
+    path = out or output_path(spark, "labelled_complaints")
+    trained = True
+    if model_path is None:
+        model_path = os.path.join(path, "classifier")
+        trained = text_classifier(spark, data_dir, out=model_path).first()["status"] == "ok"
+    docs = preprocessed(spark, data_dir).drop(ROW_ID)
+    missing = F.coalesce("topic", F.lit("")) == ""
+    if trained:
+        found = predict_topics(docs.where(missing), model_path)
+    else:
+        found = docs.where(missing).withColumns({"predicted": F.lit(None).cast("string"), "probability": F.lit(None).cast("double")})
+    known = docs.where(~missing).withColumns({"predicted": F.lit(None).cast("string"), "probability": F.lit(None).cast("double")})
+    corpus = known.unionByName(found).withColumn("filled_in", missing).withColumn("topic", F.when(missing, F.col("predicted")).otherwise(F.col("topic")))
+    written = sinks.write_parquet(corpus, os.path.join(path, "corpus"))
+    return written.where("filled_in").select("complaint_id", "predicted", "probability")
+
+
 def analyze_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-call text workflow: clean, profile, vectorise and train; one summary table of
     ``section, metric, value``."""

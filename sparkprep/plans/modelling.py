@@ -13,12 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import columns_of
+from ..functions.columns import columns_of, nan_to_null
 from ..operators import clean, features, models, split
 from ..operators.models import LABEL, FeaturePrep
 from ..session import output_path, reliable_checkpoint
 from ..sources import sinks
 from . import transactions as tx
+from .runs import stored_run
 
 NUMERIC = ["merchant_id", "account_id", "amount", "installments", "account_age_days", "prior_disputes"]
 REGRESSION_FEATURES = ["installments", "account_age_days", "prior_disputes"]
@@ -82,17 +83,27 @@ def _winner(split_rows: DataFrame, preset: str = "auto"):
     return prep, rows, fitted, next((r[0] for r in rows if r[4]), None)
 
 
+def ranked_run(spark: SparkSession, data_dir: str, preset: str = "auto") -> str:
+    """The folder of the stored ranking of the preset's candidates over the transaction table as it is
+    now, with all weighted features of the winner; made if there is none."""
+    def build(path: str) -> None:
+        prep, rows, fitted, win = _winner(split_table(spark, data_dir), preset)
+        drivers = models.key_drivers(fitted[win], prep.feature_names, len(prep.feature_names)) if win else []
+        sinks.write_parquet(spark.createDataFrame(rows, LEADERBOARD_SCHEMA).coalesce(1), os.path.join(path, "leaderboard"))
+        sinks.write_parquet(spark.createDataFrame([(n, w, i + 1) for i, (n, w) in enumerate(drivers)], "feature string, weight double, rank int").coalesce(1),
+                            os.path.join(path, "drivers"))
+
+    return stored_run("leaderboard", tx.load(spark, data_dir), {"candidates": PRESETS[preset]}, build)
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str, preset: str = "auto") -> DataFrame:
     """The preset's candidates ranked by validation F1, with the winner marked."""
-    _, rows, _, _ = _winner(split_table(spark, data_dir), preset)
-    return spark.createDataFrame(rows, LEADERBOARD_SCHEMA)
+    return spark.read.parquet(os.path.join(ranked_run(spark, data_dir, preset), "leaderboard"))
 
 
 def key_drivers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The winning model's top five features."""
-    prep, _, fitted, win = _winner(split_table(spark, data_dir))
-    top = models.key_drivers(fitted[win], prep.feature_names, k) if win else []
-    return spark.createDataFrame([(n, w, i + 1) for i, (n, w) in enumerate(top)], "feature string, weight double, rank int")
+    return spark.read.parquet(os.path.join(ranked_run(spark, data_dir), "drivers")).where(F.col("rank") <= k)
 
 
 def importance_ranked_features(spark: SparkSession, data_dir: str, trees: int = 300, k: int = 20) -> DataFrame:
@@ -114,7 +125,8 @@ def refit_and_score(spark: SparkSession, data_dir: str, out: str | None = None,
     table, cleaning = tx.cleaned(spark, data_dir)
     rows = reliable_checkpoint(split.three_way(clean.drop_unlabeled(table, tx.TARGET), [tx.TARGET], by=[tx.KEY]))
     categorical = columns_of(rows, "string", exclude=(tx.KEY, tx.TARGET, split.SPLIT_COL))
-    _, _, _, win = _winner(rows, preset)
+    win = model_leaderboard(spark, data_dir, preset).where("winner").select("model").first()
+    win = win and win[0]
     fit_rows = rows.where(F.col(split.SPLIT_COL).isin("train", "validation"))
     prep = models.fit_prep(fit_rows, tx.KEY, tx.TARGET, NUMERIC, categorical, drop_first=(preset == "auto"))
     fit_data = models.persist(prep.apply(fit_rows))
@@ -143,8 +155,14 @@ def refit_and_score(spark: SparkSession, data_dir: str, out: str | None = None,
 def refit_and_score_test(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Per-row test predictions of the refitted winner; the test accuracy, precision,
     recall, F1 and AUC are written beside them."""
-    written, _, _ = refit_and_score(spark, data_dir, out)
-    return written
+    if out:
+        return refit_and_score(spark, data_dir, out)[0]
+    return spark.read.parquet(os.path.join(refit_run(spark, data_dir), "predictions"))
+
+
+def refit_run(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the winner refitted on the transaction table as it is now; made if there is none."""
+    return stored_run("refit", tx.load(spark, data_dir), {"candidates": PRESETS["auto"]}, lambda path: refit_and_score(spark, data_dir, path) and None)
 
 
 def load_model(path: str, spark: SparkSession):
@@ -180,79 +198,133 @@ def batch_predict(spark: SparkSession, data_dir: str, model_path: str | None = N
     """Predicted class and probability for every row of the transaction table, from a
     saved model (trained and saved first when no folder is given)."""
     if model_path is None:
-        _, _, model_path = refit_and_score(spark, data_dir)
+        model_path = os.path.join(refit_run(spark, data_dir), "model")
     return predict_table(spark, tx.load(spark, data_dir), model_path)
 
 
+def time_split_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud baseline as it would have done live: for each calendar quarter but the first, trained on
+    all earlier ones.  Medians, fences, levels and scaling know the training quarters only."""
+    txns = tx.load(spark, data_dir)
+    numbers = {c: nan_to_null(F.col(c)) for c, kind in txns.dtypes if kind in ("double", "float")}
+    rows = txns.withColumns(numbers).dropDuplicates().where(F.col(tx.TARGET).isNotNull() & F.col("txn_ts").isNotNull())
+    rows = reliable_checkpoint(rows.withColumn("_quarter", F.trunc("txn_ts", "quarter")))
+    counts = rows.groupBy("_quarter").count().orderBy("_quarter").collect()
+    out, n_train = [], 0
+    for (quarter, n_test), (_, n_before) in zip(counts[1:], counts):
+        n_train += n_before
+        past, now = rows.where(F.col("_quarter") < F.lit(quarter)).drop("_quarter"), rows.where(F.col("_quarter") == F.lit(quarter)).drop("_quarter")
+        out.append((quarter, n_train, n_test, *_scores_on(past, now, n_train)))
+    return spark.createDataFrame(out, "quarter_start date, train_rows bigint, test_rows bigint, accuracy double, f1 double, auc double")
+
+
+def _scores_on(past: DataFrame, now: DataFrame, n_train: int) -> tuple[float | None, float | None, float | None]:
+    """Accuracy, F1 and AUC on ``now`` of the logistic baseline fitted on ``past``."""
+    if past.select(tx.TARGET).distinct().count() < 2:
+        return None, None, None
+    stats = clean.fit_cleaning(past, tx.KEY, tx.TARGET, list(tx.ORDER))
+    past, now = (clean.apply_cleaning(part, stats, fill_timestamps=False) for part in (past, now))
+    prep = models.fit_prep(past, tx.KEY, tx.TARGET, NUMERIC, columns_of(past, "string", exclude=(tx.KEY, tx.TARGET)), drop_first=True)
+    train = models.persist(prep.apply(past))
+    pred = models.persist(models.classifier("logistic_regression", n_train, len(prep.classes)).fit(train).transform(prep.apply(now)))
+    res = models.evaluate(pred)
+    auc = models.auc_of(pred) if pred.select(LABEL).distinct().count() == 2 else None
+    train.unpersist()
+    pred.unpersist()
+    return res["accuracy"], res["f1"], auc
+
+
 # ---------------------------------------------------------------------------
 # Regression and clustering
 
 
-def _regression_frames(spark: SparkSession, data_dir: str, feature_cols: list[str], seed: int = 42,
-                       encoded: bool = False):
-    """Train and validation feature tables for predicting ``amount`` on a random
-    70/15/15 split of the cleaned table.  With ``encoded`` every text column joins the numeric
-    features as the place of its value among the column's 100 most frequent on train, 0 for others."""
-    table, _ = tx.cleaned(spark, data_dir)
-    rows = reliable_checkpoint(split.three_way(table, [], seed, [tx.KEY]))
-    if encoded:
-        categorical = columns_of(rows, "string", exclude=(tx.KEY, tx.TARGET, split.SPLIT_COL))
-        places = models.level_places(rows.where(F.col(split.SPLIT_COL) == "train"), categorical)
-        rows = rows.withColumns(places)
-        feature_cols = [*feature_cols, *places]
-    prep = FeaturePrep(tx.KEY, "amount", feature_cols, {}, {}, [])
-
-    def frame(s: str) -> DataFrame:
-        part = rows.where(F.col(split.SPLIT_COL) == s)
+def _regression_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The cleaned table with a random 70/15/15 split, materialised."""
+    return reliable_checkpoint(split.three_way(tx.cleaned(spark, data_dir)[0], [], seed, [tx.KEY]))
+
+
+def _regression_frames(rows: DataFrame, feature_cols: list[str], fit_on: tuple[str, ...] = ("train",), encoded: bool = True) -> dict[str, DataFrame]:
+    """Feature tables for predicting ``amount``: ``fit`` (the splits ``fit_on``, from which the levels of
+    text columns are learned), ``validation`` and ``test``."""
+    categorical = columns_of(rows, "string", exclude=(tx.KEY, tx.TARGET, split.SPLIT_COL)) if encoded else []
+    fit_rows = rows.where(F.col(split.SPLIT_COL).isin(*fit_on))
+    # No class list: the target is a number.
+    learned = models.fit_prep(fit_rows.withColumn("_none", F.lit(None).cast("string")), tx.KEY, "_none", feature_cols, categorical, drop_first=True, scale=False)
+    prep = FeaturePrep(tx.KEY, "amount", learned.numeric, learned.levels)
+
+    def frame(part: DataFrame) -> DataFrame:
         return prep.apply(part).drop(LABEL).withColumnRenamed("amount", LABEL).where(F.col(LABEL).isNotNull())
 
-    return rows, frame("train"), frame("validation")
+    return {"fit": frame(fit_rows), **{s: frame(rows.where(F.col(split.SPLIT_COL) == s)) for s in ("validation", "test")}}
 
 
 def fit_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of amount on installments, account age and prior disputes."""
-    _, train, valid = _regression_frames(spark, data_dir, REGRESSION_FEATURES)
-    model = models.fit_linear(models.persist(train))
-    res = models.regression_scores(model.transform(valid))
+    frames = _regression_frames(_regression_rows(spark, data_dir), REGRESSION_FEATURES, encoded=False)
+    model = models.fit_linear(models.persist(frames["fit"]))
+    res = models.regression_scores(model.transform(frames["validation"]))
     coef = list(model.coefficients.toArray())
     return spark.createDataFrame([(float(model.intercept), *map(float, coef), res["r2"], res["rmse"], res["mae"])],
                                  "intercept double, coef_installments double, coef_account_age_days double, "
                                  "coef_prior_disputes double, r2 double, rmse double, mae double")
 
 
-def _regression_features(spark: SparkSession, data_dir: str) -> list[str]:
-    return [c for c in NUMERIC if c != "amount"]
+AMOUNT_FEATURES = [c for c in NUMERIC if c != "amount"]
+
+
+def _one_regressor(spark: SparkSession, data_dir: str, name: str, trees: int = 300) -> DataFrame:
+    frames = _regression_frames(_regression_rows(spark, data_dir), AMOUNT_FEATURES)
+    train = models.persist(frames["fit"])
+    res = models.regression_scores(models.fit_regressor(name, train, trees).transform(frames["validation"]))
+    train.unpersist()
+    return spark.createDataFrame([(name, res["r2"], res["rmse"], res["mae"])], "model string, r2 double, rmse double, mae double")
 
 
 def fit_forest_regressor(spark: SparkSession, data_dir: str, trees: int = 300) -> DataFrame:
-    """Random forest regression of amount on the numeric features and all encoded text
-    columns (all features considered at each split), scored on validation."""
-    _, train, valid = _regression_frames(spark, data_dir, _regression_features(spark, data_dir), encoded=True)
-    model = models.fit_forest_regressor(models.persist(train), trees)
-    res = models.regression_scores(model.transform(valid))
-    return spark.createDataFrame([("random_forest", res["r2"], res["rmse"], res["mae"])],
-                                 "model string, r2 double, rmse double, mae double")
+    """Random forest regression of amount on the numeric features and the indicators of all text
+    columns, scored on validation."""
+    return _one_regressor(spark, data_dir, "random_forest", trees)
 
 
 def fit_boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted regression of amount (100 stages of depth 3) on the numeric
-    features and all encoded text columns, scored on validation."""
-    _, train, valid = _regression_frames(spark, data_dir, _regression_features(spark, data_dir), encoded=True)
-    model = models.fit_boosted_regressor(models.persist(train))
-    res = models.regression_scores(model.transform(valid))
-    return spark.createDataFrame([("gradient_boosting", res["r2"], res["rmse"], res["mae"])],
-                                 "model string, r2 double, rmse double, mae double")
+    features and the indicators of all text columns, scored on validation."""
+    return _one_regressor(spark, data_dir, "gradient_boosting")
 
 
-def regression_leaderboard(spark: SparkSession, data_dir: str, trees: int = 300) -> DataFrame:
-    """The candidate regressors of amount ranked by validation R squared, with the winner marked."""
-    _, train, valid = _regression_frames(spark, data_dir, _regression_features(spark, data_dir), encoded=True)
-    train = models.persist(train)
-    table = models.regression_leaderboard(train, valid, trees)
+def _ranked_regressors(rows: DataFrame, trees: int) -> DataFrame:
+    frames = _regression_frames(rows, AMOUNT_FEATURES)
+    train = models.persist(frames["fit"])
+    table = models.regression_leaderboard(train, frames["validation"], trees)
     train.unpersist()
     return table
 
 
+def regression_leaderboard(spark: SparkSession, data_dir: str, trees: int = 300) -> DataFrame:
+    """The candidate regressors of amount ranked by validation R squared, with the winner marked."""
+    return _ranked_regressors(_regression_rows(spark, data_dir), trees)
+
+
+def refit_and_score_regression(spark: SparkSession, data_dir: str, out: str | None = None, trees: int = 300) -> DataFrame:
+    """The winning regressor fitted again on train plus validation: its amount for every test row.
+    Predictions, test metrics and the model are written."""
+    rows = _regression_rows(spark, data_dir)
+    board = _ranked_regressors(rows, trees).where("winner").first()
+    name = board["model"] if board else "linear_regression"
+    frames = _regression_frames(rows, AMOUNT_FEATURES, ("train", "validation"))
+    fit_data = models.persist(frames["fit"])
+    model = models.fit_regressor(name, fit_data, trees)
+    fit_data.unpersist()
+    path = out or output_path(spark, "refit_and_score_regression")
+    models.save_model(model, os.path.join(path, "model"))
+    pred = model.transform(frames["test"])
+    written = sinks.write_parquet(pred.select(tx.KEY, F.bround(LABEL, 4).alias("actual"), F.bround("prediction", 4).alias("predicted")),
+                                  os.path.join(path, "predictions"))
+    scores = models.regression_scores(written.select(F.col("actual").alias(LABEL), F.col("predicted").alias("prediction")))
+    sinks.write_json(spark.createDataFrame([(name, *scores.values())], "model string, r2 double, rmse double, mae double"), os.path.join(path, "test_metrics"))
+    return written
+
+
 def _fitted_kmeans(spark: SparkSession, data_dir: str, restarts: int):
     """The k-means model, and the scaled train and validation rows, all kept until released."""
     table, _ = tx.cleaned(spark, data_dir)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from sparkprep.operators import images, split
-from sparkprep.plans import auto, modelling, transactions
+from sparkprep.plans import auto, modelling, runs, transactions
 
 
 def test_versions_of_a_key_share_a_split(spark):
@@ -26,7 +26,7 @@ def test_corrections_stay_in_the_split_of_their_transaction(spark, data_root):
 
 def test_linear_regression_equals_least_squares(spark, data_root):
     data = f"{data_root}/sf0.001"
-    _, train, _ = modelling._regression_frames(spark, data, modelling.REGRESSION_FEATURES)
+    train = modelling._regression_frames(modelling._regression_rows(spark, data), modelling.REGRESSION_FEATURES, encoded=False)["fit"]
     made = np.array([[*r[0], r[1]] for r in train.select(vector_to_array("features"), "label").collect()])
     want, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(made)), made[:, :-1]]), made[:, -1], rcond=None)
     row = modelling.fit_linear_regression(spark, data).first()
@@ -37,10 +37,8 @@ def test_linear_regression_equals_least_squares(spark, data_root):
 def test_leaderboard_and_drivers(spark, data_root, monkeypatch):
     monkeypatch.setitem(modelling.PRESETS, "auto", [("logistic_regression", {}), ("random_forest", {"trees": 5})])
     data = f"{data_root}/sf0.001"
-    fitted = modelling._winner(modelling.split_table(spark, data))
-    monkeypatch.setattr(modelling, "split_table", lambda *_: None)
-    monkeypatch.setattr(modelling, "_winner", lambda *_: fitted)  # both jobs report on one fit
     rows = modelling.model_leaderboard(spark, data).orderBy("rank").collect()
+    monkeypatch.setattr(modelling, "_winner", None)  # the drivers are those of the stored run
     assert [r["rank"] for r in rows] == [1, 2] and [r.winner for r in rows] == [True, False]
     assert rows[0].f1 >= rows[1].f1
     drivers = modelling.key_drivers(spark, data).collect()
@@ -73,3 +71,37 @@ def test_image_folders_with_jpeg_files(spark, scratch_dir):
     assert {(r.path.rsplit("/", 1)[1], r.width, r.height, len(r.data)) for r in found.collect()} == {
         (n, 640, 400, 640 * 400 * 3) for n in ("a.jpg", "b.gif", "c.png")}
     assert {(r.width, r.height) for r in images.thumbnails(found).collect()} == {(320, 200)}
+
+
+def test_refitted_regressor_on_the_test_split(spark, data_root, scratch_dir):
+    data = f"{data_root}/sf0.001"
+    found = modelling.refit_and_score_regression(spark, data, f"{scratch_dir}/r", trees=5)
+    table = transactions.cleaned(spark, data)[0]
+    held = (3 * table.count() + 9) // 10
+    assert found.count() == (held + 1) // 2
+    assert found.select("txn_id", "actual").exceptAll(table.select("txn_id", F.bround("amount", 4))).isEmpty()
+    error, spread = found.agg(F.sqrt(F.avg((F.col("actual") - F.col("predicted")) ** 2)), F.stddev("actual")).first()
+    assert error <= 1.2 * spread
+    metrics = spark.read.json(f"{scratch_dir}/r/test_metrics").first()
+    assert np.isclose(metrics.rmse, error)
+
+
+def test_quarters_train_on_the_past(spark, data_root):
+    rows = modelling.time_split_backtest(spark, f"{data_root}/sf0.01").orderBy("quarter_start").collect()
+    assert len(rows) == 3 and all(b.train_rows == a.train_rows + a.test_rows for a, b in zip(rows, rows[1:]))
+    assert all(0 <= v <= 1 for r in rows for v in r[3:]) and min(r.accuracy for r in rows) > 0.9
+
+
+def test_a_stored_run_follows_its_input(spark, scratch_dir):
+    built = []
+
+    def run(n: int) -> str:
+        def build(path: str) -> None:
+            built.append(n)
+            spark.range(n).write.parquet(path)
+        return runs.stored_run("count", spark.read.parquet(f"{scratch_dir}/t"), {"n": n}, build)
+
+    spark.range(3).write.parquet(f"{scratch_dir}/t")
+    assert run(1) == run(1) != run(2) and built == [1, 2]
+    spark.range(3).write.mode("append").parquet(f"{scratch_dir}/t")
+    assert spark.read.parquet(run(1)).count() == 1 and built == [1, 2, 1]

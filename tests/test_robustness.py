@@ -74,18 +74,6 @@ def test_a_reply_with_a_repeated_key_keeps_its_rows(spark):
     assert len(pages.insight_rows(replies, "reply_id").collect()) == 2
 
 
-def test_augmented_images_have_the_wanted_number_and_size(spark, monkeypatch):
-    monkeypatch.setattr(images, "AUGMENT_BYTES", 20_000)  # several chunks for each batch
-    source = spark.createDataFrame([(f"p{i}", 8, 6, bytearray(range(144))) for i in range(3)], "path string, width int, height int, data binary")
-    recipes = spark.createDataFrame([(1, "balanced", 9, 10, 70), (2, None, 0, 80, 80), (3, "creative", 4, 5000, 64)],
-                                    "recipe_id int, preset string, augment_count int, out_width int, out_height int")
-    draws = images.augment_draws(source, recipes)
-    found = images.augment_images(draws, source).collect()
-    assert sorted((r.recipe_id, r.output_index) for r in found) == [(1, i) for i in range(1, 10)] + [(3, i) for i in range(1, 5)]
-    assert {(r.recipe_id, r.width, r.height) for r in found} == {(1, 64, 70), (3, 2048, 64)}
-    assert all(len(r.data) == 3 * r.width * r.height for r in found)
-
-
 def test_clusters_are_scored_once(spark, data_root):
     from sparkprep.plans import modelling
 
@@ -93,9 +81,21 @@ def test_clusters_are_scored_once(spark, data_root):
     assert len(row) == 1 and -1 <= row[0].silhouette <= 1 and row[0].clusters == 5
 
 
-def test_regressors_use_every_text_column(spark, data_root):
+def test_regressors_use_every_level(spark, data_root):
     from sparkprep.plans import modelling
 
-    _, train, _ = modelling._regression_frames(spark, f"{data_root}/sf0.001", ["installments"], encoded=True)
-    text_columns = [c for c, kind in spark.read.parquet(f"{data_root}/sf0.001/card_txns.parquet").dtypes if kind in ("string", "boolean")]
-    assert train.first().features.size == 1 + len(text_columns)
+    rows = modelling._regression_rows(spark, f"{data_root}/sf0.001")
+    width = modelling._regression_frames(rows, ["installments"])["fit"].first().features.size
+    texts = [c for c, kind in rows.dtypes if kind == "string" and c != "split"]
+    train = rows.where("split = 'train'")
+    assert width == 1 + sum(min(100, train.select(c).distinct().count()) - 1 for c in texts)
+
+
+def test_one_cluster_has_no_silhouette(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from sparkprep.operators import models
+
+    made = spark.createDataFrame([(Vectors.dense(float(i)),) for i in (1, 2, 90)], ["features"])
+    model = models.fit_kmeans(made, 2, restarts=1)
+    assert models.silhouette(model, made.limit(0)) is None and models.silhouette(model, made.where("features is not null").limit(2)) is None
