@@ -27,7 +27,8 @@ MIXERS = np.random.default_rng(5).integers(0, 1 << 62, 64, dtype=np.uint64) * np
 
 
 def piece_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of every ``length`` bytes (8 or more) of ``data``, from each place on."""
+    """A 64-bit number for every ``length`` bytes (8 or more) of ``data``, from each place on. Equal bytes
+    have equal numbers; different ones may share one, so it serves to choose anchors only."""
     count = len(data) - length + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
@@ -99,7 +100,7 @@ def repeated_places(pieces: list[bytes], length: int) -> list[np.ndarray]:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
-                   shard_limit: int = 8 << 20) -> DataFrame:
+                   shard_limit: int = 2 << 20) -> DataFrame:
     """All columns of ``docs`` but the text, plus ``n_bytes``, ``removed`` and ``kept``.
 
     Every byte covered by a string of ``length`` UTF-8 bytes that also starts at another place
@@ -109,7 +110,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Columns named like a result are replaced. ``length`` must exceed 40.
 
     An anchor whose different runs exceed ``shard_limit`` bytes is not sorted in one task: the
-    strings of its runs are hashed one by one and counted across all tasks instead.
+    strings of its runs get a 128-bit hash each and are counted across all tasks instead.
     """
     spark = docs.sparkSession
     bound_arrow_batches(spark, BATCH_BYTES)
@@ -182,15 +183,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                hashes = piece_hashes(np.frombuffer(batch.column(3)[i].as_py(), np.uint8), length)
+                piece = memoryview(batch.column(3)[i].as_py())
+                hashes = [xxhash.xxh3_128_digest(piece[at:at + length]) for at in range(len(piece) - length + 1)]
                 places = np.arange(len(hashes)) + batch.column(1)[i].as_py()
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.full(len(hashes), i))), pa.array(places), pa.array([batch.column(2)[i].as_py()] * len(hashes)), pa.array(hashes.view(np.int64))], ["_key", "start", "alone", "hash"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.full(len(hashes), i))), pa.array(places), pa.array([batch.column(2)[i].as_py()] * len(hashes)), pa.array(hashes, pa.binary())], ["_key", "start", "alone", "hash"])
 
     spans = f"_key {key_type}, start bigint, end bigint"
     sorted_ = (pieces.where("not wide").select("_key", "start", "anchor", "alone", "piece")
                .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_shards, spans))
     strings = (pieces.where("wide").select("_key", "start", "alone", "piece")
-               .mapInArrow(hash_strings, f"_key {key_type}, start bigint, alone boolean, hash bigint"))
+               .mapInArrow(hash_strings, f"_key {key_type}, start bigint, alone boolean, hash binary"))
     counted = (strings.where("alone").join(strings.groupBy("hash").count().where("count > 1").select("hash"), "hash", "left_semi")
                .select("_key", "start", (F.col("start") + length).alias("end")))
     covered = whole.union(sorted_).union(counted).groupBy("_key").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
