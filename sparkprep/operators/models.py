@@ -149,8 +149,10 @@ def classifier(name: str, n_train: int, n_classes: int, trees: int = 200, seed:
     raise ValueError(f"unknown candidate {name}")
 
 
-def mlp(n_features: int, n_classes: int, hidden: int = 128, epochs: int = 10, seed: int = 42):
-    return MultilayerPerceptronClassifier(layers=[n_features, hidden, max(2, n_classes)], maxIter=epochs, seed=seed,
+def mlp(n_features: int, n_classes: int, hidden: int = 128, epochs: int = 10, steps: int = 10, seed: int = 42):
+    """A network with one hidden layer.  An epoch takes ``steps`` steps, as it would with small batches;
+    here each step sees all rows."""
+    return MultilayerPerceptronClassifier(layers=[n_features, hidden, max(2, n_classes)], maxIter=epochs * steps, tol=SOLVER_TOL, seed=seed,
                                           featuresCol=FEATURES, labelCol=LABEL)
 
 
