@@ -98,4 +98,5 @@ def test_one_cluster_has_no_silhouette(spark):
 
     made = spark.createDataFrame([(Vectors.dense(float(i)),) for i in (1, 2, 90)], ["features"])
     model = models.fit_kmeans(made, 2, restarts=1)
-    assert models.silhouette(model, made.limit(0)) is None and models.silhouette(model, made.where("features is not null").limit(2)) is None
+    near = spark.createDataFrame([(Vectors.dense(float(i)),) for i in (1, 2)], ["features"])
+    assert models.silhouette(model, made) > 0 and models.silhouette(model, near) is None and models.silhouette(model, made.limit(0)) is None
