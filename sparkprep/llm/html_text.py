@@ -4,7 +4,8 @@ Pages are read into lines, one for each block of text. Whatever a page marks as
 advert and the like is left out. The frame of the site shows by comparison: pages of a host are
 sorted by URL path, each is aligned with the nearest different page, and lines that both share go.
 Where pages mark their article, the mark tells copies of an article from other pages, so that
-copies at two URLs do not delete each other.
+copies at two URLs do not delete each other. A line inside a marked article goes only if most pages
+of the host share it with their neighbour; a sentence that recurs in a few articles stays.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,10 +24,13 @@ from pyspark.sql import functions as F
 from sparkprep.llm.arrow import BATCH_BYTES, blocks
 from sparkprep.session import bound_arrow_batches, reliable_checkpoint
 
+# What follows a tag's name: quotes count after "=" only. A "<" outside them means that the tag
+# never closed, so damaged pages are read in linear time.
+ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+"""
 # Comments, elements whose content is no markup, tags, and text.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.IGNORECASE | re.DOTALL)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9-]*+)({ATTRIBUTES})>|<[!?/][^<>]*+>|([^<]+|<)", re.IGNORECASE | re.DOTALL)
 HINTS = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none""", re.IGNORECASE)
 
@@ -50,6 +54,7 @@ def read_lines(page: str) -> tuple[list[str], list[bool]]:
     """
     found: list[tuple[list[tuple[str, int]], bool]] = []  # blocks: texts with the number of the doubtful element around them
     open_: list[str] = []       # open elements
+    times = Counter()           # how many of each are open
     dropped = -1                # depth at which a dropped element began, -1 if none
     articles = 0                # marked articles that are open
     doubtful: list[int] = []    # depths of the open elements that are left out unless they hold most of the text
@@ -86,9 +91,10 @@ def read_lines(page: str) -> tuple[list[str], list[bool]]:
         elif dropped < 0:
             end_block()
         if closing:
-            if tag in open_:
+            if times[tag]:
                 while True:
                     last = open_.pop()
+                    times[last] -= 1
                     articles -= last in MAIN
                     if last == tag:
                         break
@@ -96,9 +102,10 @@ def read_lines(page: str) -> tuple[list[str], list[bool]]:
         elif tag not in VOID and not attributes.endswith("/"):
             if tag == "p":  # ends the paragraph before it and what that left open
                 depth = len(open_)
-                while depth and open_[depth - 1] in INLINE:
+                while times["p"] and depth and open_[depth - 1] in INLINE:
                     depth -= 1
                 if depth and open_[depth - 1] == "p":
+                    times.subtract(open_[depth - 1:])
                     del open_[depth - 1:]
                     leave()
             if dropped < 0:
@@ -110,6 +117,7 @@ def read_lines(page: str) -> tuple[list[str], list[bool]]:
                     parents.append(inside)
                     inside = len(parents) - 1
             open_.append(tag)
+            times[tag] += 1
             articles += tag in MAIN
     if dropped < 0:
         end_block()
@@ -203,7 +211,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     Null and empty pages, and pages without text, have an empty text. A page whose URL is null
     belongs to a host without a name. Copies of a page or of its article are no neighbours of it,
-    so they do not delete each other. Pages without a neighbour keep the lines of their marked
+    so they do not delete each other. Lines of a marked article go only if over half of the host's
+    pages share them with their neighbour. Pages without a neighbour keep the lines of their marked
     article, or all lines if they mark none.
     Rows that repeat count as copies. A column named ``text`` is replaced.
     """
@@ -240,10 +249,22 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
         if rows:
             near = _nearest(rows, *around[rows[0]["part"]])
             shared = [shared_lines(row["lines"], other["lines"]) if other else None for row, other in zip(rows, near)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows]) for c in ("host", "path", "key")] + [pa.array(shared, pa.list_(pa.int32()))], ["_host", "_path", "_key", "_shared"])
-
-    frame = (slices.withColumn("part", F.spark_partition_id())
-             .mapInArrow(compare, "_host string, _path string, _key bigint, _shared array<int>").where("_shared is not null"))
+            doubtful = [None if places is None else list({row["lines"][i] for i in places if row["marked"][i]}) for row, places in zip(rows, shared)]
+            inside = [None if places is None else [row["lines"][i] if row["marked"][i] else None for i in places] for row, places in zip(rows, shared)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[c] for r in rows]) for c in ("host", "path", "key")]
+                + [pa.array(shared, pa.list_(pa.int32())), pa.array(inside, pa.list_(pa.int64())), pa.array(doubtful, pa.list_(pa.int64()))],
+                ["_host", "_path", "_key", "_places", "_inside", "_doubtful"])
+
+    compared = (slices.withColumn("part", F.spark_partition_id())
+                .mapInArrow(compare, "_host string, _path string, _key bigint, _places array<int>, _inside array<bigint>, _doubtful array<bigint>"))
+    # Lines of marked articles that most pages of a host share: at most twice as many as a page has on average.
+    sizes = slices.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("pages"))
+    frequent = (compared.select("_host", F.explode("_doubtful").alias("line")).groupBy("_host", "line").count()
+                .join(sizes, "_host").where("2 * count > pages").groupBy("_host").agg(F.collect_list("line").alias("_frequent")))
+    frame = (compared.where("_places is not null").join(frequent, "_host", "left")
+             .select("_host", "_path", "_key", F.expr("""filter(_places, (place, i) ->
+                 _inside[i] is null or array_contains(coalesce(_frequent, array()), _inside[i]))""").alias("_shared")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "_html", BATCH_BYTES // 2):

@@ -66,21 +66,36 @@ FEATURES = {
 }
 
 
-def spans_of(text: Column, pattern: str) -> Column:
+def spans_of(text: Column, pattern: str, block: int = 256) -> Column:
     """Every match of ``pattern`` as (start, end, text, before), places in characters. The parts
-    between the matches give the places and the context."""
-    found, parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    both = F.struct(found.alias("found"), parts.alias("parts"))
-    empty = "cast(array() as array<struct<start:int,end:int,text:string,before:string>>)"
+    between the matches give the places and the context.
+
+    Places are summed up within blocks of matches, then over the blocks, because every step of a
+    sum copies the list it adds to.
+    """
+    spans = "array<struct<start:int,end:int,text:string,before:string>>"
+    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {spans})").alias("spans"))
 
     def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["part"])
-        end = start + F.length(pair["match"])
-        item = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("text"), F.right(pair["part"], F.lit(20)).alias("before"))
+        begin = state["at"] + F.length(pair["part"])
+        end = begin + F.length(pair["match"])
+        item = F.struct(begin.alias("start"), end.alias("end"), pair["match"].alias("text"), F.right(pair["part"], F.lit(20)).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(item)).alias("spans"))
 
-    pairs = F.transform(both["found"], lambda match, i: F.struct(match.alias("match"), F.get(both["parts"], i).alias("part")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.expr(empty).alias("spans")), add, lambda s: s["spans"])).otherwise(F.expr(empty))
+    def append(state: Column, part: Column) -> Column:
+        moved = F.transform(part["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["text"].alias("text"), s["before"].alias("before")))
+        return F.struct((state["at"] + part["at"]).alias("at"), F.concat(state["spans"], moved).alias("spans"))
+
+    def summed(pairs: Column) -> Column:
+        firsts = F.filter(F.sequence(F.lit(1), F.size(pairs) + 1, F.lit(block)), lambda first: first <= F.size(pairs))
+        parts = F.transform(firsts, lambda first: F.aggregate(F.slice(pairs, first, F.lit(block)), start, add))
+        return F.aggregate(parts, start, append, lambda state: state["spans"])
+
+    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
+                       lambda match, part: F.struct(match.alias("match"), part.alias("part")))
+    # The list is bound to a name by the outer transform, so that no block finds the matches again.
+    return F.get(F.transform(F.array(F.filter(pairs, lambda p: p["match"].isNotNull())), summed), F.lit(0))
 
 
 def _propose(rows: DataFrame) -> DataFrame:
@@ -135,7 +150,12 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         *keep, F.monotonically_increasing_id().alias("_row"),
         F.array_sort(F.expr(f"concat({', '.join(exact)})")).alias("base"), "_wide"))
 
-    places = found.select("_row", F.explode(F.expr("filter(_wide, w -> not exists(base, b -> b.start < w.end and w.start < b.end))")).alias("w"))
+    # Exact matches in blocks with the range that they span, so that a place is compared with near ones only.
+    blocks = """transform(filter(sequence(1, size(base) + 1, 256), i -> i <= size(base)), i -> slice(base, i, 256))"""
+    ranges = f"transform({blocks}, g -> named_struct('start', g[0].start, 'end', array_max(transform(g, b -> b.end)), 'items', g))"
+    free = f"""transform(array({ranges}), all -> filter(_wide, w -> not exists(all, g ->
+        g.start < w.end and w.start < g.end and exists(g.items, b -> b.start < w.end and w.start < b.end))))[0]"""
+    places = found.select("_row", F.explode(F.expr(free)).alias("w"))
     model, limit = learn_places(docs.sparkSession)
     added = (_score(model, places.select("_row", "w.start", "w.kind", "w.end", "w.f.*")).where(F.col("score") >= limit)
              .groupBy("_row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("_added")))
