@@ -43,29 +43,33 @@ def classification_metrics(pred: DataFrame, by: list[str], actual: str = "actual
     )
 
 
-def ordered_running_sums(df: DataFrame, by: list[str], order: str, cols: list[str]) -> DataFrame:
+def ordered_running_sums(df: DataFrame, by: list[str], order: str, cols: list[str], largest: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """For each distinct ``(by, order)`` row of ``df``: ``_below_<c>`` = sum of ``c`` over
-    rows of the same group with a smaller ``order`` value.
+    rows of the same group with a smaller ``order`` value, and for the columns in ``largest``
+    ``_largest_<c>`` = their greatest value there (null if none).
 
     Rows are range-partitioned on ``(by, order)``; each slice sums locally and a table
     of one row per slice supplies the offsets, so no group has to fit in one task.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *[col(b) for b in by], col(order)).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid", *[col(b) for b in by]).orderBy(col(order))
-    local = ranged.select("*", *[F.coalesce(F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"_lb_{c}")
-                                 for c in cols])
+    w = Window.partitionBy("_pid", *[col(b) for b in by]).orderBy(col(order)).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"_lb_{c}") for c in cols],
+                          *[F.max(c).over(w).alias(f"_lm_{c}") for c in largest])
     local = reliable_checkpoint(local)
-    slices = local.groupBy("_pid", *[col(b) for b in by]).agg(*[F.sum(c).alias(f"_s_{c}") for c in cols])
+    slices = local.groupBy("_pid", *[col(b) for b in by]).agg(
+        *[F.sum(c).alias(f"_s_{c}") for c in cols], *[F.max(c).alias(f"_m_{c}") for c in largest])
     gw = Window.partitionBy(*[col(b) for b in by]).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offs = slices.select(F.col("_pid").alias("_opid"), *[col(b).alias(f"_ob{i}") for i, b in enumerate(by)],
-                         *[F.coalesce(F.sum(f"_s_{c}").over(gw), F.lit(0)).alias(f"_off_{c}") for c in cols])
+                         *[F.coalesce(F.sum(f"_s_{c}").over(gw), F.lit(0)).alias(f"_off_{c}") for c in cols],
+                         *[F.max(f"_m_{c}").over(gw).alias(f"_offm_{c}") for c in largest])
     cond = F.col("_pid") == F.col("_opid")
     for i, b in enumerate(by):
         cond = cond & col(b).eqNullSafe(F.col(f"_ob{i}"))
     joined = local.join(offs, cond)
     return joined.select(*[col(c) for c in df.columns],
-                         *[(F.col(f"_lb_{c}") + F.col(f"_off_{c}")).alias(f"_below_{c}") for c in cols])
+                         *[(F.col(f"_lb_{c}") + F.col(f"_off_{c}")).alias(f"_below_{c}") for c in cols],
+                         *[F.greatest(f"_lm_{c}", f"_offm_{c}").alias(f"_largest_{c}") for c in largest])
 
 
 def roc_auc(scored: DataFrame, by: list[str], actual: str = "actual", score: str = "score", positive=1) -> DataFrame:
@@ -78,19 +82,24 @@ def roc_auc(scored: DataFrame, by: list[str], actual: str = "actual", score: str
         F.count_if(col(actual) == F.lit(positive)).alias("_pos"),
         F.count_if(col(actual) != F.lit(positive)).alias("_neg"),
     )
+    groups = scored.select(*[col(b) for b in by]).distinct()
+    zero = F.lit(0).cast("long")
+    return groups.join(auc_of_levels(levels, by), by, "left").select(
+        *by, F.coalesce("positives", zero).alias("positives"), F.coalesce("negatives", zero).alias("negatives"), "auc")
+
+
+def auc_of_levels(levels: DataFrame, by: list[str]) -> DataFrame:
+    """``roc_auc`` of counted scores: one row per group and score ``_s`` with its positives
+    ``_pos`` and negatives ``_neg``.  ``auc`` is null for a group that lacks a class."""
     below = ordered_running_sums(levels, by, "_s", ["_neg"])
     per = below.groupBy(*by).agg(
         F.sum("_pos").alias("positives"),
         F.sum("_neg").alias("negatives"),
         F.sum(F.col("_pos") * (F.col("_below__neg") + F.lit(0.5) * F.col("_neg"))).alias("_wins"),
     )
-    groups = scored.select(*[col(b) for b in by]).distinct()
-    out = groups.join(per, by, "left")
-    pos, neg = F.coalesce(F.col("positives"), F.lit(0)), F.coalesce(F.col("negatives"), F.lit(0))
-    return out.select(
-        *by, pos.cast("long").alias("positives"), neg.cast("long").alias("negatives"),
-        F.when((pos > 0) & (neg > 0), F.col("_wins") / (pos.cast("double") * neg)).alias("auc"),
-    )
+    pos, neg = F.col("positives"), F.col("negatives")
+    return per.select(*by, pos.cast("long").alias("positives"), neg.cast("long").alias("negatives"),
+                      F.when((pos > 0) & (neg > 0), F.col("_wins") / (pos.cast("double") * neg)).alias("auc"))
 
 
 def regression_metrics(pred: DataFrame, by: list[str], actual: str = "actual", predicted: str = "predicted") -> DataFrame:

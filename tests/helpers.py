@@ -39,7 +39,7 @@ def assert_same(spark_df: pd.DataFrame, oracle: pd.DataFrame, rtol: float = 1e-6
 
 
 def _text(v):
-    if v is None or (isinstance(v, float) and np.isnan(v)):
+    if v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v)):
         return None
     if isinstance(v, (list, tuple, np.ndarray)):
         return str([_text(e) for e in v])

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from sparkprep.plans import corpus, scores, transactions, web
+from sparkprep.plans import corpus, fraud, scores, transactions, web
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -50,6 +50,9 @@ CASES = [
     (transactions.preview_rows, transactions.PREVIEW_ROWS_SQL),
     (transactions.manual_feature_table, transactions.MANUAL_FEATURE_TABLE_SQL),
     (transactions.new_rows_drift, transactions.NEW_ROWS_DRIFT_SQL),
+    (fraud.account_history_features, fraud.ACCOUNT_HISTORY_FEATURES_SQL),
+    (fraud.fraud_error_slices, fraud.FRAUD_ERROR_SLICES_SQL),
+    (fraud.target_leak_scan, fraud.TARGET_LEAK_SCAN_SQL),
 ]
 
 
