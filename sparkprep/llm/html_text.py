@@ -262,7 +262,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     sizes = slices.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("pages"))
     frequent = (compared.select("_host", F.explode("_doubtful").alias("line")).groupBy("_host", "line").count()
                 .join(sizes, "_host").where("2 * count > pages").groupBy("_host").agg(F.collect_list("line").alias("_frequent")))
-    frame = (compared.where("_places is not null").join(frequent, "_host", "left")
+    # Each host's short list is repeated for 64 parts of its pages, so that a large host is joined in many tasks.
+    frequent = frequent.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    frame = (compared.where("_places is not null").withColumn("_part", F.pmod("_key", F.lit(64)).cast("int")).join(frequent, ["_host", "_part"], "left")
              .select("_host", "_path", "_key", F.expr("""filter(_places, (place, i) ->
                  _inside[i] is null or array_contains(coalesce(_frequent, array()), _inside[i]))""").alias("_shared")))
 
