@@ -9,6 +9,8 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import as_text, clean_numeric, col, family, q, to_long, utrim
 from ..session import reliable_checkpoint
+from .firsts import first_values
 from .quantiles import exact_quantiles, quantiles_after_insert, quantiles_from_ranks, value_ranks
 
 
@@ -42,23 +45,29 @@ def clip(c: Column, lo: Column, hi: Column) -> Column:
 def fill_forward(df: DataFrame, cols: list[str], order: list[str]) -> DataFrame:
     """Forward-fill ``cols`` in ``order``; leading nulls take the first non-null value.
 
-    The rows are range-partitioned on ``order`` (plus a per-row tiebreak, so even a
-    key repeated on a third of the rows is split across slices).  Each slice fills
-    itself; a table of one row per slice carries the last value of earlier slices
-    forward and supplies the first value overall.
+    Only the keys and ``cols`` are put in order: they are range-partitioned on ``order``
+    (plus a hash of the row and a per-row tiebreak, so even a key repeated on a third of
+    the rows is split across slices).  Each slice fills itself; a table of one row per
+    slice carries the last value of earlier slices forward and supplies the first value
+    overall.  The values found are then joined to the rows that miss one; all other rows
+    pass through unmoved.  Rows tied on ``order`` follow each other by their hash.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
-    ordering = [col(o) for o in order] + [F.col("_tie")]
-    ranged = keyed.repartitionByRange(parts, *ordering).withColumn("_pid", F.spark_partition_id())
+    row_hash = F.xxhash64(*[col(c) for c in df.columns]).alias("_row")
+    keys = [f"_k{i}" for i in range(len(order))]
+    values = [f"_v{i}" for i in range(len(cols))]
+    narrow = df.select(*[col(o).alias(k) for o, k in zip(order, keys)], row_hash, *[col(c).alias(v) for c, v in zip(cols, values)],
+                       F.monotonically_increasing_id().alias("_tie"))
+    ordering = [*keys, "_row", "_tie"]
+    ranged = narrow.repartitionByRange(parts, *ordering).withColumn("_pid", F.spark_partition_id())
     upto = Window.partitionBy("_pid").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.select("*", *[F.last(col(c), ignorenulls=True).over(upto).alias(f"_ff{i}") for i, c in enumerate(cols)])
+    local = ranged.select("*", *[F.last(v, ignorenulls=True).over(upto).alias(f"_ff{i}") for i, v in enumerate(values)])
     # The slices are used twice; checkpointing them keeps both uses on the same cut.
     local = reliable_checkpoint(local)
     pos = F.struct(*ordering)
     slices = local.groupBy("_pid").agg(
-        *[F.max_by(col(c), F.when(col(c).isNotNull(), pos)).alias(f"_last{i}") for i, c in enumerate(cols)],
-        *[F.min_by(col(c), F.when(col(c).isNotNull(), pos)).alias(f"_first{i}") for i, c in enumerate(cols)],
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), pos)).alias(f"_last{i}") for i, v in enumerate(values)],
+        *[F.min_by(v, F.when(F.col(v).isNotNull(), pos)).alias(f"_first{i}") for i, v in enumerate(values)],
     )
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -69,15 +78,21 @@ def fill_forward(df: DataFrame, cols: list[str], order: list[str]) -> DataFrame:
         *[F.last(f"_last{i}", ignorenulls=True).over(before).alias(f"_carry{i}") for i in range(len(cols))],
         *[F.first(f"_first{i}", ignorenulls=True).over(everything).alias(f"_lead{i}") for i in range(len(cols))],
     )
-    joined = local.join(F.broadcast(carry), F.col("_pid") == F.col("_cpid"))
-    out = []
-    for c in df.columns:
-        if c in cols:
-            i = cols.index(c)
-            out.append(F.coalesce(col(c), F.col(f"_ff{i}"), F.col(f"_carry{i}"), F.col(f"_lead{i}")).alias(c))
-        else:
-            out.append(col(c))
-    return joined.select(*out)
+    # Equal rows miss the same values and get the same ones, so one row per hash is enough.
+    found = (local.where(_any_null(values)).join(F.broadcast(carry), F.col("_pid") == F.col("_cpid"))
+             .groupBy(*keys, F.col("_row").alias("_found"))
+             .agg(*[F.first(F.coalesce(F.col(f"_ff{i}"), F.col(f"_carry{i}"), F.col(f"_lead{i}"))).alias(f"_fill{i}")
+                    for i in range(len(cols))]))
+    same = F.col("_row") == F.col("_found")
+    for o, k in zip(order, keys):
+        same = same & col(o).eqNullSafe(F.col(k))
+    gaps = df.where(_any_null(cols)).select("*", row_hash).join(found, same, "left")
+    filled = [F.coalesce(col(c), F.col(f"_fill{cols.index(c)}")).alias(c) if c in cols else col(c) for c in df.columns]
+    return df.where(~_any_null(cols)).union(gaps.select(*filled))
+
+
+def _any_null(names: list[str]) -> Column:
+    return reduce(or_, [col(c).isNull() for c in names])
 
 
 @dataclass
@@ -196,9 +211,9 @@ def clean_table(df: DataFrame, key: str | None, target: str | None, order: list[
     deduped = df.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
     stats = fit_cleaning(deduped, key, target, order)
     cleaned = apply_cleaning(deduped, stats)
-    if stats.timestamps:
-        # The fill checkpointed its slices, so the result no longer reads the cached rows.
-        deduped.unpersist()
+    # The result is read once, later: its plan removes the repeats again instead of holding
+    # the whole table in the executors' storage until then.
+    deduped.unpersist()
     return cleaned, stats
 
 
@@ -249,12 +264,7 @@ def coerce_text_columns(df: DataFrame, cols: list[str], order: list[str], date_f
     """
     if not cols:
         return df
-    ordering = [F.col(f"_o{i}") for i in range(len(order))]
-    base = df.select(*[col(o).alias(f"_o{i}") for i, o in enumerate(order)], *[col(c).alias(f"_v{j}") for j, c in enumerate(cols)])
-    long = to_long(base, {c: F.col(f"_v{j}") for j, c in enumerate(cols)}, keep=[f"_o{i}" for i in range(len(order))]).where(
-        F.col("value").isNotNull())
-    w = Window.partitionBy("column_name").orderBy(*ordering)
-    first = long.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= probe)
+    first = first_values(df, {c: col(c) for c in cols}, order, probe)
     v = F.col("value")
     rates = first.groupBy("column_name").agg(
         F.avg(F.when(parse_timestamp(v, date_formats).isNotNull(), 1.0).otherwise(0.0)).alias("dates"),

@@ -1,0 +1,59 @@
+"""First values of columns and the ordered fill, against plain Python on small tables."""
+
+import datetime as dt
+
+import pytest
+
+from sparkprep.functions.columns import col
+from sparkprep.operators import clean, profile
+from sparkprep.operators.firsts import first_values
+
+
+def firsts(df, names, n, head_rows):
+    got = {}
+    for r in first_values(df, {c: col(c) for c in names}, ["id"], n, head_rows).collect():
+        got.setdefault(r["column_name"], []).append(r["value"])
+    return {c: sorted(v) for c, v in got.items()}
+
+
+@pytest.mark.parametrize("head_rows", [3, 10, 1000])
+def test_first_values_of_dense_sparse_and_empty_columns(spark, head_rows):
+    rows = [(i, f"d{i:03}", f"s{i:03}" if i % 20 == 7 else None, None) for i in range(100)]
+    df = spark.createDataFrame(rows[::-1], "id long, dense string, `odd name` string, none string").repartition(5)
+    assert firsts(df, ["dense", "odd name", "none"], 3, head_rows) == {
+        "dense": ["d000", "d001", "d002"], "odd name": ["s007", "s027", "s047"]}
+    assert firsts(df.limit(0), ["dense"], 3, head_rows) == {}
+
+
+def test_semantic_types_by_value(spark):
+    rows = [(i, 1.5, f"2024-01-{i % 28 + 1:02}", f"a{i}@example.org", "+1 555 010 0199", "$12.50", "two words", "7x", None, True,
+             dt.datetime(2024, 1, 1)) for i in range(30)]
+    df = spark.createDataFrame(rows, "id long, n double, day string, mail string, phone string, price string, prose string, "
+                                     "code string, none string, flag boolean, at timestamp_ntz")
+    got = {r["column_name"]: r["semantic_type"] for r in profile.semantic_types(df, ["id"]).collect()}
+    assert got == {"id": "Numeric", "n": "Numeric", "day": "Date", "mail": "Email", "phone": "Phone", "price": "Currency",
+                   "prose": "Text", "code": "Categorical", "none": "Unknown", "flag": "Text", "at": "Date"}
+
+
+def test_only_the_first_values_decide_a_type(spark):
+    # 41 of the first 50 values are numbers in `mostly`, 40 in `barely`; later values do not count.
+    rows = [(i, str(i) if i < 41 else "x", str(i) if i < 40 else "x", "2024-02-03" if i < 50 else "later") for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, mostly string, barely string, day string")
+    typed = clean.coerce_text_columns(df, ["mostly", "barely", "day"], ["id"], ["yyyy-MM-dd"])
+    assert dict(typed.dtypes) == {"id": "bigint", "mostly": "double", "barely": "string", "day": "timestamp_ntz"}
+    assert typed.where("mostly is not null").count() == 41
+    assert typed.where("day is null").count() == 350
+
+
+def test_fill_keeps_copies_ties_and_other_columns(spark):
+    rows = [(None, None, None, "a"), (1, None, None, "b"), (2, 20, None, "c"), (3, None, None, "d"), (3, None, None, "d"),
+            (4, 40, 4.0, "e"), (5, None, None, None)] + [(6, None, 6.0, "hot")] * 200
+    df = spark.createDataFrame(rows, "k int, v int, w double, note string").repartition(7)
+    got = sorted(map(tuple, clean.fill_forward(df, ["v", "w"], ["k"]).collect()), key=str)
+    want = [(None, 20, 4.0, "a"), (1, 20, 4.0, "b"), (2, 20, 4.0, "c"), (3, 20, 4.0, "d"), (3, 20, 4.0, "d"),
+            (4, 40, 4.0, "e"), (5, 40, 4.0, None)] + [(6, 40, 6.0, "hot")] * 200
+    assert got == sorted(want, key=str)
+    empty = clean.fill_forward(df.where("k > 99"), ["v"], ["k"])
+    assert empty.columns == df.columns and empty.count() == 0
+    blank = clean.fill_forward(df.where("k = 3"), ["v"], ["k"]).collect()
+    assert [r["v"] for r in blank] == [None, None]
