@@ -12,11 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
+
 BLOCK_ROWS = 1 << 16
-QUERIES_AT_ONCE = 64
+MAX_TASKS = 10_000
 
 
 class BitSlicedIndex:
@@ -94,61 +96,71 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     Both tables have ``vec_id`` and ``values``, an array of integers. Rows with a null id, a
     null array or a null component take no part. Shorter arrays count as if filled up with
-    zeros. Repeated rows count as often as they occur. Vectors are split into blocks of up to
-    about 65,536 rows, and every block meets all queries in packs of 64.
+    zeros. Repeated rows count as often as they occur, and other columns are ignored.
+
+    Vectors are dealt at random to blocks of about 65,536 rows, so that a repeated id fills no
+    block. The queries travel to the blocks, and a task indexes its block once, then reads
+    queries as they come. Only a table with fewer blocks than the cluster has cores
+    sends each block to several tasks, which share the queries.
     """
     usable = "vec_id is not null and values is not null and not exists(values, x -> x is null)"
     vectors, queries = (t.where(usable).select(F.col("vec_id").cast("long"), F.col("values").cast("array<bigint>")) for t in (vectors, queries))
     n_blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
-    n_packs = max(1, -(-queries.count() // QUERIES_AT_ONCE))
-    packs = (queries.withColumn("pack", F.pmod(F.xxhash64("vec_id"), F.lit(n_packs)).cast("int"))
-             .groupBy("pack").agg(F.collect_list(F.struct("vec_id", "values")).alias("queries")))
+    shares = max(1, vectors.sparkSession.sparkContext.defaultParallelism // n_blocks)
+    # A draw must not change when a lost task is repeated, so it is written down.
+    dealt = vectors if n_blocks == 1 else reliable_checkpoint(vectors.withColumn("block", F.floor(F.rand(7) * n_blocks)))
+    block = F.lit(0) if n_blocks == 1 else F.col("block")
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
+    def routed(rows: DataFrame, block: Column, share: Column, is_query: bool) -> DataFrame:
+        return (rows.withColumn("_block", block).withColumn("_share", share)
+                .select((F.col("_block") * shares + F.col("_share")).cast("int").alias("part"), F.lit(is_query).alias("is_query"), "vec_id", "values"))
 
-        def block() -> pa.RecordBatch:
-            table = pa.Table.from_batches(held).sort_by("vec_id").combine_chunks()
-            values = _matrix(table["values"].combine_chunks())
-            return pa.RecordBatch.from_arrays([pa.array([table["vec_id"].to_numpy().tobytes()]), pa.array([values.tobytes()]), pa.array([values.shape[1]])], ["ids", "matrix", "width"])
-
-        for batch in batches:
-            held.append(batch)
-            rows += batch.num_rows
-            if rows >= BLOCK_ROWS:
-                yield block()
-                held, rows = [], 0
-        if rows:
-            yield block()
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    met = (routed(dealt, block, each(shares), False)
+           .union(routed(queries, each(n_blocks), F.pmod(F.xxhash64("vec_id"), F.lit(shares)), True))
+           .repartitionById(min(n_blocks * shares, MAX_TASKS), F.col("part") % MAX_TASKS)
+           .sortWithinPartitions("part", "is_query", "vec_id"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, index = None, None
+        part, held, index = None, [], None
         for batch in batches:
-            for i in range(batch.num_rows):
-                ids_raw, matrix, width = (batch.column(c)[i].as_py() for c in range(3))
-                if last != ids_raw:
-                    ids = np.frombuffer(ids_raw, np.int64)
-                    values = np.frombuffer(matrix, np.int64).reshape(len(ids), width)
-                    last, index = ids_raw, BitSlicedIndex(values)
-                query_ids, near_ids, scores = [], [], []
-                for query in batch.column(3)[i].as_py():
-                    weights = np.zeros(width, np.int64)
-                    part = query["values"][:width]
-                    weights[:len(part)] = part
-                    own = slice(*np.searchsorted(ids, [query["vec_id"], query["vec_id"] + 1]))
-                    rows = index.top(weights, k + own.stop - own.start)
-                    rows = rows[ids[rows] != query["vec_id"]]
-                    score = values[rows] @ weights
-                    best = np.lexsort((ids[rows], -score))[:k]
-                    query_ids.append(np.full(len(best), query["vec_id"]))
-                    near_ids.append(ids[rows[best]])
-                    scores.append(score[best])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (query_ids, near_ids, scores)], ["query_id", "vec_id", "score"])
-
-    blocks = vectors.repartition(n_blocks, "vec_id").mapInArrow(gather, "ids binary, matrix binary, width bigint")
-    met = (blocks.withColumn("pack", F.explode(F.sequence(F.lit(0), F.lit(n_packs - 1)))).join(packs, "pack")
-           .repartition(min(n_blocks * n_packs, 4096), "pack", F.xxhash64("ids")).select("ids", "matrix", "width", "queries"))
+            parts, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 1))
+            cuts = np.flatnonzero((np.diff(parts) != 0) | (np.diff(asks.astype(np.int8)) != 0)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(parts)]):
+                if start == end:
+                    continue
+                if parts[start] != part:
+                    part, held, index = parts[start], [], None
+                rows = batch.slice(start, end - start)
+                if not asks[start]:
+                    held.append(rows)
+                elif held or index:
+                    if index is None:
+                        ids = np.concatenate([r.column(2).to_numpy() for r in held])
+                        values = _matrix(pa.concat_arrays([r.column(3) for r in held]))
+                        held, index = [], BitSlicedIndex(values)
+                    yield _nearest(index, ids, values, rows, k)
+
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (met.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
+
+
+def _nearest(index: BitSlicedIndex, ids: np.ndarray, values: np.ndarray, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """(query_id, vec_id, score) of the best ``k`` rows of one block; ``ids`` ascend."""
+    asked = _matrix(queries.column(3))
+    width = min(asked.shape[1], values.shape[1])
+    query_ids, near_ids, scores = [], [], []
+    for query_id, query in zip(queries.column(2).to_numpy(), asked):
+        weights = np.zeros(values.shape[1], np.int64)
+        weights[:width] = query[:width]
+        own = np.searchsorted(ids, [query_id, query_id + 1])
+        rows = index.top(weights, k + int(own[1] - own[0]))
+        rows = rows[ids[rows] != query_id]
+        score = values[rows] @ weights
+        best = np.lexsort((ids[rows], -score))[:k]
+        query_ids.append(np.full(len(best), query_id))
+        near_ids.append(ids[rows[best]])
+        scores.append(score[best])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (query_ids, near_ids, scores)], ["query_id", "vec_id", "score"])
