@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 # Runs of white space other than a single space; replacing them leaves lone spaces alone.
 _LOOSE_SPACE = r"[\t-\r][ \t-\r]*| [ \t-\r]+"
 
-_PAGE_BITS = 32768  # what bitmap_construct_agg puts into one value
-
 
 def normalised(text: Column) -> Column:
     """The text with each run of white space replaced by one space; null becomes empty."""
@@ -22,7 +20,7 @@ def normalised(text: Column) -> Column:
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     prefix_chars: int = 256, slots: int = 1 << 27, parts: int = 64) -> DataFrame:
+                     prefix_chars: int = 256, slots: int = 1 << 26, parts: int = 64) -> DataFrame:
     """All rows and columns of ``docs`` plus ``keep_id``, ``group_size`` and ``kept``.
 
     Of equal texts the row with the smallest id stays. Null and empty texts are equal to
@@ -30,8 +28,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Columns of ``docs`` named like the three results are replaced.
 
     The lengths and prefix hashes that occur more than once are sent to the tasks as a bitmap
-    of ``slots`` bits, at most 16 MB by default, so that table is bounded at every size of the
-    corpus; rows of other groups that share a bit are hashed needlessly, but never wrongly.
+    of ``slots`` bits in rows of 64, so that table is bounded at every size of the corpus (a
+    million rows by default); rows of other groups that share a bit are hashed needlessly, but
+    never wrongly.
 
     One text may make up any share of the rows: its rows are spread over ``parts`` by their
     ids, counted there, and joined with the result of the whole group there.
@@ -41,16 +40,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text = normalised(F.col(text_col))
     keyed = docs.withColumns({"_len": F.length(text), "_head": F.xxhash64(F.substring(text, 1, prefix_chars))})
     slot = F.pmod(F.xxhash64("_len", "_head"), F.lit(slots))
-    page, bit = F.floor(slot / _PAGE_BITS).cast("int"), (slot % _PAGE_BITS).cast("int")
-    shared = (keyed.groupBy("_len", "_head").count().where("count > 1")
-              .groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bits")))
-    byte = F.conv(F.hex(F.substring("_bits", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.expr("shiftright(_byte, _bit % 8) & 1") == 1
-    hashed = (keyed.withColumns({"_page": page, "_bit": bit}).join(F.broadcast(shared), "_page", "left")
-              .withColumn("_byte", byte).withColumn("_shared", F.coalesce(is_set, F.lit(False)))
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    shared = (keyed.groupBy("_len", "_head").count().where("count > 1").select(word.alias("_word"), bit.alias("_bit"))
+              .groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
+    hashed = (keyed.withColumns({"_word": word, "_bit": bit}).join(F.broadcast(shared), "_word", "left")
+              .withColumn("_shared", F.coalesce(F.getbit("_bits", F.col("_bit")) == 1, F.lit(False)))
               .withColumn("_full", F.when(F.col("_shared"), F.sha2(text, 256)).otherwise(""))
               .withColumn("_part", F.pmod(F.xxhash64(id_col), F.lit(parts)))
-              .drop("_page", "_bits", "_bit", "_byte"))
+              .drop("_word", "_bits", "_bit"))
     key = ["_len", "_head", "_full"]
     whole = Window.partitionBy(*key)  # one row for each part
     groups = (hashed.where("_shared").groupBy(*key, "_part").agg(F.min(id_col).alias("_low"), F.count(F.lit(1)).alias("_n"))
