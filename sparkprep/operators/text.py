@@ -41,18 +41,23 @@ def remove_stop_words(df: DataFrame, tokens: str, out: str, stop_words: list[str
     return remover.transform(df)
 
 
-def lemmatize(df: DataFrame, tokens: str, out: str, lexicon: DataFrame) -> DataFrame:
+def lemmatize(df: DataFrame, tokens: str, out: str, lexicon: DataFrame, max_in_plan: int = 100_000) -> DataFrame:
     """Replace every token found in the ``(form, lemma)`` lexicon; order and repeats kept.
+    Of several lemmas of a form the smallest counts.
 
-    The lexicon is a dictionary of one language's word forms.  It travels with the plan as
-    a hash table: an array of small maps, where a token's hash names the only map that can
-    hold it.  A lookup takes the same time for every size of lexicon and needs no shuffle,
-    so streams and tables are cleaned alike.  Of several lemmas of a form the smallest counts.
+    A lexicon of up to ``max_in_plan`` forms travels with the plan as a hash table: an array
+    of small maps, where a token's hash names the only map that can hold it.  That needs no
+    shuffle and works in streams.  A larger lexicon is joined to the tokens; a stream cannot
+    do that and raises ``ValueError``.
     """
-    pairs = (lexicon.where("form is not null and lemma is not null").groupBy("form").agg(F.min("lemma").alias("lemma"))
-             .select("form", "lemma", F.xxhash64("form").alias("hash")).collect())
+    known = lexicon.where("form is not null and lemma is not null").groupBy("form").agg(F.min("lemma").alias("lemma"))
+    pairs = known.select("form", "lemma", F.xxhash64("form").alias("hash")).limit(max_in_plan + 1).collect()
     if not pairs:
         return df.withColumn(out, col(tokens))
+    if len(pairs) > max_in_plan:
+        if df.isStreaming:
+            raise ValueError(f"a stream takes lexicons of up to {max_in_plan} forms; raise max_in_plan or clean the table in batches")
+        return _lemmatize_by_join(df, tokens, out, known)
     table: list[dict[str, str]] = [{} for _ in pairs]
     for form, lemma, number in pairs:
         table[number % len(table)][form] = lemma
@@ -65,6 +70,16 @@ def lemmatize(df: DataFrame, tokens: str, out: str, lexicon: DataFrame) -> DataF
     return df.withColumn(out, F.transform(col(tokens), lemma_of))
 
 
+def _lemmatize_by_join(df: DataFrame, tokens: str, out: str, known: DataFrame) -> DataFrame:
+    """Each document's distinct tokens meet the lexicon, and only the forms found there come
+    back to it.  Documents are matched by a digest of their tokens, so copies share a row."""
+    keyed = df.withColumn("_tokens_id", F.sha2(F.to_json(col(tokens)), 256))
+    found = (keyed.select("_tokens_id", F.explode(F.array_distinct(col(tokens))).alias("form")).join(known, "form")
+             .groupBy("_tokens_id").agg(F.map_from_entries(F.collect_set(F.struct("form", "lemma"))).alias("_lemmas")))
+    lemmas = F.transform(col(tokens), lambda token: F.coalesce(F.element_at("_lemmas", token), token))
+    return keyed.join(found, "_tokens_id", "left").withColumn(out, lemmas).drop("_tokens_id", "_lemmas")
+
+
 def clean_corpus(df: DataFrame, text: str, out: str, lexicon: DataFrame | None, stop_words: list[str]) -> DataFrame:
     """``out`` = normalised text without stop words, lemmatised, joined by single spaces."""
     staged = df.withColumn("_norm_tokens", words(normalize(col(text))))

@@ -1,11 +1,11 @@
-"""First values of columns and the ordered fill, against plain Python on small tables."""
+"""First values of columns, the ordered fill and lexicon lookups, on small tables with known answers."""
 
 import datetime as dt
 
 import pytest
 
 from sparkprep.functions.columns import col
-from sparkprep.operators import clean, profile
+from sparkprep.operators import clean, profile, text
 from sparkprep.operators.firsts import first_values
 
 
@@ -57,3 +57,18 @@ def test_fill_keeps_copies_ties_and_other_columns(spark):
     assert empty.columns == df.columns and empty.count() == 0
     blank = clean.fill_forward(df.where("k = 3"), ["v"], ["k"]).collect()
     assert [r["v"] for r in blank] == [None, None]
+
+
+def test_lexicons_in_the_plan_and_joined_agree(spark):
+    docs = [(1, ["ran", "the", "ran", "mice"]), (2, ["the"]), (3, []), (4, None), (5, ["ran", None, "mice"]), (5, ["ran", None, "mice"])]
+    df = spark.createDataFrame(docs, "id long, t array<string>").repartition(3)
+    lexicon = spark.createDataFrame([("ran", "run"), ("ran", "sprint"), ("mice", "mouse"), ("geese", "goose"), (None, "x"), ("the", None)],
+                                    "form string, lemma string")
+    want = [(1, ["run", "the", "run", "mouse"]), (2, ["the"]), (3, []), (4, None), (5, ["run", None, "mouse"]), (5, ["run", None, "mouse"])]
+    for limit in (100, 3, 2, 0):
+        found = text.lemmatize(df, "t", "o", lexicon, max_in_plan=limit)
+        assert found.columns == ["id", "t", "o"]
+        assert sorted(((r.id, r.o) for r in found.collect()), key=str) == sorted(want, key=str)
+    stream = spark.readStream.format("rate").load().selectExpr("array('ran') t")
+    with pytest.raises(ValueError, match="lexicons"):
+        text.lemmatize(stream, "t", "o", lexicon, max_in_plan=2)
