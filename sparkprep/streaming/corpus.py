@@ -21,10 +21,8 @@ def clean_stream(stream: DataFrame, lexicon: DataFrame, stop_words: list[str]) -
 def run(spark: SparkSession, folder: str, pattern: str, lexicon: DataFrame, out: str,
         stop_words: list[str] | None = None) -> DataFrame:
     """Drain the complaint files under ``folder`` into ``out``; returns the cleaned table."""
-    schema = spark.read.parquet(folder).schema if pattern is None else spark.read.option(
-        "pathGlobFilter", pattern).parquet(folder).schema
     words = text.default_stop_words() if stop_words is None else stop_words
-    stream = file_stream(spark, folder, pattern, schema)
+    stream = file_stream(spark, folder, pattern)
     drain_to_parquet(clean_stream(stream, lexicon, words), out, "corpus_clean")
     return spark.read.parquet(f"{out}/data")
 

@@ -78,6 +78,16 @@ def test_stream_resumes_without_loss_or_repeats(spark, data_root, scratch_dir):
     assert result.groupBy("complaint_id", "body").count().agg(F.sum("count")).first()[0] == len(table)
 
 
+def test_streams_read_tables_that_are_folders_of_files(spark, data_root, scratch_dir):
+    small = os.path.join(data_root, "sf0.001")
+    for name in ("complaint_texts", "web_snapshots", "lemma_pairs"):
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    for job, name in ((corpus_stream.stream_corpus_clean, "corpus"),):
+        whole = job(spark, small, os.path.join(scratch_dir, f"{name}_file"))
+        found = job(spark, scratch_dir, os.path.join(scratch_dir, f"{name}_folder"))
+        assert whole.count() > 0 and found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
+
+
 ODD = ["column_profile", "clean_table", "cleaning_metrics", "grouped_box_stats", "page_blocks", "insight_rows",
        "corpus_stats", "classification_metrics", "roc_auc", "confusion_matrix", "image_catalog", "fill_timestamps"]
 
