@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sparkprep.sources import images as codec
 from sparkprep.sources import uploads
 from sparkprep.streaming import corpus as corpus_stream
+from sparkprep.streaming import pages as pages_stream
 
 BLOB_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 
@@ -82,7 +83,7 @@ def test_streams_read_tables_that_are_folders_of_files(spark, data_root, scratch
     small = os.path.join(data_root, "sf0.001")
     for name in ("complaint_texts", "web_snapshots", "lemma_pairs"):
         spark.read.parquet(os.path.join(small, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
-    for job, name in ((corpus_stream.stream_corpus_clean, "corpus"),):
+    for job, name in ((corpus_stream.stream_corpus_clean, "corpus"), (pages_stream.stream_page_rows, "pages")):
         whole = job(spark, small, os.path.join(scratch_dir, f"{name}_file"))
         found = job(spark, scratch_dir, os.path.join(scratch_dir, f"{name}_folder"))
         assert whole.count() > 0 and found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
