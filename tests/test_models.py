@@ -17,6 +17,16 @@ def test_versions_of_a_key_share_a_split(spark):
     assert found.exceptAll(split.three_way(df.repartition(7), ["y"], by=["key"])).isEmpty()
 
 
+def test_one_class_is_ranked_in_many_tasks(spark):
+    df = spark.range(40_000).select("id", F.lit(1).alias("y"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = split.three_way(df, ["y"], by=["id"]).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(rows) > 2 and max(r["count"] for r in rows) < 30_000
+
+
 def test_corrections_stay_in_the_split_of_their_transaction(spark, data_root):
     rows = transactions.split_rows(spark, f"{data_root}/sf0.01")
     per_id = rows.groupBy("txn_id").agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("split").alias("splits")).where("rows > 1")
