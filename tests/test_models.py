@@ -27,6 +27,12 @@ def test_one_class_is_ranked_in_many_tasks(spark):
     assert len(rows) > 2 and max(r["count"] for r in rows) < 30_000
 
 
+def test_splits_do_not_clean_the_table_again(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    for job in (transactions.split_rows, transactions.stratified_split, transactions.holdout_split):
+        assert job(spark, data).inputFiles() == []
+
+
 def test_corrections_stay_in_the_split_of_their_transaction(spark, data_root):
     rows = transactions.split_rows(spark, f"{data_root}/sf0.01")
     per_id = rows.groupBy("txn_id").agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("split").alias("splits")).where("rows > 1")
