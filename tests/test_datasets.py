@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from sparkprep.operators import clean, drift, models
 from sparkprep.operators.models import FeaturePrep
 from sparkprep.plans import modelling, transactions, uploads, web
+from sparkprep.session import ARROW_BATCH_BYTES
 from sparkprep.sources import uploads as file_tables
 
 
+def test_pages_go_to_python_in_small_batches(spark, data_root):
+    spark.conf.unset(ARROW_BATCH_BYTES)
+    assert web.page_text(spark, f"{data_root}/sf0.001").count() > 0
+    assert int(spark.conf.get(ARROW_BATCH_BYTES)) <= 8 << 20
+
+
 def test_a_page_has_insights_or_its_own_rows(spark, data_root):
     data = f"{data_root}/sf0.01"
     rows = web.web_dataset_build(spark, data)
