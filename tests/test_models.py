@@ -4,8 +4,9 @@ import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from sparkprep.operators import images, split
+from sparkprep.operators import clean, images, split
 from sparkprep.plans import auto, modelling, runs, transactions
+from sparkprep.session import reliable_checkpoint
 
 
 def test_versions_of_a_key_share_a_split(spark):
@@ -33,6 +34,16 @@ def test_splits_do_not_clean_the_table_again(spark, data_root):
         assert job(spark, data).inputFiles() == []
 
 
+def test_stored_cleaning_removes_repeats_once(spark, data_root, monkeypatch):
+    plans = []
+    store = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or reliable_checkpoint(df)
+    monkeypatch.setattr(clean, "reliable_checkpoint", store)
+    found = transactions.cleaned_once(spark, f"{data_root}/sf0.001")
+    assert "InMemoryTableScan" in plans[-1]
+    table, _ = transactions.cleaned(spark, f"{data_root}/sf0.001")
+    assert found.count() > 0 and found.exceptAll(table).isEmpty() and table.exceptAll(found).isEmpty()
+
+
 def test_corrections_stay_in_the_split_of_their_transaction(spark, data_root):
     rows = transactions.split_rows(spark, f"{data_root}/sf0.01")
     per_id = rows.groupBy("txn_id").agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("split").alias("splits")).where("rows > 1")
