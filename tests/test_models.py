@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from sparkprep.operators import clean, images, split
+from sparkprep.operators import clean, images, models, split
 from sparkprep.plans import auto, modelling, runs, transactions
 from sparkprep.session import reliable_checkpoint
 
@@ -44,6 +44,17 @@ def test_stored_cleaning_removes_repeats_once(spark, data_root, monkeypatch):
     assert found.count() > 0 and found.exceptAll(table).isEmpty() and table.exceptAll(found).isEmpty()
 
 
+def test_kmeans_keeps_bare_vectors(spark, monkeypatch):
+    rows = spark.range(60).selectExpr("id", "double(id % 3) AS x")
+    train = models.persist(models.FeaturePrep("id", "none", ["x"], {}).apply(rows))
+    stored, fit = [], models.KMeans.fit
+    monkeypatch.setattr(models.KMeans, "fit", lambda self, df: stored.append(df.storageLevel) or fit(self, df))
+    model = models.fit_kmeans(train, 3, 2)
+    train.unpersist()
+    assert sorted(round(float(c[0]), 6) for c in model.clusterCenters()) == [0, 1, 2]
+    assert len(stored) == 2 and not any(s.useMemory or s.useDisk for s in stored)
+
+
 def test_corrections_stay_in_the_split_of_their_transaction(spark, data_root):
     rows = transactions.split_rows(spark, f"{data_root}/sf0.01")
     per_id = rows.groupBy("txn_id").agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("split").alias("splits")).where("rows > 1")
