@@ -44,6 +44,14 @@ def test_stored_cleaning_removes_repeats_once(spark, data_root, monkeypatch):
     assert found.count() > 0 and found.exceptAll(table).isEmpty() and table.exceptAll(found).isEmpty()
 
 
+def test_reports_on_the_cleaned_table_read_it_stored(spark, data_root, monkeypatch):
+    stored, store = [], clean.clean_and_store
+    monkeypatch.setattr(clean, "clean_and_store", lambda *args: stored.append(args[-1]) or store(*args))
+    assert transactions.one_hot_levels(spark, f"{data_root}/sf0.001").count() > 0
+    assert transactions.manual_feature_table(spark, f"{data_root}/sf0.001").count() > 0
+    assert "card_present" in stored[0] and "txn_ts" not in stored[0] and stored[1] is None
+
+
 def test_kmeans_keeps_bare_vectors(spark, monkeypatch):
     rows = spark.range(60).selectExpr("id", "double(id % 3) AS x")
     train = models.persist(models.FeaturePrep("id", "none", ["x"], {}).apply(rows))
